@@ -37,8 +37,9 @@ def with_total(comparison: DataFrame, *, group: Sequence[str] = ("username",),
         .withColumn("is_total", F.lit(True))
         .withColumn("diff_pct", percent_change(F.col("diff"), F.col("previous_value"), zero_base))
     )
-    columns = [c for c in accounts.columns]
-    return accounts.unionByName(totals.select(*columns))
+    columns = [c for c in comparison.columns]
+    columns.insert(columns.index("store_account_id") + 1, "is_total")
+    return accounts.select(*columns).unionByName(totals.select(*columns))
 
 
 def with_money_total(table: DataFrame, money_columns: Sequence[str],
