@@ -167,3 +167,165 @@ def backfill_income(spark: SparkSession, batch: SettlementBatch, income_path: st
 def run_backfill_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "backfill_income")
     return backfill_income(spark, batch_of(spark, tables_dir), f"{out}/income")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the ingestion jobs return. The shared
+# common table expressions decode every landed file the way the decoders
+# above do, but written directly as SQL over the raw tables.
+
+SETTLEMENT_DECODE_CTES = r"""
+rows AS (SELECT DISTINCT path, sheet, row_no, cells FROM sheet_rows WHERE sheet IS NOT NULL),
+files AS (SELECT path, MIN(username) AS username, BOOL_OR(error IS NOT NULL) AS has_error
+          FROM sheet_rows GROUP BY path),
+matches AS (SELECT u.path, COUNT(*) AS n, MAX(s.store_name) AS store_name,
+                   MAX(s.account_name) AS account_name
+            FROM upload_files u JOIN seller_stores s
+              ON s.username = u.username AND s.store_account_id = u.store_account_id
+            GROUP BY u.path),
+routes AS (SELECT f.path, f.username, f.has_error, u.file_seq, u.username AS owner,
+                  u.store_account_id, u.uploaded_at, u.file_seq IS NOT NULL AS in_manifest,
+                  COALESCE(m.n, 0) AS n, m.store_name, m.account_name,
+                  lower(m.store_name) AS mp
+           FROM files f LEFT JOIN upload_files u ON u.path = f.path
+           LEFT JOIN matches m ON m.path = f.path),
+routed AS (SELECT path, mp,
+                  CASE mp WHEN 'shopee' THEN 'Income' WHEN 'tokopedia' THEN 'Commission Report'
+                          ELSE 'Order details' END AS sheet
+           FROM routes WHERE in_manifest AND n = 1 AND mp IN ('shopee', 'tokopedia', 'tiktok')),
+hdr AS (SELECT r.path, r.sheet, r.mp, MIN(x.row_no) AS hdr_no
+        FROM routed r JOIN rows x ON x.path = r.path AND x.sheet = r.sheet
+        WHERE r.mp <> 'shopee'
+           OR len(list_filter(x.cells, lambda c: regexp_matches(c, 'No. Pesanan'))) > 0
+        GROUP BY ALL),
+hdr_cells AS (SELECT h.*, x.cells AS header FROM hdr h
+              JOIN rows x ON x.path = h.path AND x.sheet = h.sheet AND x.row_no = h.hdr_no),
+layout AS (SELECT path, sheet, mp, hdr_no,
+  COALESCE(list_position(header, CASE mp WHEN 'shopee' THEN 'Tanggal Dana Dilepaskan'
+            WHEN 'tokopedia' THEN 'Finish Date' ELSE 'Order settled time(UTC)' END), 0) AS dpos,
+  COALESCE(list_position(header, CASE mp WHEN 'shopee' THEN 'Total Penghasilan'
+            WHEN 'tokopedia' THEN 'Total Product Amount' ELSE 'Total settlement amount' END), 0)
+    AS apos,
+  CASE WHEN mp = 'tokopedia' THEN COALESCE(list_position(header, 'Commission Name'), 0) ELSE 0 END
+    AS kpos,
+  CASE WHEN mp = 'tokopedia' THEN COALESCE(list_position(header, 'Service Fee Gross'), 0) ELSE 0 END
+    AS fpos
+  FROM hdr_cells),
+layout_ok AS (SELECT * FROM layout
+              WHERE dpos > 0 AND apos > 0 AND (mp <> 'tokopedia' OR (kpos > 0 AND fpos > 0))),
+data AS (SELECT l.path, l.mp, x.row_no, x.cells[l.dpos] AS dtext, x.cells[l.apos] AS atext,
+                CASE WHEN l.kpos > 0 THEN x.cells[l.kpos] END AS kind,
+                CASE WHEN l.fpos > 0 THEN x.cells[l.fpos] END AS ftext
+         FROM layout_ok l JOIN rows x
+           ON x.path = l.path AND x.sheet = l.sheet AND x.row_no > l.hdr_no),
+counted AS (
+  SELECT path, mp, row_no, kind,
+    CASE WHEN regexp_full_match(dtext,
+      '[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2})( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+      THEN CAST(try_strptime(replace(substr(dtext, 1, 10), '/', '-'), '%Y-%m-%d') AS DATE) END AS d,
+    CASE WHEN regexp_full_match(atext, '-?[0-9]+(\.[0-9]+)?')
+      THEN TRY_CAST(atext AS DECIMAL(18,2)) END AS amt,
+    CASE WHEN regexp_full_match(ftext, '-?[0-9]+(\.[0-9]+)?')
+      THEN TRY_CAST(ftext AS DECIMAL(18,2)) END AS fee
+  FROM data
+  WHERE (mp <> 'tokopedia'
+         OR kind IN ('Biaya Layanan Power Merchant', 'Biaya Layanan Bebas Ongkir Power Merchant'))
+    AND dtext IS NOT NULL AND dtext <> ''),
+bad_files AS (SELECT DISTINCT path FROM counted WHERE d IS NULL),
+days AS (
+  SELECT path, mp, d AS date,
+    CAST(COALESCE(SUM(CASE WHEN mp <> 'tokopedia' THEN amt
+                           WHEN kind = 'Biaya Layanan Power Merchant'
+                             THEN COALESCE(amt, 0) - COALESCE(fee, 0)
+                           ELSE -COALESCE(fee, 0) END), 0) AS DECIMAL(38,2)) AS net_income
+  FROM counted WHERE path NOT IN (SELECT path FROM bad_files) GROUP BY ALL),
+day_counts AS (SELECT path, COUNT(*) AS k FROM days GROUP BY path),
+status AS (
+  SELECT r.path, r.username, r.store_account_id,
+    CASE WHEN NOT r.in_manifest OR r.n <> 1 THEN 'unmapped'
+         WHEN r.mp NOT IN ('shopee', 'tokopedia', 'tiktok') THEN 'unsupported'
+         WHEN r.has_error OR l.path IS NULL OR b.path IS NOT NULL THEN 'parse_error'
+         WHEN COALESCE(dc.k, 0) = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+    COALESCE(dc.k, 0) AS k
+  FROM routes r LEFT JOIN layout_ok l ON l.path = r.path
+  LEFT JOIN bad_files b ON b.path = r.path LEFT JOIN day_counts dc ON dc.path = r.path),
+settled AS (
+  SELECT d.path, r.file_seq, r.owner AS username, r.store_account_id, r.store_name,
+         r.account_name, d.date, d.net_income
+  FROM days d JOIN routes r ON r.path = d.path),
+winners AS (
+  SELECT username, store_account_id, date, arg_max(net_income, file_seq) AS net_income,
+         arg_max(store_name, file_seq) AS store_name,
+         arg_max(account_name, file_seq) AS account_name, MAX(file_seq) AS file_seq
+  FROM settled GROUP BY ALL)
+"""
+
+# The id a key-derived row gets: SHA-256 of the key parts joined by U+001F,
+# in UUID text form (8-4-4-4-12 hex digits).
+STABLE_ID_SQL = """
+(SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-'
+        || substr(h, 17, 4) || '-' || substr(h, 21, 12)
+ FROM (SELECT sha256(username || chr(31) || store_account_id || chr(31)
+                     || CAST(date AS VARCHAR)) AS h))
+"""
+
+
+def _decode(select: str) -> str:
+    return f"WITH {SETTLEMENT_DECODE_CTES}\n{select}"
+
+
+def _layout_days(mp: str) -> str:
+    return _decode(f"""
+SELECT d.path, d.date, d.net_income FROM days d JOIN status s ON s.path = d.path
+WHERE s.outcome = 'ok' AND d.mp = '{mp}'""")
+
+
+SHOPEE_DAILY_INCOME_SQL = _layout_days("shopee")
+TOKOPEDIA_DAILY_INCOME_SQL = _layout_days("tokopedia")
+TIKTOK_DAILY_INCOME_SQL = _layout_days("tiktok")
+INGEST_STATUS_SQL = _decode("""
+SELECT path, username, store_account_id, outcome,
+       CAST(CASE WHEN outcome = 'ok' THEN k ELSE 0 END AS INTEGER) AS days FROM status""")
+INGEST_SETTLEMENTS_SQL = _decode("SELECT * FROM settled")
+INGEST_SUMMARY_SQL = _decode(
+    "SELECT path, store_name, account_name, date, net_income FROM settled")
+INCOME_OVERRIDES_SQL = _decode("""
+SELECT i.uniqueid, i.username, i.store_account_id, i.date, i.net_income AS old_net_income,
+       CAST(w.net_income AS DECIMAL(38,2)) AS new_net_income, w.file_seq
+FROM income_days i JOIN winners w
+  ON w.username = i.username AND w.store_account_id = i.store_account_id AND w.date = i.date""")
+UPSERT_INCOME_SQL = _decode(f"""
+SELECT i.uniqueid, i.username, i.date, i.store_account_id, i.store_name, i.account_name,
+       CAST(COALESCE(w.net_income, i.net_income) AS DECIMAL(18,2)) AS net_income
+FROM income_days i LEFT JOIN winners w
+  ON w.username = i.username AND w.store_account_id = i.store_account_id AND w.date = i.date
+UNION ALL
+SELECT {STABLE_ID_SQL} AS uniqueid, username, date, store_account_id, store_name, account_name,
+       CAST(net_income AS DECIMAL(18,2))
+FROM winners w WHERE NOT EXISTS (
+  SELECT 1 FROM income_days i WHERE w.username = i.username
+   AND w.store_account_id = i.store_account_id AND w.date = i.date)""")
+LOAD_SETTLEMENT_BATCH_SQL = UPSERT_INCOME_SQL
+BACKFILL_INCOME_SQL = _decode(f"""
+SELECT {STABLE_ID_SQL} AS uniqueid, username, store_account_id, date, store_name, account_name,
+       CAST(net_income AS DECIMAL(18,2)) AS net_income FROM winners""")
+LATE_SETTLEMENT_DAYS_SQL = _decode(f"""
+SELECT d.path, r.file_seq, r.owner AS username, r.store_account_id, MAX(d.date) AS last_day,
+       r.uploaded_at,
+       CAST(CAST(r.uploaded_at AS DATE) - MAX(d.date) AS INTEGER) AS days_late
+FROM days d JOIN status s ON s.path = d.path JOIN routes r ON r.path = d.path
+WHERE s.outcome = 'ok'
+GROUP BY d.path, r.file_seq, r.owner, r.store_account_id, r.uploaded_at
+HAVING CAST(CAST(r.uploaded_at AS DATE) - MAX(d.date) AS INTEGER) >= {D.LATE_MIN_DAYS}""")
+PROMOTE_HEADER_SQL = """
+WITH rows AS (SELECT DISTINCT path, row_no, cells FROM sheet_rows WHERE sheet = 'Income'),
+hdr AS (SELECT path, MIN(row_no) AS header_row_no FROM rows
+        WHERE len(list_filter(cells, lambda c: regexp_matches(c, 'No. Pesanan'))) > 0 GROUP BY path)
+SELECT p.path, h.header_row_no, hc.cells AS header,
+       CAST(COUNT(*) FILTER (WHERE r.row_no > h.header_row_no) AS BIGINT) AS data_rows
+FROM (SELECT DISTINCT path FROM rows) p
+LEFT JOIN hdr h ON h.path = p.path
+LEFT JOIN rows hc ON hc.path = h.path AND hc.row_no = h.header_row_no
+LEFT JOIN rows r ON r.path = p.path
+GROUP BY p.path, h.header_row_no, hc.cells
+"""

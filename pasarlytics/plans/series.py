@@ -82,3 +82,75 @@ def run_list_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stores_by_created(spark: SparkSession, tables_dir: str) -> DataFrame:
     return browse.stores_by_created(Tables(spark, tables_dir).stores())
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables stating what each job returns.
+
+def _d(value) -> str:
+    return f"DATE '{value}'"
+
+
+_HISTORY = f"{_d(D.HISTORY_START)} AND {_d(D.HISTORY_END)}"
+_BROWSE = f"{_d(D.BROWSE_START)} AND {_d(D.BROWSE_END)}"
+_AS_OF = _d(D.REPORT_DATE)
+
+INCOME_DATE_RANGE_SQL = """
+SELECT username, MIN(date) AS first_date, MAX(date) AS last_date FROM income_days GROUP BY username
+"""
+INCOME_ACCOUNTS_SQL = "SELECT DISTINCT username, store_account_id FROM income_days"
+METRIC_TYPES_SQL = "SELECT DISTINCT username, type FROM admin_metrics WHERE type IS NOT NULL"
+INCOME_YEARS_SQL = """
+SELECT DISTINCT username, CAST(year(date) AS INTEGER) AS year FROM income_days WHERE date IS NOT NULL
+"""
+DAILY_INCOME_SQL = f"""
+SELECT username, date, CAST(SUM(net_income) AS DECIMAL(38,2)) AS net_income
+FROM income_days WHERE date BETWEEN {_HISTORY} GROUP BY ALL
+"""
+DAILY_INCOME_BY_ACCOUNT_SQL = f"""
+SELECT username, store_account_id, date, CAST(SUM(net_income) AS DECIMAL(38,2)) AS net_income
+FROM income_days WHERE date BETWEEN {_HISTORY} GROUP BY ALL
+"""
+METRIC_SERIES_SQL = f"""
+SELECT DISTINCT username, store_account_id, date, value FROM admin_metrics
+WHERE type = '{D.VISITORS}' AND date BETWEEN {_HISTORY}
+"""
+DAILY_METRIC_TOTAL_SQL = f"""
+SELECT username, date, CAST(SUM(value) AS DECIMAL(38,2)) AS value FROM admin_metrics
+WHERE type = '{D.SALES}' AND date BETWEEN {_HISTORY} GROUP BY ALL
+"""
+MONTHLY_INCOME_SQL = f"""
+SELECT username, CAST(date_trunc('month', date) AS DATE) AS month,
+       CAST(SUM(net_income) AS DECIMAL(38,2)) AS net_income
+FROM income_days WHERE year(date) = {D.REPORT_YEAR} GROUP BY ALL
+"""
+# Quarter limit: 4, or for the year of as_of the quarter of as_of minus one month.
+QUARTERLY_INCOME_SQL = f"""
+WITH lim AS (
+  SELECT CASE WHEN {D.REPORT_YEAR} = year({_AS_OF})
+              THEN quarter(CAST({_AS_OF} - INTERVAL 1 MONTH AS DATE)) ELSE 4 END AS q)
+SELECT username, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(SUM(net_income) AS DECIMAL(38,2)) AS net_income
+FROM income_days, lim
+WHERE year(date) = {D.REPORT_YEAR} AND quarter(date) <= lim.q GROUP BY ALL
+"""
+COMPLETED_QUARTERS_SQL = f"""
+WITH y AS ({INCOME_YEARS_SQL}), q AS (SELECT CAST(range AS INTEGER) AS quarter FROM range(1, 5))
+SELECT username, year, quarter FROM y, q
+WHERE year < year({_AS_OF})
+   OR (year = year({_AS_OF}) AND quarter < quarter({_AS_OF}))
+"""
+COMPLETED_YEARS_SQL = f"""
+SELECT username, year, year < year({_AS_OF}) AS is_complete FROM ({INCOME_YEARS_SQL})
+"""
+BROWSE_INCOME_SQL = f"""
+SELECT username, date, store_account_id, net_income FROM income_days WHERE date BETWEEN {_BROWSE}
+"""
+BROWSE_METRICS_SQL = f"""
+SELECT username, date, store_account_id, type, value FROM admin_metrics
+WHERE type = '{D.ORDERS}' AND date BETWEEN {_BROWSE}
+"""
+LIST_STORES_SQL = "SELECT username, store_account_id, store_name, account_name FROM seller_stores"
+STORES_BY_CREATED_SQL = """
+SELECT username, store_account_id, store_name, account_name, store_create_date FROM seller_stores
+"""
