@@ -147,13 +147,45 @@ FROM d WHERE {cond}
 """
 
 
-_AS_OF = _d(D.REPORT_DATE)
-_MTD = ((f"CAST(date_trunc('month', {_AS_OF}) AS DATE)", _AS_OF),
-        (f"CAST(date_trunc('month', {_AS_OF} - INTERVAL 1 MONTH) AS DATE)",
-         f"CAST({_AS_OF} - INTERVAL 1 MONTH AS DATE)"))
-_DOD = ((_AS_OF, _AS_OF), (f"CAST({_AS_OF} - INTERVAL 1 DAY AS DATE)",) * 2)
-_DAY_30 = ((_AS_OF, _AS_OF), (f"CAST({_AS_OF} - INTERVAL 30 DAY AS DATE)",) * 2)
-_DAY_MONTH = ((_AS_OF, _AS_OF), (f"CAST({_AS_OF} - INTERVAL 1 MONTH AS DATE)",) * 2)
+def _mtd_bounds(as_of) -> tuple:
+    a = _d(as_of)
+    return ((f"CAST(date_trunc('month', {a}) AS DATE)", a),
+            (f"CAST(date_trunc('month', {a} - INTERVAL 1 MONTH) AS DATE)",
+             f"CAST({a} - INTERVAL 1 MONTH AS DATE)"))
+
+
+def _day_bounds(as_of, back: str) -> tuple:
+    a = _d(as_of)
+    return (a, a), (f"CAST({a} - INTERVAL {back} AS DATE)",) * 2
+
+
+def income_month_to_date_sql(as_of) -> str:
+    return _comparison_sql("income_days", "net_income", *_mtd_bounds(as_of))
+
+
+def income_vs_30_days_ago_sql(as_of) -> str:
+    bounds = _day_bounds(as_of, "30 DAY")
+    accounts = _comparison_sql("income_days", "net_income", *bounds, drop_zero=False,
+                               round_sql="round")
+    cur, prev = bounds[0][0], bounds[1][0]
+    return f"""
+WITH a AS ({accounts}),
+names AS (
+  SELECT username, store_account_id,
+         COALESCE(MAX(store_name) FILTER (WHERE date = {cur}),
+                  MAX(store_name) FILTER (WHERE date = {prev})) AS store_name,
+         COALESCE(MAX(account_name) FILTER (WHERE date = {cur}),
+                  MAX(account_name) FILTER (WHERE date = {prev})) AS account_name
+  FROM income_days WHERE date IN ({cur}, {prev}) GROUP BY ALL)
+SELECT a.username, a.store_account_id, n.store_name, n.account_name, current_value,
+       previous_value, diff, diff_pct
+FROM a JOIN names n USING (username, store_account_id)
+"""
+
+
+_MTD = _mtd_bounds(D.REPORT_DATE)
+_DOD = _day_bounds(D.REPORT_DATE, "1 DAY")
+_DAY_MONTH = _day_bounds(D.REPORT_DATE, "1 MONTH")
 _MONTH0 = f"MAKE_DATE({D.REPORT_YEAR}, {D.REPORT_MONTH}, 1)"
 _MOM = ((_MONTH0, f"CAST({_MONTH0} + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE)"),
         (f"CAST({_MONTH0} - INTERVAL 1 MONTH AS DATE)", f"CAST({_MONTH0} - INTERVAL 1 DAY AS DATE)"))
@@ -166,7 +198,7 @@ COMPARE_PERIODS_SQL = _comparison_sql(
     "income_days", "net_income",
     (_d(D.CURRENT_RANGE[0]), _d(D.CURRENT_RANGE[1])),
     (_d(D.PREVIOUS_RANGE[0]), _d(D.PREVIOUS_RANGE[1])), drop_zero=False)
-INCOME_MONTH_TO_DATE_SQL = _comparison_sql("income_days", "net_income", *_MTD)
+INCOME_MONTH_TO_DATE_SQL = income_month_to_date_sql(D.REPORT_DATE)
 METRIC_MONTH_TO_DATE_SQL = _comparison_sql("admin_metrics", "value", *_MTD,
                                            types=D.REPORT_METRICS)
 INCOME_DAY_OVER_DAY_SQL = _comparison_sql("income_days", "net_income", *_DOD)
@@ -180,21 +212,7 @@ INCOME_MONTH_OVER_MONTH_SQL = _comparison_sql("income_days", "net_income", *_MOM
 METRIC_MONTH_OVER_MONTH_SQL = _comparison_sql("admin_metrics", "value", *_MOM,
                                               types=D.REPORT_METRICS)
 
-_INCOME_VS_30_ACCOUNTS = _comparison_sql("income_days", "net_income", *_DAY_30,
-                                         drop_zero=False, round_sql="round")
-INCOME_VS_30_DAYS_AGO_SQL = f"""
-WITH a AS ({_INCOME_VS_30_ACCOUNTS}),
-names AS (
-  SELECT username, store_account_id,
-         COALESCE(MAX(store_name) FILTER (WHERE date = {_DAY_30[0][0]}),
-                  MAX(store_name) FILTER (WHERE date = {_DAY_30[1][0]})) AS store_name,
-         COALESCE(MAX(account_name) FILTER (WHERE date = {_DAY_30[0][0]}),
-                  MAX(account_name) FILTER (WHERE date = {_DAY_30[1][0]})) AS account_name
-  FROM income_days WHERE date IN ({_DAY_30[0][0]}, {_DAY_30[1][0]}) GROUP BY ALL)
-SELECT a.username, a.store_account_id, n.store_name, n.account_name, current_value,
-       previous_value, diff, diff_pct
-FROM a JOIN names n USING (username, store_account_id)
-"""
+INCOME_VS_30_DAYS_AGO_SQL = income_vs_30_days_ago_sql(D.REPORT_DATE)
 
 
 def _with_total_sql(accounts_sql: str, zero_base: str, carry: str = "") -> str:

@@ -140,3 +140,80 @@ def read_register_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]
     found = {n: spark.read.parquet(f"{out}/{n}") for n in names}
     found["income"] = read_income_table(spark, f"{out}/income")
     return found
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the batch register jobs return (the ordered
+# replay has no SQL form; it is tested against a plain Python replay).
+
+def _stable_id_sql(*parts: str) -> str:
+    """SHA-256 of the parts joined by U+001F, in UUID text form."""
+    joined = " || chr(31) || ".join(f"COALESCE(CAST({p} AS VARCHAR), chr(0))" for p in parts)
+    return (f"(SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4)"
+            f" || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12)"
+            f" FROM (SELECT sha256({joined}) AS h))")
+
+
+ADD_STORES_SQL = """
+WITH a AS (
+  SELECT request_seq, username, store_name, account_name, store_create_date,
+         CASE WHEN store_name IS NULL OR store_name = '' THEN 'rejected_empty_store'
+              WHEN account_name IS NULL OR account_name = '' THEN 'rejected_empty_account'
+              WHEN store_create_date IS NULL THEN 'rejected_no_date' END AS pre
+  FROM store_requests WHERE action = 'add'),
+k AS (SELECT *, CASE WHEN pre IS NULL THEN store_name || '_' || account_name END AS sid FROM a),
+h AS (SELECT k.*, EXISTS (SELECT 1 FROM seller_stores s WHERE s.username = k.username
+                          AND lower(s.store_account_id) = lower(k.sid)) AS held FROM k),
+r AS (SELECT h.*, (SELECT COUNT(*) FROM h h2 WHERE h2.username = h.username AND h2.pre IS NULL
+                   AND NOT h2.held AND lower(h2.sid) = lower(h.sid)
+                   AND h2.request_seq < h.request_seq) AS earlier FROM h)
+SELECT request_seq, username, sid AS store_account_id,
+       COALESCE(pre, CASE WHEN held OR earlier > 0 THEN 'rejected_duplicate' ELSE 'added' END)
+         AS outcome
+FROM r
+"""
+
+RENAME_STORES_SQL = """
+WITH r AS (
+  SELECT request_seq, username, store_account_id AS old_id, new_store_name AS ns,
+         new_account_name AS na, new_store_name || '_' || new_account_name AS new_id
+  FROM store_requests WHERE action = 'rename'),
+o AS (
+  SELECT r.*,
+    EXISTS (SELECT 1 FROM seller_stores s WHERE s.username = r.username
+            AND s.store_account_id = r.old_id) AS known,
+    (ns IS NULL OR ns = '' OR na IS NULL OR na = '') AS blank,
+    (SELECT COUNT(*) FROM r r2 WHERE r2.username = r.username
+       AND r2.request_seq <> r.request_seq
+       AND (r2.old_id = r.old_id OR r2.new_id = r.new_id OR r2.old_id = r.new_id)) AS conflicts,
+    EXISTS (SELECT 1 FROM seller_stores s WHERE s.username = r.username
+            AND lower(s.store_account_id) = lower(r.new_id)
+            AND s.store_account_id <> r.old_id) AS collides
+  FROM r)
+SELECT request_seq, username, old_id AS old_store_account_id, new_id AS new_store_account_id,
+       CASE WHEN NOT known THEN 'rejected_unknown' WHEN blank THEN 'rejected_blank'
+            WHEN new_id = old_id THEN 'noop' WHEN conflicts > 0 THEN 'rejected_conflict'
+            WHEN collides THEN 'rejected_collision' ELSE 'applied' END AS outcome
+FROM o
+"""
+
+DELETE_STORES_SQL = """
+SELECT * FROM seller_stores s WHERE NOT EXISTS (
+  SELECT 1 FROM store_requests d WHERE d.action = 'delete' AND d.username = s.username
+   AND d.store_account_id = s.store_account_id)
+"""
+
+STORE_EDIT_LOG_SQL = f"""
+SELECT {_stable_id_sql("'rename'", "username", "request_seq")} AS uniqueid, username,
+       old_store_account_id AS prev_store_account_id, new_store_account_id
+FROM ({RENAME_STORES_SQL}) WHERE outcome = 'applied'
+"""
+
+STORE_DELETE_LOG_SQL = f"""
+SELECT {_stable_id_sql("'delete'", "username", "store_account_id")} AS uniqueid, username,
+       store_account_id AS deleted_store_account_id
+FROM (SELECT DISTINCT username, store_account_id FROM store_requests d
+      WHERE action = 'delete' AND EXISTS (
+        SELECT 1 FROM seller_stores s WHERE s.username = d.username
+         AND s.store_account_id = d.store_account_id))
+"""

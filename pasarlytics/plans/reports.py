@@ -245,3 +245,97 @@ def run_export_report(spark: SparkSession, tables_dir: str, start=D.EXPORT_START
                       end=D.EXPORT_END, as_of=dt.date(2024, 10, 31), accounts=None) -> DataFrame:
     return export_report(spark, Tables(spark, tables_dir).income(), run_dir(spark, "export_report"),
                          start, end, as_of, accounts)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements for the reports, stacked from the single-table statements.
+
+def _reference_sql():
+    from pasarlytics.plans import comparisons as C
+    from pasarlytics.plans import series as S
+
+    metrics = D.REPORT_METRICS
+
+    def section(name: str, sql: str, cols: str) -> str:
+        return f"SELECT '{name}' AS section, {cols} FROM ({sql})"
+
+    value_cols = "current_value, previous_value, diff, diff_pct"
+    total_cols = f"username, store_account_id, is_total, {value_cols}"
+    parts = [
+        section("income_mtd", C._with_total_sql(C.INCOME_MONTH_TO_DATE_SQL, "fill"), total_cols),
+        section("income_same_day",
+                C._with_total_sql(C.INCOME_VS_SAME_DAY_LAST_MONTH_SQL, "fill"), total_cols),
+    ]
+    for t in metrics:
+        for name, bounds in (("mtd", C._MTD), ("dod", C._DOD)):
+            acc = C._comparison_sql("admin_metrics", "value", *bounds, types=(t,))
+            acc = f"SELECT username, store_account_id, {value_cols} FROM ({acc})"
+            parts.append(section(f"{t}_{name}", C._with_total_sql(acc, "fill"), total_cols))
+    current_month = "\nUNION ALL\n".join(parts)
+
+    tenants = f"SELECT DISTINCT username FROM ({S.MONTHLY_INCOME_SQL})"
+    cmp_cols = "username, store_account_id, NULL::DATE AS month, NULL::DECIMAL(38,2) AS net_income"
+    monthly_parts = [
+        f"""SELECT 'monthly' AS section, username, NULL::VARCHAR AS store_account_id, month,
+        net_income, NULL::DECIMAL(38,2) AS current_value, NULL::DECIMAL(38,2) AS previous_value,
+        NULL::DECIMAL(38,2) AS diff, NULL::DOUBLE AS diff_pct FROM ({S.MONTHLY_INCOME_SQL})""",
+        section("income_mom", C.INCOME_MONTH_OVER_MONTH_SQL, f"{cmp_cols}, {value_cols}"),
+    ]
+    for t in metrics:
+        acc = C._comparison_sql("admin_metrics", "value", *C._MOM, types=(t,))
+        monthly_parts.append(section(t, acc, f"{cmp_cols}, {value_cols}"))
+    monthly = (f"SELECT * FROM ({' UNION ALL '.join(monthly_parts)}) "
+               f"WHERE username IN ({tenants})")
+
+    offered = 1 <= D.REPORT_QUARTER <= periods.completed_quarter_count(D.REPORT_YEAR,
+                                                                        D.REPORT_DATE)
+    q_tenants = f"SELECT DISTINCT username FROM ({S.QUARTERLY_INCOME_SQL})"
+    quarterly = f"""
+SELECT * FROM (
+  SELECT 'quarterly' AS section, username, NULL::VARCHAR AS store_account_id, FALSE AS is_total,
+         quarter, net_income, NULL::DECIMAL(38,2) AS current_value,
+         NULL::DECIMAL(38,2) AS previous_value, NULL::DECIMAL(38,2) AS diff,
+         NULL::DOUBLE AS diff_pct
+  FROM ({S.QUARTERLY_INCOME_SQL})
+  UNION ALL
+  SELECT 'qoq', username, store_account_id, is_total, NULL::INTEGER, NULL::DECIMAL(38,2),
+         {value_cols} FROM ({C.INCOME_QUARTER_OVER_QUARTER_SQL}))
+WHERE username IN ({q_tenants}) AND {'TRUE' if offered else 'FALSE'}
+"""
+
+    b = f"DATE '{D.EXPORT_START}' AND DATE '{D.EXPORT_END}'"
+    export_as_of = dt.date(2024, 10, 31)
+    export = f"""
+SELECT 'total_income' AS dataset, username, NULL::VARCHAR AS store_account_id, date,
+       CAST(SUM(net_income) AS DECIMAL(38,2)) AS amount
+FROM income_days WHERE date BETWEEN {b} GROUP BY username, date
+UNION ALL
+SELECT 'store_income', username, store_account_id, date, CAST(SUM(net_income) AS DECIMAL(38,2))
+FROM income_days WHERE date BETWEEN {b} GROUP BY username, store_account_id, date
+UNION ALL
+SELECT 'monthly_comparison', username, store_account_id, NULL::DATE, current_value
+FROM ({C.income_month_to_date_sql(export_as_of)})
+UNION ALL
+SELECT 'todays_income', username, store_account_id, NULL::DATE, current_value
+FROM ({C.income_vs_30_days_ago_sql(export_as_of)})
+"""
+
+    types = ", ".join(f"'{t}'" for t in metrics)
+    overview = f"""
+WITH b AS (SELECT username, MIN(date) AS f, MAX(date) AS l FROM income_days GROUP BY username)
+SELECT 'total_income' AS section, username, NULL::VARCHAR AS store_account_id, date,
+       CAST(SUM(net_income) AS DECIMAL(38,2)) AS value
+FROM income_days GROUP BY username, date
+UNION ALL
+SELECT 'store_income', username, store_account_id, date, CAST(SUM(net_income) AS DECIMAL(38,2))
+FROM income_days GROUP BY username, store_account_id, date
+UNION ALL
+SELECT DISTINCT m.type, m.username, m.store_account_id, m.date, CAST(m.value AS DECIMAL(38,2))
+FROM admin_metrics m JOIN b ON b.username = m.username AND m.date BETWEEN b.f AND b.l
+WHERE m.type IN ({types})
+"""
+    return current_month, monthly, quarterly, export, overview
+
+
+(CURRENT_MONTH_REPORT_SQL, MONTHLY_REPORT_SQL, QUARTERLY_REPORT_SQL, EXPORT_REPORT_SQL,
+ OVERVIEW_REPORT_SQL) = _reference_sql()

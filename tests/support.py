@@ -23,7 +23,7 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
 
 def canon(value):
     """A hashable, type-insensitive form of one cell."""
-    if value is None or value is pd.NaT:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, float):
         if math.isnan(value):
