@@ -138,9 +138,13 @@ def file_routes(sheet_rows: DataFrame, manifest: DataFrame, stores: DataFrame) -
     store_account_id (the manifest's), uploaded_at, in_manifest, store_matches, store_name,
     account_name, marketplace.
     """
-    files = sheet_rows.groupBy("path").agg(
-        F.min("username").alias("username"),
+    # Group by (path, username) first: string keys keep this a hash aggregate
+    # that combines map-side, where min(username) over all sheet rows would
+    # need a sort-based aggregate. The result has one row per file.
+    per_uploader = sheet_rows.groupBy("path", "username").agg(
         F.max(F.col("error").isNotNull()).alias("has_error"))
+    files = per_uploader.groupBy("path").agg(
+        F.min("username").alias("username"), F.max("has_error").alias("has_error"))
     owners = manifest.select("path", "file_seq", F.col("username").alias("_owner"),
                              "store_account_id", "uploaded_at")
     register = stores.select(F.col("username").alias("_owner"), "store_account_id",
@@ -237,7 +241,9 @@ class SettlementBatch:
                   .select("path", "sheet", "row_no", "marketplace",
                           settlement_date(date_text).alias("date"),
                           net.alias("net")))
-        unique_rows = narrow.dropDuplicates(["path", "sheet", "row_no"])
+        # The marketplace is fixed per file; keeping it in the key leaves only
+        # fixed-width buffers, so the de-duplication is a hash aggregate.
+        unique_rows = narrow.dropDuplicates(["path", "sheet", "row_no", "marketplace"])
         per_day = (unique_rows.groupBy("path", "sheet", "marketplace", "date")
                    .agg(F.coalesce(F.sum("net"), F.lit(0)).cast(MONEY_SUM).alias("net_income")))
         this_file = Window.partitionBy("path", "sheet")
