@@ -9,7 +9,7 @@ a tenant may not hold two ids that are equal when case is ignored. Only
 exact ids match a rename or delete target.
 
 Two forms exist. The batch operators (:func:`add_stores`,
-:func:`rename_stores`, :func:`delete_stores`) judge every request against
+:func:`rename_stores`, :func:`delete_stores`) decide every request against
 the register as given and are pure joins and window functions over the
 requests. :func:`apply_store_requests` applies a mixed stream of requests in
 submission order, each seeing the effects of the earlier ones; because that
@@ -60,7 +60,7 @@ def _empty(c):
 
 # ------------------------------------------------------------------- add
 
-def judge_adds(requests: DataFrame, stores: DataFrame) -> DataFrame:
+def decide_adds(requests: DataFrame, stores: DataFrame) -> DataFrame:
     """Outcome of each add request against the register and earlier adds.
 
     Columns: request_seq, username, store_name, account_name,
@@ -71,36 +71,36 @@ def judge_adds(requests: DataFrame, stores: DataFrame) -> DataFrame:
     precheck = (F.when(_empty(F.col("store_name")), F.lit(REJECTED_EMPTY_STORE))
                 .when(_empty(F.col("account_name")), F.lit(REJECTED_EMPTY_ACCOUNT))
                 .when(F.col("store_create_date").isNull(), F.lit(REJECTED_NO_DATE)))
-    judged = adds.select("request_seq", "username", "store_name", "account_name",
+    decided = adds.select("request_seq", "username", "store_name", "account_name",
                          "store_create_date", precheck.alias("_pre"))
-    judged = judged.withColumn(
+    decided = decided.withColumn(
         "store_account_id",
         F.when(F.col("_pre").isNull(), store_id(F.col("store_name"), F.col("account_name"))))
-    judged = judged.withColumn("_id_lower", F.lower("store_account_id"))
+    decided = decided.withColumn("_id_lower", F.lower("store_account_id"))
     held = (stores.select("username", F.lower("store_account_id").alias("_id_lower"))
             .distinct().withColumn("_held", F.lit(True)))
-    judged = judged.join(held, ["username", "_id_lower"], "left")
+    decided = decided.join(held, ["username", "_id_lower"], "left")
     first = Window.partitionBy("username", "_id_lower").orderBy("request_seq")
-    judged = judged.withColumn(
+    decided = decided.withColumn(
         "_rank", F.when(F.col("_pre").isNull() & F.col("_held").isNull(),
                         F.row_number().over(first)))
     outcome = F.coalesce(
         F.col("_pre"),
         F.when(F.col("_held") | (F.col("_rank") > 1), F.lit(REJECTED_DUPLICATE))
         .otherwise(F.lit(ADDED)))
-    return judged.select("request_seq", "username", "store_name", "account_name",
+    return decided.select("request_seq", "username", "store_name", "account_name",
                          "store_create_date", "store_account_id", outcome.alias("outcome"))
 
 
 def add_stores(requests: DataFrame, stores: DataFrame) -> DataFrame:
     """``request_seq, username, store_account_id, outcome`` per add request."""
-    return judge_adds(requests, stores).select("request_seq", "username", "store_account_id",
+    return decide_adds(requests, stores).select("request_seq", "username", "store_account_id",
                                                "outcome")
 
 
-def added_store_rows(judged_adds: DataFrame) -> DataFrame:
+def added_store_rows(decided_adds: DataFrame) -> DataFrame:
     """Register rows for accepted adds, with ids derived from the request."""
-    return (judged_adds.where(F.col("outcome") == ADDED)
+    return (decided_adds.where(F.col("outcome") == ADDED)
             .select(stable_id(F.lit(ADD), "username", "request_seq").alias("uniqueid"),
                     "username", "store_name", "account_name", "store_create_date",
                     "store_account_id"))
@@ -108,8 +108,8 @@ def added_store_rows(judged_adds: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rename
 
-def judge_renames(requests: DataFrame, stores: DataFrame) -> DataFrame:
-    """Outcome of each rename request, judged against the register as given.
+def decide_renames(requests: DataFrame, stores: DataFrame) -> DataFrame:
+    """Outcome of each rename request, decided against the register as given.
 
     Columns: request_seq, username, old_store_account_id,
     new_store_account_id, new_store_name, new_account_name, outcome.
@@ -158,7 +158,7 @@ def judge_renames(requests: DataFrame, stores: DataFrame) -> DataFrame:
 
 def rename_stores(requests: DataFrame, stores: DataFrame) -> DataFrame:
     """``request_seq, username, old/new_store_account_id, outcome`` per rename."""
-    return judge_renames(requests, stores).select(
+    return decide_renames(requests, stores).select(
         "request_seq", "username", "old_store_account_id", "new_store_account_id", "outcome")
 
 
@@ -183,9 +183,9 @@ def apply_renames(table: DataFrame, renames: DataFrame) -> DataFrame:
         for c in columns])
 
 
-def store_edit_log(judged_renames: DataFrame) -> DataFrame:
+def store_edit_log(decided_renames: DataFrame) -> DataFrame:
     """Audit rows of applied renames: previous and new id."""
-    return (judged_renames.where(F.col("outcome") == APPLIED)
+    return (decided_renames.where(F.col("outcome") == APPLIED)
             .select(stable_id(F.lit(RENAME), "username", "request_seq").alias("uniqueid"),
                     "username", F.col("old_store_account_id").alias("prev_store_account_id"),
                     "new_store_account_id"))

@@ -94,7 +94,7 @@ def run_accounts_by_combined_income(spark: SparkSession, tables_dir: str,
     return ranking.accounts_by_combined_income(Tables(spark, tables_dir).income(), as_of)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the stored tables (as views under their names) that
 # state what each comparison returns. They join two separately aggregated
 # periods with a full outer join, an independent formulation of the

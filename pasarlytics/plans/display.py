@@ -73,7 +73,7 @@ def run_normalize_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.withColumn("normalized", coerce.normalize_date_text(F.col("text")))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statements stating what the display and coercion jobs return.
 
 _CELLS = "SELECT DISTINCT c AS text FROM (SELECT unnest(cells) AS c FROM sheet_rows) WHERE c IS NOT NULL"

@@ -169,7 +169,7 @@ def run_backfill_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill_income(spark, batch_of(spark, tables_dir), f"{out}/income")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statements stating what the ingestion jobs return. The shared
 # common table expressions decode every landed file the way the decoders
 # above do, but written directly as SQL over the raw tables.

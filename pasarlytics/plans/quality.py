@@ -48,7 +48,7 @@ def run_approx_daily_income_percentiles(spark: SparkSession, tables_dir: str) ->
     return Q.approx_daily_income_percentiles(Tables(spark, tables_dir).income())
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB statements
 
 LOAD_CHECK_TABLES_SQL = """
 SELECT table_name, reason, CAST(rows AS BIGINT) AS rows FROM (

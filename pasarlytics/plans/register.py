@@ -23,14 +23,14 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def add_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
                    out: str) -> DataFrame:
-    """Judge add requests, append accepted stores to the register, keep rejections."""
-    judged = R.judge_adds(requests, stores)
-    _write(judged, f"{out}/add_outcomes")
-    judged = spark.read.parquet(f"{out}/add_outcomes")
-    register = stores.select(*R.STORE_COLUMNS).unionByName(R.added_store_rows(judged))
+    """Decide add requests, append accepted stores to the register, keep rejections."""
+    decided = R.decide_adds(requests, stores)
+    _write(decided, f"{out}/add_outcomes")
+    decided = spark.read.parquet(f"{out}/add_outcomes")
+    register = stores.select(*R.STORE_COLUMNS).unionByName(R.added_store_rows(decided))
     _write(register, f"{out}/register")
-    _write(judged.where(F.col("outcome") != R.ADDED), f"{out}/rejected_requests")
-    return judged.select("request_seq", "username", "store_account_id", "outcome")
+    _write(decided.where(F.col("outcome") != R.ADDED), f"{out}/rejected_requests")
+    return decided.select("request_seq", "username", "store_account_id", "outcome")
 
 
 def run_add_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,15 +40,15 @@ def run_add_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rename_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
                       income: DataFrame, out: str) -> DataFrame:
-    """Judge renames; rewrite register and income rows; append the edit log."""
-    _write(R.judge_renames(requests, stores), f"{out}/rename_outcomes")
-    judged = spark.read.parquet(f"{out}/rename_outcomes")
-    applied = judged.where(F.col("outcome") == R.APPLIED)
+    """Decide renames; rewrite register and income rows; append the edit log."""
+    _write(R.decide_renames(requests, stores), f"{out}/rename_outcomes")
+    decided = spark.read.parquet(f"{out}/rename_outcomes")
+    applied = decided.where(F.col("outcome") == R.APPLIED)
     _write(R.apply_renames(stores.select(*R.STORE_COLUMNS), applied), f"{out}/register")
     write_income_table(R.apply_renames(income, applied), f"{out}/income")
-    _write(R.store_edit_log(judged), f"{out}/store_edit_log", "append")
-    _write(judged.where(~F.col("outcome").isin(R.APPLIED, R.NOOP)), f"{out}/rejected_requests")
-    return judged.select("request_seq", "username", "old_store_account_id",
+    _write(R.store_edit_log(decided), f"{out}/store_edit_log", "append")
+    _write(decided.where(~F.col("outcome").isin(R.APPLIED, R.NOOP)), f"{out}/rejected_requests")
+    return decided.select("request_seq", "username", "old_store_account_id",
                          "new_store_account_id", "outcome")
 
 
@@ -74,7 +74,7 @@ def run_delete_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_store_edit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "store_edit_log")
-    _write(R.store_edit_log(R.judge_renames(t.requests(), t.stores())),
+    _write(R.store_edit_log(R.decide_renames(t.requests(), t.stores())),
            f"{out}/store_edit_log", "append")
     return spark.read.parquet(f"{out}/store_edit_log")
 
@@ -142,7 +142,7 @@ def read_register_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]
     return found
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statements stating what the batch register jobs return (the ordered
 # replay has no SQL form; it is tested against a plain Python replay).
 

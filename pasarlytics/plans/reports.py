@@ -247,10 +247,10 @@ def run_export_report(spark: SparkSession, tables_dir: str, start=D.EXPORT_START
                          start, end, as_of, accounts)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statements for the reports, stacked from the single-table statements.
 
-def _reference_sql():
+def _report_sql():
     from pasarlytics.plans import comparisons as C
     from pasarlytics.plans import series as S
 
@@ -338,4 +338,4 @@ WHERE m.type IN ({types})
 
 
 (CURRENT_MONTH_REPORT_SQL, MONTHLY_REPORT_SQL, QUARTERLY_REPORT_SQL, EXPORT_REPORT_SQL,
- OVERVIEW_REPORT_SQL) = _reference_sql()
+ OVERVIEW_REPORT_SQL) = _report_sql()

@@ -84,7 +84,7 @@ def run_stores_by_created(spark: SparkSession, tables_dir: str) -> DataFrame:
     return browse.stores_by_created(Tables(spark, tables_dir).stores())
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the stored tables stating what each job returns.
 
 def _d(value) -> str:

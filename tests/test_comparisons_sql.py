@@ -27,6 +27,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tables_01", "tables_odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_report_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), duck(sql, tables))
