@@ -87,6 +87,24 @@ def _header_rule(sheet: str, marker: str | None) -> Column:
     return on_sheet & F.exists("cells", lambda c: c.rlike(marker))
 
 
+def header_rows(rows: DataFrame, rule: Column) -> DataFrame:
+    """Per (path, sheet): the lowest row matching ``rule`` and its cells.
+
+    The lowest row number is a hash aggregate; the header cells are then
+    fetched by an equi-join on (path, sheet, row_no). When ``rows`` is
+    already partitioned by (path, sheet) neither step shuffles the rows again,
+    and nothing sorts them.
+    """
+    first = (rows.where(rule).groupBy("path", "sheet")
+             .agg(F.min("row_no").alias("header_row_no")))
+    # Join on (path, sheet) only, the rows' own partitioning, and pick the
+    # header row with a filter; the hash table is built from the per-file side.
+    return (rows.join(first.hint("shuffle_hash"), ["path", "sheet"])
+            .where(F.col("row_no") == F.col("header_row_no"))
+            .select("path", "sheet", "header_row_no", F.col("cells").alias("header"))
+            .dropDuplicates(["path", "sheet"]))
+
+
 def find_headers(sheet_rows: DataFrame, sheet: str, marker: str | None = None) -> DataFrame:
     """Header of ``sheet`` in each file: ``path, header_row_no, header``.
 
@@ -94,11 +112,8 @@ def find_headers(sheet_rows: DataFrame, sheet: str, marker: str | None = None) -
     (a case-sensitive regular expression), or the lowest row when no marker
     is given. Null cells never match.
     """
-    rows = sheet_rows.where(_header_rule(sheet, marker))
-    return rows.groupBy("path").agg(
-        F.min("row_no").alias("header_row_no"),
-        F.min_by("cells", "row_no").alias("header"),
-    )
+    rows = sheet_rows.where(F.col("sheet") == sheet).select("path", "sheet", "row_no", "cells")
+    return header_rows(rows, _header_rule(sheet, marker)).drop("sheet")
 
 
 def promote_header(sheet_rows: DataFrame, sheet: str, marker: str | None = None) -> DataFrame:
@@ -108,27 +123,23 @@ def promote_header(sheet_rows: DataFrame, sheet: str, marker: str | None = None)
     Rows delivered twice count once.
     """
     on_sheet = (sheet_rows.where(F.col("sheet") == sheet)
-                .select("path", "row_no", "cells").dropDuplicates(["path", "row_no"]))
+                .select("path", "row_no").dropDuplicates(["path", "row_no"]))
     headers = find_headers(sheet_rows, sheet, marker)
-    counted = (on_sheet.join(headers, "path", "left")
+    counted = (on_sheet.join(headers.select("path", "header_row_no"), "path", "left")
                .groupBy("path")
-               .agg(F.first("header_row_no", ignorenulls=True).alias("header_row_no"),
-                    F.first("header", ignorenulls=True).alias("header"),
-                    F.count_if(F.col("row_no") > F.col("header_row_no")).alias("data_rows")))
-    return counted.select("path", "header_row_no", "header",
-                          F.col("data_rows").cast("bigint").alias("data_rows"))
+               .agg(F.count_if(F.col("row_no") > F.col("header_row_no")).alias("data_rows")))
+    return (counted.join(headers, "path", "left")
+            .select("path", "header_row_no", "header",
+                    F.col("data_rows").cast("bigint").alias("data_rows")))
 
 
-def layout_headers(sheet_rows: DataFrame) -> DataFrame:
-    """Headers of all layout sheets in one aggregate: ``path, sheet, header_row_no, header``."""
+def layout_headers(rows: DataFrame) -> DataFrame:
+    """Headers of all layout sheets at once: ``path, sheet, header_row_no, header``."""
     rule = None
     for layout in LAYOUTS:
         r = _header_rule(layout.sheet, layout.marker)
         rule = r if rule is None else rule | r
-    return (sheet_rows.where(rule)
-            .groupBy("path", "sheet")
-            .agg(F.min("row_no").alias("header_row_no"),
-                 F.min_by("cells", "row_no").alias("header")))
+    return header_rows(rows, rule)
 
 
 def file_routes(sheet_rows: DataFrame, manifest: DataFrame, stores: DataFrame) -> DataFrame:
@@ -175,6 +186,12 @@ class SettlementBatch:
     def __init__(self, sheet_rows: DataFrame, manifest: DataFrame, stores: DataFrame):
         self.sheet_rows = sheet_rows
         self.routes = file_routes(sheet_rows, manifest, stores)
+        # The one shuffle of cell data: rows of the layout sheets, clustered
+        # by file and sheet. Header search, de-duplication, day sums and the
+        # per-file check all run on this partitioning without moving rows again.
+        self.layout_rows = (sheet_rows.where(F.col("sheet").isin(*LAYOUT_SHEETS))
+                            .select("path", "sheet", "row_no", "cells")
+                            .repartition("path", "sheet"))
         self._days: DataFrame | None = None
 
     def use_day_rows(self, days: DataFrame) -> None:
@@ -190,7 +207,7 @@ class SettlementBatch:
                          & F.col("marketplace").isin(*MARKETPLACES))
                   .select("path", "marketplace",
                           _by_marketplace(lambda l: F.lit(l.sheet)).alias("sheet")))
-        headers = layout_headers(self.sheet_rows.where(F.col("sheet").isin(*LAYOUT_SHEETS)))
+        headers = layout_headers(self.layout_rows)
         joined = routed.join(headers, ["path", "sheet"], "left")
 
         def pos(name_of) -> Column:
@@ -220,9 +237,10 @@ class SettlementBatch:
         if self._days is not None:
             return self._days
         layouts = self.layouts().where("layout_ok")
-        rows = (self.sheet_rows.where(F.col("sheet").isin(*LAYOUT_SHEETS))
-                .select("path", "sheet", "row_no", "cells")
-                .join(layouts, ["path", "sheet"])
+        # Rows are already clustered by (path, sheet); a shuffled hash join
+        # built on the per-file layouts keeps them in place and unsorted.
+        rows = (self.layout_rows
+                .join(layouts.hint("shuffle_hash"), ["path", "sheet"])
                 .where(F.col("row_no") > F.col("header_row_no")))
 
         def cell(pos: str) -> Column:
