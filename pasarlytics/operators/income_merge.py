@@ -39,17 +39,25 @@ def winning_days(staged: DataFrame) -> DataFrame:
 
 
 def upsert_income(income: DataFrame, staged: DataFrame) -> DataFrame:
-    """The whole income table after merging ``staged`` day rows."""
-    winners = winning_days(staged)
-    w = winners.select(*DAY_KEY, F.col("net_income").alias("_new"))
-    updated = (income.join(w, DAY_KEY, "left")
-               .withColumn("net_income", F.coalesce(F.col("_new").cast(MONEY), F.col("net_income")))
-               .select(*INCOME_COLUMNS))
-    inserted = (winners.join(income.select(*DAY_KEY), DAY_KEY, "left_anti")
-                .select(stable_id("username", "store_account_id", "date").alias("uniqueid"),
-                        "username", "date", "store_account_id", "store_name", "account_name",
-                        F.col("net_income").cast(MONEY).alias("net_income")))
-    return updated.unionByName(inserted)
+    """The whole income table after merging ``staged`` day rows.
+
+    One full outer join on the day key does the update and the insert: each
+    side is shuffled once, and the staged winners are computed once.
+    """
+    stored = income.withColumn("_stored", F.lit(True))
+    w = winning_days(staged).select(
+        *DAY_KEY, F.col("net_income").cast(MONEY).alias("_new"),
+        F.col("store_name").alias("_new_store"), F.col("account_name").alias("_new_account"))
+    j = stored.join(w, DAY_KEY, "full")
+    is_new = F.col("_stored").isNull()
+    return j.select(
+        F.when(is_new, stable_id("username", "store_account_id", "date"))
+        .otherwise(F.col("uniqueid")).alias("uniqueid"),
+        "username", "date", "store_account_id",
+        F.when(is_new, F.col("_new_store")).otherwise(F.col("store_name")).alias("store_name"),
+        F.when(is_new, F.col("_new_account")).otherwise(F.col("account_name"))
+        .alias("account_name"),
+        F.coalesce(F.col("_new"), F.col("net_income")).alias("net_income"))
 
 
 def income_overrides(income: DataFrame, staged: DataFrame) -> DataFrame:

@@ -193,6 +193,7 @@ class SettlementBatch:
                             .select("path", "sheet", "row_no", "cells")
                             .repartition("path", "sheet"))
         self._days: DataFrame | None = None
+        self._layouts: DataFrame | None = None
 
     def use_day_rows(self, days: DataFrame) -> None:
         """Reuse materialised day rows (for example read back from a staging table)."""
@@ -202,6 +203,11 @@ class SettlementBatch:
 
     def layouts(self) -> DataFrame:
         """Routed files joined to their layout sheet's header and column positions."""
+        if self._layouts is None:
+            self._layouts = self._build_layouts()
+        return self._layouts
+
+    def _build_layouts(self) -> DataFrame:
         routed = (self.routes
                   .where(F.col("in_manifest") & (F.col("store_matches") == 1)
                          & F.col("marketplace").isin(*MARKETPLACES))
