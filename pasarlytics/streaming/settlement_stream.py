@@ -4,10 +4,11 @@ Decoded sheet rows and manifest rows land over time in two folders. One
 streaming query reads both as file streams with declared schemas and, for
 each micro-batch, does the following:
 
-1. Lands the batch's rows and manifest rows under ``batch_id=<n>``. A replay
-   of the batch overwrites the same folders with the same rows.
+1. Adds the batch's rows and manifest rows to the pending backlog left by
+   the previous batch: the rows and manifest rows of files not yet decided.
 2. Finds the files that are now complete (their rows and their manifest row
-   have both arrived) and have no status yet.
+   have both arrived) and have no status yet. Rows of already decided files
+   (re-deliveries) are dropped.
 3. Decodes them with the batch decoder and folds their day rows into
    ``sources``, the winning file per (username, store_account_id, date) by
    the largest ``file_seq``. The order in which files arrive never matters,
@@ -15,11 +16,14 @@ each micro-batch, does the following:
 4. Rebuilds every touched month of the income table as the batch merge of the
    base income snapshot with ``sources``. The same inputs always give the
    same month, so stored income ends equal to the one-shot batch load.
-5. Writes the files' status rows last. They mark the files as done: after a
-   stop, a file without status is merged again, which changes nothing.
-
-Progress lives in the query checkpoint, so a restarted query resumes at the
-first uncommitted micro-batch.
+5. Writes the files' status rows, then the new backlog as version
+   ``<batch_id>``. Status rows mark files as done: after a stop, a file
+   without status is merged again, which changes nothing.
+
+Each micro-batch reads only its own rows, the backlog and the per-file status
+table, so its cost does not grow with the history of landed rows. Progress
+lives in the query checkpoint, so a restarted query resumes at the first
+uncommitted micro-batch and reads the backlog version of the batch before it.
 """
 
 from __future__ import annotations
@@ -99,8 +103,7 @@ class SettlementStream:
         self.spark = spark
         self.stores = stores
         self.state = state_dir.rstrip("/")
-        self.rows_path = f"{self.state}/landed_rows"
-        self.manifest_path = f"{self.state}/landed_manifest"
+        self.pending_path = f"{self.state}/pending"
         self.status_path = f"{self.state}/file_status"
         self.sources_path = f"{self.state}/sources"
         self.base_path = f"{self.state}/base_income"
@@ -114,11 +117,17 @@ class SettlementStream:
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
-    def landed_rows(self) -> DataFrame:
-        return self._read(self.rows_path, _batched(schemas.SHEET_ROWS)).drop("batch_id")
+    def _pending(self, version: int) -> tuple[DataFrame, DataFrame]:
+        root = f"{self.pending_path}/{version}"
+        return (self._read(f"{root}/rows", schemas.SHEET_ROWS),
+                self._read(f"{root}/manifest", schemas.MANIFEST))
 
-    def landed_manifest(self) -> DataFrame:
-        return self._read(self.manifest_path, _batched(schemas.MANIFEST)).drop("batch_id")
+    def _write_pending(self, version: int, rows: DataFrame, manifest: DataFrame) -> None:
+        root = f"{self.pending_path}/{version}"
+        rows.select(*schemas.SHEET_ROWS.fieldNames()).write.mode("overwrite") \
+            .parquet(f"{root}/rows")
+        manifest.select(*schemas.MANIFEST.fieldNames()).write.mode("overwrite") \
+            .parquet(f"{root}/manifest")
 
     def file_status(self) -> DataFrame:
         return self._read(self.status_path, _batched(STATUS)).drop("batch_id")
@@ -131,11 +140,13 @@ class SettlementStream:
         return self._read(self.sources_path, _monthly(SOURCES))
 
     def initialise(self) -> None:
-        """Create empty state tables and seed the income table once."""
-        for path, schema in ((self.status_path, STATUS), (self.rows_path, schemas.SHEET_ROWS),
-                             (self.manifest_path, schemas.MANIFEST)):
-            (self.spark.createDataFrame([], _batched(schema)).write.mode("ignore")
-             .partitionBy("batch_id").parquet(path))
+        """Create empty state tables, the empty backlog and seed the income table once."""
+        (self.spark.createDataFrame([], _batched(STATUS)).write.mode("ignore")
+         .partitionBy("batch_id").parquet(self.status_path))
+        empty_rows = self.spark.createDataFrame([], schemas.SHEET_ROWS)
+        empty_files = self.spark.createDataFrame([], schemas.MANIFEST)
+        for name, df in (("rows", empty_rows), ("manifest", empty_files)):
+            df.write.mode("ignore").parquet(f"{self.pending_path}/-1/{name}")
         months = F.trunc("date", "month").alias("month")
         (self.spark.createDataFrame([], SOURCES).select("*", months)
          .write.mode("ignore").partitionBy("month").parquet(self.sources_path))
@@ -147,30 +158,34 @@ class SettlementStream:
     # -- one micro-batch ----------------------------------------------------
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        rows = events.where(F.col("kind") == "row").select(*schemas.SHEET_ROWS.fieldNames())
-        files = events.where(F.col("kind") == "file").select(*schemas.MANIFEST.fieldNames())
-        rows.write.mode("overwrite").parquet(f"{self.rows_path}/batch_id={batch_id}")
-        files.write.mode("overwrite").parquet(f"{self.manifest_path}/batch_id={batch_id}")
-
-        landed, manifest = self.landed_rows(), self.landed_manifest()
+        new_rows = events.where(F.col("kind") == "row").select(*schemas.SHEET_ROWS.fieldNames())
+        new_files = events.where(F.col("kind") == "file").select(*schemas.MANIFEST.fieldNames())
+        old_rows, old_files = self._pending(batch_id - 1)
         done = self.file_status().select("path")
-        ready = (landed.select("path").distinct()
-                 .join(manifest.select("path"), "path", "left_semi")
-                 .join(done, "path", "left_anti"))
+        rows = old_rows.unionByName(new_rows).join(done, "path", "left_anti")
+        files = old_files.unionByName(new_files).join(done, "path", "left_anti")
+        # Materialise this batch's view of the backlog once; everything below reads it.
+        seen = f"{self.staging}/seen/{batch_id}"
+        rows.write.mode("overwrite").parquet(f"{seen}/rows")
+        files.write.mode("overwrite").parquet(f"{seen}/manifest")
+        rows = self._read(f"{seen}/rows", schemas.SHEET_ROWS)
+        files = self._read(f"{seen}/manifest", schemas.MANIFEST)
+
+        ready = rows.select("path").distinct().join(files.select("path"), "path", "left_semi")
         ready_path = f"{self.staging}/ready/{batch_id}"
         ready.write.mode("overwrite").parquet(ready_path)
         ready = self._read(ready_path, READY)
-        if ready.isEmpty():
-            return
-        batch = SettlementBatch(landed.join(ready, "path", "left_semi"),
-                                manifest.join(ready, "path", "left_semi"), self.stores)
-        days_path = f"{self.staging}/days/{batch_id}"
-        batch.day_rows().write.mode("overwrite").parquet(days_path)
-        batch.use_day_rows(self._read(days_path, DAYS))
-        self._merge(batch.settlements(), batch_id)
-        status = batch.status().withColumn("batch_id", F.lit(batch_id).cast("long"))
-        status.drop("batch_id").write.mode("overwrite") \
-            .parquet(f"{self.status_path}/batch_id={batch_id}")
+        if not ready.isEmpty():
+            batch = SettlementBatch(rows.join(ready, "path", "left_semi"),
+                                    files.join(ready, "path", "left_semi"), self.stores)
+            days_path = f"{self.staging}/days/{batch_id}"
+            batch.day_rows().write.mode("overwrite").parquet(days_path)
+            batch.use_day_rows(self._read(days_path, DAYS))
+            self._merge(batch.settlements(), batch_id)
+            batch.status().write.mode("overwrite") \
+                .parquet(f"{self.status_path}/batch_id={batch_id}")
+        self._write_pending(batch_id, rows.join(ready, "path", "left_anti"),
+                            files.join(ready, "path", "left_anti"))
 
     def _merge(self, staged: DataFrame, batch_id: int) -> None:
         staged_path = f"{self.staging}/staged/{batch_id}"
@@ -229,17 +244,21 @@ class SettlementStream:
                   else writer.trigger(processingTime=processing_time))
         return writer.start()
 
-    def settle_unmatched(self) -> DataFrame:
-        """Status of landed files that never became complete (no manifest row).
+    def settle_unmatched(self, version: int | None = None) -> DataFrame:
+        """Status of files still in the backlog: rows landed, manifest row missing.
 
         These are the files a batch run reports as unmapped.
         """
-        landed, manifest = self.landed_rows(), self.landed_manifest()
-        waiting = (landed.select("path").distinct()
-                   .join(self.file_status().select("path"), "path", "left_anti"))
-        batch = SettlementBatch(landed.join(waiting, "path", "left_semi"),
-                                manifest.join(waiting, "path", "left_semi"), self.stores)
-        return batch.status()
+        rows, files = self._pending(self.last_committed_batch() if version is None else version)
+        return SettlementBatch(rows, files, self.stores).status()
+
+    def last_committed_batch(self) -> int:
+        """The id of the last micro-batch the query checkpoint records as committed."""
+        commits = (self.spark.read.format("text").load(f"{self.checkpoint}/commits")
+                   .select(F.regexp_extract(F.input_file_name(), r"/([0-9]+)$", 1)
+                           .cast("long").alias("batch_id"))
+                   .agg(F.max("batch_id")).first()[0])
+        return -1 if commits is None else int(commits)
 
     def status(self) -> DataFrame:
         """Every landed file's outcome: decided files plus those still unmatched."""
