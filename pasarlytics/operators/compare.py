@@ -205,21 +205,25 @@ def compare_frames(income: DataFrame, current: periods.Range,
 def compare_latest_day(income: DataFrame) -> DataFrame:
     """Each tenant's latest income day against the same day one month earlier.
 
-    The latest day is found per tenant by an aggregate whose result has one
-    row per tenant; adaptive execution broadcasts it when its measured size
-    allows, and otherwise splits skewed tenants in a sort-merge join.
+    The latest day per tenant is an aggregate with one row per tenant. From it
+    come the two wanted (username, date) pairs per tenant, and income is
+    joined to them on both columns: only rows of those days match, and a
+    tenant's rows are spread over their dates rather than gathered by tenant.
     """
     from pasarlytics.operators.totals import with_total
 
     latest = (income.where(F.col("date").isNotNull())
               .groupBy("username").agg(F.max("date").alias("day")))
-    back = F.add_months(F.col("day"), -1)
-    rows = (income.join(latest, "username")
-            .where((F.col("date") == F.col("day")) | (F.col("date") == back)))
-    in_cur, in_prev = F.col("date") == F.col("day"), F.col("date") == back
+    wanted = (latest.select("username", "day", F.col("day").alias("date"),
+                            F.lit(True).alias("_is_cur"))
+              .unionByName(latest.select("username", "day",
+                                         F.add_months(F.col("day"), -1).alias("date"),
+                                         F.lit(False).alias("_is_cur"))))
+    rows = income.join(wanted, ["username", "date"])
+    in_cur = F.col("_is_cur")
     sums = rows.groupBy("username", "store_account_id", "day").agg(
         F.sum(F.when(in_cur, F.col("net_income"))).alias("_cur"),
-        F.sum(F.when(in_prev, F.col("net_income"))).alias("_prev"),
+        F.sum(F.when(~in_cur, F.col("net_income"))).alias("_prev"),
         F.count_if(in_cur).alias("_n_cur"),
     )
     accounts = finish_comparison(sums, ACCOUNT, keep="current", zero_base="null",
