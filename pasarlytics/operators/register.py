@@ -11,10 +11,13 @@ exact ids match a rename or delete target.
 Two forms exist. The batch operators (:func:`add_stores`,
 :func:`rename_stores`, :func:`delete_stores`) decide every request against
 the register as given and are pure joins and window functions over the
-requests. :func:`apply_store_requests` applies a mixed stream of requests in
-submission order, each seeing the effects of the earlier ones; because that
-is a fold over each tenant's requests, it streams each tenant's ordered
-requests through one task with only the tenant's live store ids in memory.
+requests. :func:`replay_requests` applies a mixed stream of requests in
+submission order, each seeing the effects of the earlier ones. A request only
+depends on the ids it touches, compared ignoring case, and only renames link
+two ids; so each tenant's requests split into independent groups, the
+connected components of ids linked by renames. Each group is an ordered fold
+that runs in its own task, with only the group's live store ids in memory, so
+a tenant with a huge number of requests is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -349,8 +352,9 @@ def _typed_frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
 
 
 def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold each tenant's ordered events: register rows first, then requests."""
-    tenant: _TenantRegister | None = None
+    """Fold each group's ordered events: register rows first, then requests."""
+    group: _TenantRegister | None = None
+    group_key = None
     out: list[dict] = []
 
     def flush():
@@ -365,22 +369,23 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rec in pdf.to_dict("records"):
             rec = {k: (None if (v is None or (isinstance(v, float) and pd.isna(v))) else v)
                    for k, v in rec.items()}
-            if tenant is None or rec["username"] != tenant.username:
-                if tenant is not None:
-                    out.extend(tenant.final_rows())
-                tenant = _TenantRegister(rec["username"])
+            key = (rec["username"], rec["component"])
+            if group is None or key != group_key:
+                if group is not None:
+                    out.extend(group.final_rows())
+                group, group_key = _TenantRegister(rec["username"]), key
             if rec["event"] == "store":
-                tenant.insert({"uniqueid": rec["uniqueid"], "store_name": rec["store_name"],
-                               "account_name": rec["account_name"],
-                               "store_create_date": rec["store_create_date"],
-                               "store_account_id": rec["store_account_id"]})
+                group.insert({"uniqueid": rec["uniqueid"], "store_name": rec["store_name"],
+                              "account_name": rec["account_name"],
+                              "store_create_date": rec["store_create_date"],
+                              "store_account_id": rec["store_account_id"]})
             else:
-                out.append(tenant.apply(rec))
+                out.append(group.apply(rec))
         frame = flush()
         if frame is not None:
             yield frame
-    if tenant is not None:
-        out.extend(tenant.final_rows())
+    if group is not None:
+        out.extend(group.final_rows())
     frame = flush()
     if frame is not None:
         yield frame
@@ -391,31 +396,91 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _blank(c):
+    return c.isNull() | (c == "")
+
+
+def request_key():
+    """The lower-cased id a request touches: the new id of an add, else its target."""
+    added = F.when(~_blank(F.col("store_name")) & ~_blank(F.col("account_name")),
+                   F.lower(store_id(F.col("store_name"), F.col("account_name"))))
+    return F.when(F.col("action") == ADD, added).otherwise(F.lower("store_account_id"))
+
+
+def touched_keys(requests: DataFrame) -> DataFrame:
+    """Every (username, key) a request reads or writes, keys lower-cased."""
+    targets = requests.select("username", request_key().alias("key"))
+    new_ids = (requests.where(F.col("action") == RENAME)
+               .select("username", F.lower(store_id(F.col("new_store_name"),
+                                                    F.col("new_account_name"))).alias("key")))
+    return targets.unionByName(new_ids).where(F.col("key").isNotNull()).distinct()
+
+
+def request_components(requests: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Group touched keys of each tenant into components linked by renames.
+
+    Label propagation: every key starts with itself as label and repeatedly
+    takes the smallest label among its rename neighbours, until no label
+    changes. Rounds equal the longest chain of linked keys.
+    Returns username, key, component.
+    """
+    keys = touched_keys(requests)
+    renames = (requests.where(F.col("action") == RENAME)
+               .select("username", F.lower("store_account_id").alias("a"),
+                       F.lower(store_id(F.col("new_store_name"), F.col("new_account_name")))
+                       .alias("b"))
+               .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))))
+    edges = renames.unionByName(renames.select("username", F.col("b").alias("a"),
+                                               F.col("a").alias("b"))).distinct()
+    labels = keys.withColumn("component", F.col("key"))
+    if checkpoint:
+        edges = edges.checkpoint()
+        labels = labels.checkpoint()
+    while True:
+        via = (edges.join(labels.select("username", F.col("key").alias("a"), "component"),
+                          ["username", "a"])
+               .select("username", F.col("b").alias("key"), "component"))
+        new = (labels.unionByName(via).groupBy("username", "key")
+               .agg(F.min("component").alias("component")))
+        if checkpoint:
+            new = new.checkpoint()
+        changed = (new.join(labels.withColumnRenamed("component", "_old"), ["username", "key"])
+                   .where(F.col("component") != F.col("_old")))
+        labels = new
+        if changed.isEmpty():
+            return labels
+
+
 def replay_requests(requests: DataFrame, stores: DataFrame) -> DataFrame:
-    """Apply requests in submission order per tenant; one row per fold output.
+    """Apply requests in submission order; one row per fold output.
 
-    ``kind`` is ``outcome`` (one per request), ``store`` (the final register
-    rows of tenants that sent requests) or ``moved`` (original id -> id that
-    income rows of that id carry after all renames, with their new names).
+    ``kind`` is ``outcome`` (one per request), ``store`` (the final state of
+    every register row whose id a request touches, plus added stores) or
+    ``moved`` (original id -> id that income rows of that id carry after all
+    renames, with their new names).
     """
-    tenants = requests.select("username").distinct()
-    seed = (stores.join(tenants, "username", "left_semi")
+    components = request_components(requests)
+    seed = (stores.withColumn("key", F.lower("store_account_id"))
+            .join(components, ["username", "key"])
             .select(F.lit("store").alias("event"), F.lit(-1).cast("long").alias("seq"),
-                    F.lit(None).cast("long").alias("request_seq"), "username",
+                    F.lit(None).cast("long").alias("request_seq"), "username", "component",
                     F.lit(None).cast("string").alias("action"), "uniqueid", "store_name",
                     "account_name", "store_create_date", "store_account_id",
                     F.lit(None).cast("string").alias("new_store_name"),
                     F.lit(None).cast("string").alias("new_account_name"),
                     F.lit(None).cast("string").alias("add_uniqueid")))
-    reqs = requests.select(
-        F.lit("request").alias("event"), F.col("request_seq").alias("seq"), "request_seq",
-        "username", "action", F.lit(None).cast("string").alias("uniqueid"), "store_name",
-        "account_name", "store_create_date", "store_account_id", "new_store_name",
-        "new_account_name",
-        stable_id(F.lit(ADD), "username", "request_seq").alias("add_uniqueid"))
+    reqs = (requests.withColumn("key", request_key())
+            .join(components, ["username", "key"], "left")
+            .select(
+                F.lit("request").alias("event"), F.col("request_seq").alias("seq"),
+                "request_seq", "username", F.coalesce("component", F.lit("")).alias("component"),
+                "action", F.lit(None).cast("string").alias("uniqueid"), "store_name",
+                "account_name", "store_create_date", "store_account_id", "new_store_name",
+                "new_account_name",
+                stable_id(F.lit(ADD), "username", "request_seq").alias("add_uniqueid")))
     events = (seed.unionByName(reqs)
-              .repartition("username")
-              .sortWithinPartitions("username", "seq"))
+              .repartition("username", "component")
+              .sortWithinPartitions("username", "component", "seq"))
     return events.mapInPandas(_replay, FOLD_SCHEMA)
 
 
@@ -425,8 +490,13 @@ def request_outcomes(replayed: DataFrame) -> DataFrame:
 
 
 def register_after(replayed: DataFrame, requests: DataFrame, stores: DataFrame) -> DataFrame:
-    """The whole register after the ordered requests."""
-    untouched = stores.join(requests.select("username").distinct(), "username", "left_anti")
+    """The whole register after the ordered requests.
+
+    Rows whose id no request touches pass through; the replay returns the
+    final state of all the others.
+    """
+    untouched = (stores.withColumn("key", F.lower("store_account_id"))
+                 .join(touched_keys(requests), ["username", "key"], "left_anti"))
     changed = replayed.where(F.col("kind") == "store").select(*STORE_COLUMNS)
     return untouched.select(*STORE_COLUMNS).unionByName(changed)
 

@@ -148,3 +148,46 @@ def test_metrics_under_current_ids(spark, tables_01):
     expected = (m.groupby(["username", "store_account_id", "date", "type"], dropna=False)
                 .value.sum(min_count=1).reset_index())
     assert_same_rows(RP.run_metrics_under_current_ids(spark, tables_01), expected)
+
+
+def test_random_requests_match_plain_replay(spark):
+    """Made-up requests over a few ids that collide in case, renamed back and forth."""
+    import datetime as dt
+    import random
+
+    from pasarlytics import schemas
+
+    rng = random.Random(11)
+    names = ["Shopee", "shopee", "TikTok", "tiktok", ""]
+    accounts = ["a", "A", "b", "c", None]
+    stores, requests = [], []
+    for user in ("u1", "u2"):
+        for i, (n, a) in enumerate([("Shopee", "a"), ("TikTok", "b"), ("shopee", "c")]):
+            stores.append((f"{user}-{i}", user, n, a, dt.date(2024, 1, 1), f"{n}_{a}"))
+    for seq in range(1, 401):
+        user = rng.choice(["u1", "u2"])
+        action = rng.choice(["add", "rename", "rename", "delete"])
+        n, a = rng.choice(names), rng.choice(accounts)
+        target = f"{rng.choice(names[:4])}_{rng.choice(accounts[:4])}"
+        date = dt.date(2024, 2, 1) if rng.random() > 0.1 else None
+        if action == "add":
+            requests.append((seq, dt.datetime(2024, 1, 1), user, action, n, a, date, None,
+                             None, None))
+        elif action == "rename":
+            requests.append((seq, dt.datetime(2024, 1, 1), user, action, None, None, None,
+                             target, n, a))
+        else:
+            requests.append((seq, dt.datetime(2024, 1, 1), user, action, None, None, None,
+                             target, None, None))
+    st = spark.createDataFrame(stores, schemas.STORES)
+    rq = spark.createDataFrame(requests, schemas.REQUESTS)
+    expected, reg, moves = replay(rq.toPandas(), st.toPandas())
+    replayed = R.replay_requests(rq, st).cache()
+    assert_same_rows(R.request_outcomes(replayed), expected)
+    after = R.register_after(replayed, rq, st).toPandas()
+    assert sorted(zip(after.username, after.store_account_id)) == \
+        sorted((u, i) for u, ids in reg.items() for i in ids)
+    moved = replayed.where("kind = 'moved'").toPandas()
+    got_moves = {(u, o): c for u, o, c in zip(moved.username, moved.old_store_account_id,
+                                             moved.store_account_id)}
+    assert got_moves == moves
