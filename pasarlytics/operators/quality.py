@@ -59,13 +59,18 @@ def key_check_counts(income: DataFrame, metrics: DataFrame, stores: DataFrame) -
 
 
 def orphan_income(income: DataFrame, stores: DataFrame) -> DataFrame:
-    """Income whose (username, store_account_id) matches no register row exactly."""
+    """Income whose (username, store_account_id) matches no register row exactly.
+
+    Income is summarised per account first (combined map-side), so the anti
+    join compares one row per account with the register instead of every
+    income row.
+    """
     registered = stores.select("username", "store_account_id")
-    return (income.join(registered, ["username", "store_account_id"], "left_anti")
-            .groupBy("username", "store_account_id")
-            .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"),
-                 F.max("date").alias("last_date"),
-                 F.sum("net_income").cast(MONEY_SUM).alias("net_income")))
+    per_account = (income.groupBy("username", "store_account_id")
+                   .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"),
+                        F.max("date").alias("last_date"),
+                        F.sum("net_income").cast(MONEY_SUM).alias("net_income")))
+    return per_account.join(registered, ["username", "store_account_id"], "left_anti")
 
 
 def duplicate_store_ids(stores: DataFrame) -> DataFrame:
