@@ -20,6 +20,11 @@ def percent_text(pct: Column) -> Column:
     return F.concat(F.format_number(pct, 2), F.lit("%"))
 
 
+def plain_percent_text(pct: Column) -> Column:
+    """``1234.50%``: as :func:`percent_text` without thousands separators."""
+    return F.concat(F.regexp_replace(F.format_number(pct, 2), ",", ""), F.lit("%"))
+
+
 def metric_text(value: Column, metric_type: Column) -> Column:
     """Metric value truncated toward zero with separators; ``Rp`` only for sales."""
     whole = F.format_number(value.cast("long"), 0)

@@ -1,14 +1,16 @@
 """Read the stored tables with their declared schemas.
 
-Each table lives as Parquet under one folder, as ``<folder>/<name>.parquet``.
-Reading with an explicit schema means no inference pass and a stable result
-type; the Parquet scan still receives pushed filters and the pruned column
-list from Catalyst.
+Each table lives as Parquet under one folder, as ``<folder>/<name>.parquet``,
+or as a table of a catalog database. Reading Parquet with an explicit schema
+means no inference pass and a stable result type; the scan still receives
+pushed filters and the pruned column list from Catalyst. Catalog tables are
+cast to the declared schema column by column.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pasarlytics import schemas
 
@@ -17,9 +19,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan stored table ``name`` under ``tables_dir`` with its declared schema."""
+    """Scan stored table ``name`` with its declared schema.
+
+    ``tables_dir`` is a folder of Parquet tables, or ``catalog:<database>``
+    for tables registered in the session catalog.
+    """
     schema = schemas.TABLES[name]
+    if tables_dir.startswith(CATALOG_PREFIX):
+        database = tables_dir[len(CATALOG_PREFIX):]
+        table = spark.table(f"{database}.{name}" if database else name)
+        return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                              for f in schema.fields])
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
