@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pasarlytics import schemas
 from pasarlytics.operators import income_merge
 from pasarlytics.operators.settlements import (
     OK, SHOPEE, TIKTOK, TOKOPEDIA, SettlementBatch, promote_header)
@@ -329,3 +330,22 @@ LEFT JOIN rows hc ON hc.path = h.path AND hc.row_no = h.header_row_no
 LEFT JOIN rows r ON r.path = p.path
 GROUP BY p.path, h.header_row_no, hc.cells
 """
+
+
+def load_workbook_folder(spark: SparkSession, folder: str, manifest: DataFrame,
+                         stores: DataFrame, income_path: str, work_path: str) -> DataFrame:
+    """The whole production load: decode a folder of landed xlsx files and merge them.
+
+    Paths are taken relative to ``folder`` so they match the manifest's landing
+    paths. Decoded rows are written once to ``<work_path>/sheet_rows`` (the
+    decode is the only Python step, and every later step reads its output),
+    then loaded as a batch into the month-partitioned table at ``income_path``.
+    """
+    from pasarlytics.sources.workbooks import scan_workbooks, with_uploader
+
+    rows_path = f"{work_path}/sheet_rows"
+    decoded = with_uploader(scan_workbooks(spark, folder, relative_to=folder), manifest)
+    decoded.write.mode("overwrite").parquet(rows_path)
+    sheet_rows = spark.read.schema(schemas.SHEET_ROWS).parquet(rows_path)
+    return load_settlement_batch(spark, SettlementBatch(sheet_rows, manifest, stores),
+                                 income_path, work_path)

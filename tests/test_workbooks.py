@@ -75,3 +75,59 @@ def test_scan_folder_in_parallel(spark):
     got = sorted((r.path, r.sheet, r.row_no, r.error) for r in rows)
     assert got == [("a/one.xlsx", "Income", 2, None), ("a/one.xlsx", "Income", 4, None),
                    ("two.xlsx", None, None, "not a valid xlsx archive")]
+
+
+def _shopee_book(rows) -> bytes:
+    """A made-up Shopee settlement workbook: title, blank row, header, data rows."""
+    path = tempfile.mktemp(suffix=".xlsx")
+    cells = [(1, ["Laporan Penghasilan"]), (3, ["No. Pesanan", "Tanggal Dana Dilepaskan",
+                                                 "Total Penghasilan"])]
+    cells += [(4 + i, list(r)) for i, r in enumerate(rows)]
+
+    def col(i):
+        return chr(65 + i)
+
+    sheet = "".join(
+        f'<row r="{n}">' + "".join(
+            f'<c r="{col(j)}{n}" t="inlineStr"><is><t>{v}</t></is></c>'
+            for j, v in enumerate(vals) if v is not None) + "</row>" for n, vals in cells)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {MAIN} {REL}><sheets>'
+                   '<sheet name="Income" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
+                   'relationships"><Relationship Id="rId1" Target="worksheets/s.xml"/>'
+                   '</Relationships>')
+        z.writestr("xl/worksheets/s.xml",
+                   f"<worksheet {MAIN}><sheetData>{sheet}</sheetData></worksheet>")
+    with open(path, "rb") as fh:
+        return fh.read()
+
+
+def test_workbook_folder_loads_into_income(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pasarlytics import schemas
+    from pasarlytics.plans.ingest import load_workbook_folder, write_income_table
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="work-")
+    os.makedirs(os.path.join(folder, "u1"))
+    # Made-up settlement rows: two orders on 1 March, one bad amount, one blank date.
+    with open(os.path.join(folder, "u1", "march.xlsx"), "wb") as fh:
+        fh.write(_shopee_book([("P1", "2024-03-01", "100000"), ("P2", "2024-03-01", "-5000"),
+                               ("P3", "2024-03-02", "1,000"), ("P4", None, "700")]))
+    manifest = spark.createDataFrame(
+        [("u1/march.xlsx", 1, "u1", "Shopee_a", dt.datetime(2024, 3, 5))], schemas.MANIFEST)
+    stores = spark.createDataFrame(
+        [("s1", "u1", "Shopee", "a", dt.date(2024, 1, 1), "Shopee_a")], schemas.STORES)
+    income = spark.createDataFrame(
+        [("i1", "u1", dt.date(2024, 3, 1), "Shopee_a", "Shopee", "a", Decimal("1.00"))],
+        schemas.INCOME)
+    write_income_table(income, os.path.join(work, "income"))
+    out = load_workbook_folder(spark, folder, manifest, stores, os.path.join(work, "income"),
+                               os.path.join(work, "batch"))
+    got = sorted((r.uniqueid == "i1", r.date.isoformat(), float(r.net_income))
+                 for r in out.collect())
+    assert got == [(False, "2024-03-02", 0.0), (True, "2024-03-01", 95000.0)]
