@@ -98,7 +98,12 @@ def current_month_report(income: DataFrame, metrics: DataFrame, as_of,
 
 def monthly_report(income: DataFrame, metrics: DataFrame, year: int, month: int,
                    types: Sequence[str] = D.REPORT_METRICS) -> DataFrame:
-    """Income per month of ``year``, the month against the one before, and metrics."""
+    """Income per month of ``year``, the month against the one before, and metrics.
+
+    Sections: ``monthly`` (monthly income, comparison columns null),
+    ``income_mom`` and one section per metric type (month null). Only tenants
+    with income in ``year`` get rows.
+    """
     monthly = series.monthly_income(income, year)
     tenants = monthly.select("username").distinct()
     mom = compare.income_month_over_month(income, year, month)
@@ -109,10 +114,9 @@ def monthly_report(income: DataFrame, metrics: DataFrame, year: int, month: int,
         mom.withColumn("section", F.lit("income_mom")),
         metric.withColumn("section", F.col("type")).drop("type"),
     ]
-    out = _stack(parts).join(tenants, "username", "left_semi")
-    return out.select("section", "username", "store_account_id",
-                      F.col("month") if "month" in out.columns else F.lit(None).cast("date"),
-                      "net_income", "current_value", "previous_value", "diff", "diff_pct")
+    columns = ["section", "username", "store_account_id", "month", "net_income",
+               "current_value", "previous_value", "diff", "diff_pct"]
+    return _stack(parts).join(tenants, "username", "left_semi").select(*_typed(columns))
 
 
 def quarterly_report(income: DataFrame, year: int, quarter: int, as_of) -> DataFrame:
