@@ -119,3 +119,19 @@ def completed_quarters(income: DataFrame, as_of) -> DataFrame:
 def completed_years(income: DataFrame, as_of) -> DataFrame:
     d = periods.as_date(as_of)
     return income_years(income).withColumn("is_complete", F.col("year") < F.lit(d.year))
+
+
+def income_by_marketplace(income: DataFrame, year: int) -> DataFrame:
+    """Net income per tenant, marketplace and month of ``year``.
+
+    Marketplace names are typed by hand (``shopee``, ``SHOPEE``, `` Shopee``),
+    so they are trimmed and lower-cased before grouping. ``accounts`` counts
+    the distinct account ids that earned in the month.
+    """
+    start, end = periods.year_range(year)
+    market = F.lower(F.trim(F.col("store_name")))
+    return (income.where(_between(start, end))
+            .groupBy("username", market.alias("marketplace"),
+                     F.trunc("date", "month").alias("month"))
+            .agg(F.sum("net_income").cast(MONEY_SUM).alias("net_income"),
+                 F.countDistinct("store_account_id").alias("accounts")))

@@ -64,6 +64,11 @@ def run_completed_years(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DAT
     return series.completed_years(Tables(spark, tables_dir).income(), as_of)
 
 
+def run_income_by_marketplace(spark: SparkSession, tables_dir: str,
+                              year=D.REPORT_YEAR) -> DataFrame:
+    return series.income_by_marketplace(Tables(spark, tables_dir).income(), year)
+
+
 def run_browse_income(spark: SparkSession, tables_dir: str, account=None,
                       start=D.BROWSE_START, end=D.BROWSE_END) -> DataFrame:
     return browse.browse_income(Tables(spark, tables_dir).income(), account, start, end)
@@ -154,3 +159,10 @@ LIST_STORES_SQL = "SELECT username, store_account_id, store_name, account_name F
 STORES_BY_CREATED_SQL = """
 SELECT username, store_account_id, store_name, account_name, store_create_date FROM seller_stores
 """
+INCOME_BY_MARKETPLACE_SQL = f"""
+SELECT username, lower(trim(store_name)) AS marketplace,
+       CAST(date_trunc('month', date) AS DATE) AS month,
+       CAST(SUM(net_income) AS DECIMAL(38,2)) AS net_income,
+       COUNT(DISTINCT store_account_id) AS accounts
+FROM income_days WHERE year(date) = {D.REPORT_YEAR} GROUP BY ALL
+"""

@@ -17,6 +17,7 @@ CASES = [
     (S.run_daily_metric_total, S.DAILY_METRIC_TOTAL_SQL),
     (S.run_monthly_income, S.MONTHLY_INCOME_SQL),
     (S.run_quarterly_income, S.QUARTERLY_INCOME_SQL),
+    (S.run_income_by_marketplace, S.INCOME_BY_MARKETPLACE_SQL),
     (S.run_completed_quarters, S.COMPLETED_QUARTERS_SQL),
     (S.run_completed_years, S.COMPLETED_YEARS_SQL),
     (S.run_browse_income, S.BROWSE_INCOME_SQL),
