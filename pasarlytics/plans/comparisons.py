@@ -9,89 +9,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pasarlytics.operators import compare, ranking, totals
 from pasarlytics.operators.series import monthly_income_by_account
 from pasarlytics.plans import defaults as D
-from pasarlytics.sources.tables import Tables
+from pasarlytics.sources.tables import tables_of
 
 
 def run_compare_periods(spark: SparkSession, tables_dir: str, current=D.CURRENT_RANGE,
                         previous=D.PREVIOUS_RANGE) -> DataFrame:
-    return compare.compare_periods(Tables(spark, tables_dir).income(), current, previous)
+    return compare.compare_periods(tables_of(spark, tables_dir).income(), current, previous)
 
 
 def run_income_month_to_date(spark: SparkSession, tables_dir: str,
                              as_of=D.REPORT_DATE) -> DataFrame:
-    return compare.income_month_to_date(Tables(spark, tables_dir).income(), as_of)
+    return compare.income_month_to_date(tables_of(spark, tables_dir).income(), as_of)
 
 
 def run_metric_month_to_date(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE,
                              types: Sequence[str] = D.REPORT_METRICS) -> DataFrame:
-    return compare.metric_month_to_date(Tables(spark, tables_dir).metrics(), as_of, types)
+    return compare.metric_month_to_date(tables_of(spark, tables_dir).metrics(), as_of, types)
 
 
 def run_income_day_over_day(spark: SparkSession, tables_dir: str,
                             as_of=D.REPORT_DATE) -> DataFrame:
-    return compare.income_day_over_day(Tables(spark, tables_dir).income(), as_of)
+    return compare.income_day_over_day(tables_of(spark, tables_dir).income(), as_of)
 
 
 def run_metric_day_over_day(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE,
                             types: Sequence[str] = D.REPORT_METRICS) -> DataFrame:
-    return compare.metric_day_over_day(Tables(spark, tables_dir).metrics(), as_of, types)
+    return compare.metric_day_over_day(tables_of(spark, tables_dir).metrics(), as_of, types)
 
 
 def run_income_vs_30_days_ago(spark: SparkSession, tables_dir: str,
                               as_of=D.REPORT_DATE) -> DataFrame:
-    return compare.income_vs_30_days_ago(Tables(spark, tables_dir).income(), as_of)
+    return compare.income_vs_30_days_ago(tables_of(spark, tables_dir).income(), as_of)
 
 
 def run_income_vs_same_day_last_month(spark: SparkSession, tables_dir: str,
                                       as_of=D.REPORT_DATE) -> DataFrame:
-    return compare.income_vs_same_day_last_month(Tables(spark, tables_dir).income(), as_of)
+    return compare.income_vs_same_day_last_month(tables_of(spark, tables_dir).income(), as_of)
 
 
 def run_income_month_over_month(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR,
                                 month=D.REPORT_MONTH) -> DataFrame:
-    return compare.income_month_over_month(Tables(spark, tables_dir).income(), year, month)
+    return compare.income_month_over_month(tables_of(spark, tables_dir).income(), year, month)
 
 
 def run_income_quarter_over_quarter(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR,
                                     quarter=D.REPORT_QUARTER) -> DataFrame:
-    return compare.income_quarter_over_quarter(Tables(spark, tables_dir).income(), year, quarter)
+    return compare.income_quarter_over_quarter(tables_of(spark, tables_dir).income(), year, quarter)
 
 
 def run_metric_month_over_month(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR,
                                 month=D.REPORT_MONTH,
                                 types: Sequence[str] = D.REPORT_METRICS) -> DataFrame:
-    return compare.metric_month_over_month(Tables(spark, tables_dir).metrics(), year, month, types)
+    return compare.metric_month_over_month(tables_of(spark, tables_dir).metrics(), year, month, types)
 
 
 def run_compare_frames(spark: SparkSession, tables_dir: str, current=D.FRAME_CURRENT,
                        previous=D.FRAME_PREVIOUS) -> DataFrame:
-    return compare.compare_frames(Tables(spark, tables_dir).income(), current, previous)
+    return compare.compare_frames(tables_of(spark, tables_dir).income(), current, previous)
 
 
 def run_compare_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.compare_latest_day(Tables(spark, tables_dir).income())
+    return compare.compare_latest_day(tables_of(spark, tables_dir).income())
 
 
 def run_with_total(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE) -> DataFrame:
     """Month-to-date income comparison with a total row per tenant."""
-    accounts = compare.income_month_to_date(Tables(spark, tables_dir).income(), as_of)
+    accounts = compare.income_month_to_date(tables_of(spark, tables_dir).income(), as_of)
     return totals.with_total(accounts, zero_base="fill")
 
 
 def run_with_money_total(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR) -> DataFrame:
     """Monthly income per store with one money total row per tenant."""
-    monthly = monthly_income_by_account(Tables(spark, tables_dir).income(), year)
+    monthly = monthly_income_by_account(tables_of(spark, tables_dir).income(), year)
     out = totals.with_money_total(monthly, ["net_income"])
     return out.select("username", "store_account_id", "month", "is_total", "net_income")
 
 
 def run_months_by_income(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR) -> DataFrame:
-    return ranking.months_by_income(Tables(spark, tables_dir).income(), year)
+    return ranking.months_by_income(tables_of(spark, tables_dir).income(), year)
 
 
 def run_accounts_by_combined_income(spark: SparkSession, tables_dir: str,
                                     as_of=D.REPORT_DATE) -> DataFrame:
-    return ranking.accounts_by_combined_income(Tables(spark, tables_dir).income(), as_of)
+    return ranking.accounts_by_combined_income(tables_of(spark, tables_dir).income(), as_of)
 
 
 # ------------------------------------------------------------------ DuckDB statements

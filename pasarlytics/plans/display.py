@@ -9,7 +9,7 @@ from pasarlytics.functions import coerce, display
 from pasarlytics.operators import compare
 from pasarlytics.plans import defaults as D
 from pasarlytics.plans.comparisons import INCOME_MONTH_TO_DATE_SQL
-from pasarlytics.sources.tables import Tables
+from pasarlytics.sources.tables import tables_of
 
 
 def format_income(comparison: DataFrame) -> DataFrame:
@@ -23,12 +23,12 @@ def format_income(comparison: DataFrame) -> DataFrame:
 
 
 def run_format_income(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE) -> DataFrame:
-    return format_income(compare.income_month_to_date(Tables(spark, tables_dir).income(), as_of))
+    return format_income(compare.income_month_to_date(tables_of(spark, tables_dir).income(), as_of))
 
 
 def run_format_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display text of each distinct (type, value) entered."""
-    values = (Tables(spark, tables_dir).metrics().where(F.col("value").isNotNull())
+    values = (tables_of(spark, tables_dir).metrics().where(F.col("value").isNotNull())
               .select("type", "value").distinct())
     return values.withColumn("text", display.metric_text(F.col("value"), F.col("type")))
 
@@ -43,7 +43,7 @@ def run_parse_money(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE) -
 
 
 def run_period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    months = (Tables(spark, tables_dir).income().where(F.col("date").isNotNull())
+    months = (tables_of(spark, tables_dir).income().where(F.col("date").isNotNull())
               .select(F.trunc("date", "month").alias("month")).distinct())
     m = F.col("month")
     return months.select("month", display.month_name(m).alias("month_name"),
@@ -59,17 +59,17 @@ def distinct_cell_texts(sheet_rows: DataFrame) -> DataFrame:
 
 
 def run_coerce_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    texts = distinct_cell_texts(Tables(spark, tables_dir).sheet_rows())
+    texts = distinct_cell_texts(tables_of(spark, tables_dir).sheet_rows())
     return texts.withColumn("amount", coerce.coerce_amount(F.col("text")))
 
 
 def run_coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    texts = distinct_cell_texts(Tables(spark, tables_dir).sheet_rows())
+    texts = distinct_cell_texts(tables_of(spark, tables_dir).sheet_rows())
     return texts.withColumn("date", coerce.settlement_date(F.col("text")))
 
 
 def run_normalize_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    texts = distinct_cell_texts(Tables(spark, tables_dir).sheet_rows())
+    texts = distinct_cell_texts(tables_of(spark, tables_dir).sheet_rows())
     return texts.withColumn("normalized", coerce.normalize_date_text(F.col("text")))
 
 

@@ -22,19 +22,19 @@ from pasarlytics.operators.settlements import (
     OK, SHOPEE, TIKTOK, TOKOPEDIA, SettlementBatch, promote_header)
 from pasarlytics.plans import defaults as D
 from pasarlytics.session import run_dir
-from pasarlytics.sources.tables import Tables
+from pasarlytics.sources.tables import tables_of
 
 INCOME_COLUMNS = income_merge.INCOME_COLUMNS
 
 
 def batch_of(spark: SparkSession, tables_dir: str) -> SettlementBatch:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return SettlementBatch(t.sheet_rows(), t.manifest(), t.stores())
 
 
 def run_promote_header(spark: SparkSession, tables_dir: str, sheet: str = "Income",
                        marker: str | None = "No. Pesanan") -> DataFrame:
-    return promote_header(Tables(spark, tables_dir).sheet_rows(), sheet, marker)
+    return promote_header(tables_of(spark, tables_dir).sheet_rows(), sheet, marker)
 
 
 def run_shopee_daily_income(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,12 +69,12 @@ def run_ingest_summary(spark: SparkSession, tables_dir: str, path: str | None =
 
 def run_upsert_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = batch_of(spark, tables_dir).settlements()
-    return income_merge.upsert_income(Tables(spark, tables_dir).income(), staged)
+    return income_merge.upsert_income(tables_of(spark, tables_dir).income(), staged)
 
 
 def run_income_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = batch_of(spark, tables_dir).settlements()
-    return income_merge.income_overrides(Tables(spark, tables_dir).income(), staged)
+    return income_merge.income_overrides(tables_of(spark, tables_dir).income(), staged)
 
 
 def late_settlement_days(batch: SettlementBatch, min_days: int) -> DataFrame:
@@ -109,8 +109,15 @@ def _overwrite_months(df: DataFrame, path: str) -> None:
 
 
 def write_income_table(income: DataFrame, path: str) -> None:
-    """Store an income table partitioned by month."""
-    _overwrite_months(_with_month(income.select(*INCOME_COLUMNS)), path)
+    """Store an income table partitioned by month.
+
+    Rows are sorted within each task by tenant, account and date, so each
+    Parquet row group covers a narrow key range and tenant or account filters
+    skip most of a month's files.
+    """
+    rows = _with_month(income.select(*INCOME_COLUMNS))
+    _overwrite_months(rows.sortWithinPartitions("month", "username", "store_account_id", "date"),
+                      path)
 
 
 def read_income_table(spark: SparkSession, path: str) -> DataFrame:
@@ -137,7 +144,8 @@ def load_settlement_batch(spark: SparkSession, batch: SettlementBatch, income_pa
     # The touched months are bounded by the calendar (a few per year of
     # history), so broadcasting them is safe at any data size.
     current = stored.join(F.broadcast(touched), "month", "left_semi").select(*INCOME_COLUMNS)
-    merged = _with_month(income_merge.upsert_income(current, staged))
+    merged = (_with_month(income_merge.upsert_income(current, staged))
+              .sortWithinPartitions("month", "username", "store_account_id", "date"))
     merged.write.mode("overwrite").partitionBy("month").parquet(merged_path)
     _overwrite_months(spark.read.parquet(merged_path), income_path)
     return read_income_table(spark, income_path)
@@ -147,7 +155,7 @@ def run_load_settlement_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     """The batch load against a month-partitioned copy of the stored income table."""
     out = run_dir(spark, "load_settlement_batch")
     income_path = f"{out}/income"
-    write_income_table(Tables(spark, tables_dir).income(), income_path)
+    write_income_table(tables_of(spark, tables_dir).income(), income_path)
     return load_settlement_batch(spark, batch_of(spark, tables_dir), income_path, f"{out}/work")
 
 

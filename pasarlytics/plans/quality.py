@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pasarlytics.operators import quality as Q
 from pasarlytics.session import run_dir
-from pasarlytics.sources.tables import Tables
+from pasarlytics.sources.tables import Tables, tables_of
 
 
 def load_check_tables(spark: SparkSession, tables: Tables, out: str) -> DataFrame:
@@ -22,30 +22,30 @@ def load_check_tables(spark: SparkSession, tables: Tables, out: str) -> DataFram
 
 
 def run_load_check_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_check_tables(spark, Tables(spark, tables_dir), run_dir(spark, "load_check"))
+    return load_check_tables(spark, tables_of(spark, tables_dir), run_dir(spark, "load_check"))
 
 
 def run_orphan_income(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return Q.orphan_income(t.income(), t.stores())
 
 
 def run_duplicate_store_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.duplicate_store_ids(Tables(spark, tables_dir).stores())
+    return Q.duplicate_store_ids(tables_of(spark, tables_dir).stores())
 
 
 def run_store_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return Q.store_activity_summary(t.stores(), t.income())
 
 
 def run_account_daily_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return Q.account_daily_scorecard(t.income(), t.metrics())
 
 
 def run_approx_daily_income_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.approx_daily_income_percentiles(Tables(spark, tables_dir).income())
+    return Q.approx_daily_income_percentiles(tables_of(spark, tables_dir).income())
 
 
 # ------------------------------------------------------------------ DuckDB statements

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pasarlytics.operators import register as R
 from pasarlytics.plans.ingest import read_income_table, write_income_table
 from pasarlytics.session import run_dir
-from pasarlytics.sources.tables import Tables
+from pasarlytics.sources.tables import Tables, tables_of
 
 
 def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -34,7 +34,7 @@ def add_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
 
 
 def run_add_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return add_stores_job(spark, t.requests(), t.stores(), run_dir(spark, "add_stores"))
 
 
@@ -53,7 +53,7 @@ def rename_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFram
 
 
 def run_rename_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return rename_stores_job(spark, t.requests(), t.stores(), t.income(),
                              run_dir(spark, "rename_stores"))
 
@@ -67,12 +67,12 @@ def delete_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFram
 
 
 def run_delete_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return delete_stores_job(spark, t.requests(), t.stores(), run_dir(spark, "delete_stores"))
 
 
 def run_store_edit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     out = run_dir(spark, "store_edit_log")
     _write(R.store_edit_log(R.decide_renames(t.requests(), t.stores())),
            f"{out}/store_edit_log", "append")
@@ -80,7 +80,7 @@ def run_store_edit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_store_delete_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     out = run_dir(spark, "store_delete_log")
     _write(R.store_delete_log(t.requests(), t.stores()), f"{out}/store_delete_log", "append")
     return spark.read.parquet(f"{out}/store_delete_log")
@@ -119,17 +119,17 @@ def apply_store_requests_job(spark: SparkSession, tables: Tables, out: str) -> D
 
 def run_apply_store_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "apply_store_requests")
-    apply_store_requests_job(spark, Tables(spark, tables_dir), out)
+    apply_store_requests_job(spark, tables_of(spark, tables_dir), out)
     return R.request_outcomes(spark.read.parquet(f"{out}/replay"))
 
 
 def run_current_store_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    replayed = replayed_requests(spark, Tables(spark, tables_dir))
+    replayed = replayed_requests(spark, tables_of(spark, tables_dir))
     return R.follow_renames(R.applied_renames(replayed))
 
 
 def run_metrics_under_current_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     id_map = R.follow_renames(R.applied_renames(replayed_requests(spark, t)))
     return R.metrics_under_ids(t.metrics(), id_map)
 

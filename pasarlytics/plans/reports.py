@@ -22,7 +22,7 @@ from pasarlytics.operators.totals import with_total
 from pasarlytics.plans import defaults as D
 from pasarlytics.schemas import MONEY_SUM
 from pasarlytics.session import run_dir
-from pasarlytics.sources.tables import Tables
+from pasarlytics.sources.tables import tables_of
 
 
 def _stack(parts: Sequence[DataFrame]) -> DataFrame:
@@ -180,25 +180,25 @@ def overview_report(income: DataFrame, metrics: DataFrame,
 
 
 def run_overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return overview_report(t.income(), t.metrics())
 
 
 def run_current_month_report(spark: SparkSession, tables_dir: str,
                              as_of=D.REPORT_DATE) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return current_month_report(t.income(), t.metrics(), as_of)
 
 
 def run_monthly_report(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR,
                        month=D.REPORT_MONTH) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return monthly_report(t.income(), t.metrics(), year, month)
 
 
 def run_quarterly_report(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR,
                          quarter=D.REPORT_QUARTER, as_of=D.REPORT_DATE) -> DataFrame:
-    return quarterly_report(Tables(spark, tables_dir).income(), year, quarter, as_of)
+    return quarterly_report(tables_of(spark, tables_dir).income(), year, quarter, as_of)
 
 
 # ------------------------------------------------------------------ export
@@ -247,7 +247,7 @@ def export_report(spark: SparkSession, income: DataFrame, out: str, start, end,
 
 def run_export_report(spark: SparkSession, tables_dir: str, start=D.EXPORT_START,
                       end=D.EXPORT_END, as_of=dt.date(2024, 10, 31), accounts=None) -> DataFrame:
-    return export_report(spark, Tables(spark, tables_dir).income(), run_dir(spark, "export_report"),
+    return export_report(spark, tables_of(spark, tables_dir).income(), run_dir(spark, "export_report"),
                          start, end, as_of, accounts)
 
 

@@ -6,87 +6,87 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pasarlytics.operators import browse, series
 from pasarlytics.plans import defaults as D
-from pasarlytics.sources.tables import Tables
+from pasarlytics.sources.tables import tables_of
 
 
 def run_income_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.income_date_range(Tables(spark, tables_dir).income())
+    return series.income_date_range(tables_of(spark, tables_dir).income())
 
 
 def run_income_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.income_accounts(Tables(spark, tables_dir).income())
+    return series.income_accounts(tables_of(spark, tables_dir).income())
 
 
 def run_metric_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.metric_types(Tables(spark, tables_dir).metrics())
+    return series.metric_types(tables_of(spark, tables_dir).metrics())
 
 
 def run_income_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.income_years(Tables(spark, tables_dir).income())
+    return series.income_years(tables_of(spark, tables_dir).income())
 
 
 def run_daily_income(spark: SparkSession, tables_dir: str, start=D.HISTORY_START,
                      end=D.HISTORY_END) -> DataFrame:
-    return series.daily_income(Tables(spark, tables_dir).income(), start, end)
+    return series.daily_income(tables_of(spark, tables_dir).income(), start, end)
 
 
 def run_daily_income_by_account(spark: SparkSession, tables_dir: str, start=D.HISTORY_START,
                                 end=D.HISTORY_END, accounts=None) -> DataFrame:
-    return series.daily_income_by_account(Tables(spark, tables_dir).income(), start, end, accounts)
+    return series.daily_income_by_account(tables_of(spark, tables_dir).income(), start, end, accounts)
 
 
 def run_metric_series(spark: SparkSession, tables_dir: str, metric_type=D.VISITORS,
                       start=D.HISTORY_START, end=D.HISTORY_END, accounts=None) -> DataFrame:
-    return series.metric_series(Tables(spark, tables_dir).metrics(), metric_type, start, end,
+    return series.metric_series(tables_of(spark, tables_dir).metrics(), metric_type, start, end,
                                 accounts)
 
 
 def run_daily_metric_total(spark: SparkSession, tables_dir: str, metric_type=D.SALES,
                            start=D.HISTORY_START, end=D.HISTORY_END) -> DataFrame:
-    return series.daily_metric_total(Tables(spark, tables_dir).metrics(), metric_type, start, end)
+    return series.daily_metric_total(tables_of(spark, tables_dir).metrics(), metric_type, start, end)
 
 
 def run_monthly_income(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR) -> DataFrame:
-    return series.monthly_income(Tables(spark, tables_dir).income(), year)
+    return series.monthly_income(tables_of(spark, tables_dir).income(), year)
 
 
 def run_quarterly_income(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR,
                          as_of=D.REPORT_DATE) -> DataFrame:
-    return series.quarterly_income(Tables(spark, tables_dir).income(), year, as_of)
+    return series.quarterly_income(tables_of(spark, tables_dir).income(), year, as_of)
 
 
 def run_completed_quarters(spark: SparkSession, tables_dir: str,
                            as_of=D.REPORT_DATE) -> DataFrame:
-    return series.completed_quarters(Tables(spark, tables_dir).income(), as_of)
+    return series.completed_quarters(tables_of(spark, tables_dir).income(), as_of)
 
 
 def run_completed_years(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE) -> DataFrame:
-    return series.completed_years(Tables(spark, tables_dir).income(), as_of)
+    return series.completed_years(tables_of(spark, tables_dir).income(), as_of)
 
 
 def run_income_by_marketplace(spark: SparkSession, tables_dir: str,
                               year=D.REPORT_YEAR) -> DataFrame:
-    return series.income_by_marketplace(Tables(spark, tables_dir).income(), year)
+    return series.income_by_marketplace(tables_of(spark, tables_dir).income(), year)
 
 
 def run_browse_income(spark: SparkSession, tables_dir: str, account=None,
                       start=D.BROWSE_START, end=D.BROWSE_END) -> DataFrame:
-    return browse.browse_income(Tables(spark, tables_dir).income(), account, start, end)
+    return browse.browse_income(tables_of(spark, tables_dir).income(), account, start, end)
 
 
 def run_browse_metrics(spark: SparkSession, tables_dir: str, account=None,
                        metric_type=D.ORDERS, start=D.BROWSE_START,
                        end=D.BROWSE_END) -> DataFrame:
-    return browse.browse_metrics(Tables(spark, tables_dir).metrics(), account, metric_type,
+    return browse.browse_metrics(tables_of(spark, tables_dir).metrics(), account, metric_type,
                                  start, end)
 
 
 def run_list_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return browse.list_stores(Tables(spark, tables_dir).stores())
+    return browse.list_stores(tables_of(spark, tables_dir).stores())
 
 
 def run_stores_by_created(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return browse.stores_by_created(Tables(spark, tables_dir).stores())
+    return browse.stores_by_created(tables_of(spark, tables_dir).stores())
 
 
 # ------------------------------------------------------------------ DuckDB statements

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pasarlytics import schemas
 from pasarlytics.session import run_dir
-from pasarlytics.sources.tables import Tables
+from pasarlytics.sources.tables import tables_of
 from pasarlytics.streaming.settlement_stream import SettlementStream, read_landing
 
 
@@ -21,7 +21,7 @@ def stream_settlement_ingest(spark: SparkSession, landing_dir: str, stores: Data
 
 
 def run_stream_settlement_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    stream = stream_settlement_ingest(spark, tables_dir, t.stores(), t.income(),
+    t = tables_of(spark, tables_dir)
+    stream = stream_settlement_ingest(spark, t.tables_dir, t.stores(), t.income(),
                                       run_dir(spark, "stream_settlement_ingest"))
     return stream.income()

@@ -9,6 +9,8 @@ cast to the declared schema column by column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +40,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The six stored tables of one deployment, read lazily on demand."""
+    """The six stored tables of one deployment, read lazily on demand.
+
+    With ``tenants``, every table is restricted to those usernames; the
+    filter reaches the Parquet scan, so other tenants' row groups are skipped
+    where the files' statistics allow.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str,
+                 tenants: Sequence[str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.tenants = list(tenants) if tenants else None
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        df = read_table(self.spark, self.tables_dir, name)
+        if self.tenants:
+            df = df.where(F.col("username").isin(self.tenants))
+        return df
 
     def income(self) -> DataFrame:
         return self.read("income_days")
@@ -64,3 +76,8 @@ class Tables:
 
     def requests(self) -> DataFrame:
         return self.read("store_requests")
+
+
+def tables_of(spark: SparkSession, source: str | Tables) -> Tables:
+    """Jobs accept a tables folder (or ``catalog:<database>``) or a ready ``Tables``."""
+    return source if isinstance(source, Tables) else Tables(spark, source)

@@ -73,3 +73,17 @@ def test_report_plans_run_without_python(spark, tables_01):
                reports.overview_report(t.income(), t.metrics())):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_tenant_filter_equals_filtered_result(spark, tables_01):
+    from pasarlytics.plans import comparisons
+    from pasarlytics.plans import ingest as ingest_jobs
+
+    tenant = Tables(spark, tables_01).income().select("username").first()[0]
+    scoped = Tables(spark, tables_01, tenants=[tenant])
+    for job in (comparisons.run_income_month_to_date, ingest_jobs.run_ingest_status,
+                reports.run_current_month_report):
+        full = job(spark, tables_01).where(F.col("username") == tenant)
+        assert_same_rows(job(spark, scoped), full.toPandas())
+    plan = _plan(comparisons.run_income_month_to_date(spark, scoped))
+    assert f"In(username, [{tenant}])" in plan or "EqualTo(username" in plan
