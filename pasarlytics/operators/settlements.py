@@ -91,16 +91,18 @@ def header_rows(rows: DataFrame, rule: Column) -> DataFrame:
     """Per (path, sheet): the lowest row matching ``rule`` and its cells.
 
     The lowest row number is a hash aggregate; the header cells are then
-    fetched by an equi-join on (path, sheet, row_no). When ``rows`` is
-    already partitioned by (path, sheet) neither step shuffles the rows again,
-    and nothing sorts them.
+    picked by joining the rows with it on (path, sheet) and keeping the row
+    whose number matches. When ``rows`` is already partitioned by (path,
+    sheet) neither step shuffles the rows again, and nothing sorts them.
     """
     first = (rows.where(rule).groupBy("path", "sheet")
              .agg(F.min("row_no").alias("header_row_no")))
     # Join on (path, sheet) only, the rows' own partitioning, and pick the
     # header row with a filter; the hash table is built from the per-file side.
+    # The filter is written as a difference so that the optimizer keeps it
+    # out of the join keys: a third key would re-shuffle every row.
     return (rows.join(first.hint("shuffle_hash"), ["path", "sheet"])
-            .where(F.col("row_no") == F.col("header_row_no"))
+            .where((F.col("row_no") - F.col("header_row_no")) == 0)
             .select("path", "sheet", "header_row_no", F.col("cells").alias("header"))
             .dropDuplicates(["path", "sheet"]))
 
