@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pasarlytics.functions import periods
 from pasarlytics.operators import compare, series
-from pasarlytics.operators.compare import ACCOUNT, ACCOUNT_TYPE, finish_comparison
+from pasarlytics.functions.arith import money, percent_change
+from pasarlytics.operators.compare import ACCOUNT, ACCOUNT_TYPE
 from pasarlytics.operators.totals import with_total
 from pasarlytics.plans import defaults as D
 from pasarlytics.schemas import MONEY_SUM
@@ -59,12 +60,43 @@ def multi_period_sums(facts: DataFrame, specs: dict[str, tuple], value: str,
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def _section(sums: DataFrame, name: str, keys: Sequence[str], **rules) -> DataFrame:
-    """One comparison out of a multi-period aggregate: keys with rows in its ranges."""
-    picked = (sums.where(F.col(f"{name}_rows") > 0)
-              .select(*keys, F.col(f"{name}_cur").alias("_cur"),
-                      F.col(f"{name}_prev").alias("_prev"), F.col(f"{name}_n").alias("_n_cur")))
-    return finish_comparison(picked, keys, **rules)
+def _sections(sums: DataFrame, keys: Sequence[str], rules: dict[str, dict],
+              label=None) -> DataFrame:
+    """All comparisons of a multi-period aggregate, one row per key and section.
+
+    Each aggregated row is exploded into one struct per comparison, so every
+    section is read from the same aggregate (and the same shuffle); the rules
+    of each section then apply per row. ``rules`` maps a comparison name to
+    ``keep`` (``either`` or ``current``), ``drop_zero`` and ``zero_base``.
+    ``label`` turns the comparison name into the section label (a Column).
+    """
+    parts = [F.struct(F.lit(name).alias("_name"), F.col(f"{name}_cur").alias("_cur"),
+                      F.col(f"{name}_prev").alias("_prev"), F.col(f"{name}_n").alias("_n_cur"),
+                      F.col(f"{name}_rows").alias("_rows")) for name in rules]
+    rows = (sums.select(*keys, F.explode(F.array(*parts)).alias("_s"))
+            .select(*keys, "_s.*").where(F.col("_rows") > 0))
+    name = F.col("_name")
+
+    def per_section(pick):
+        expr = None
+        for n, r in rules.items():
+            expr = (F.when(name == n, pick(r)) if expr is None
+                    else expr.when(name == n, pick(r)))
+        return expr
+
+    keep = per_section(lambda r: (F.col("_n_cur") > 0) if r.get("keep") == "current"
+                       else F.lit(True))
+    cur, prev = money(F.col("_cur")), money(F.col("_prev"))
+    out = (rows.where(keep)
+           .select(*keys, name.alias("_name"), cur.alias("current_value"),
+                   prev.alias("previous_value"), (cur - prev).cast(MONEY_SUM).alias("diff")))
+    both_zero = (F.col("current_value") == 0) & (F.col("previous_value") == 0)
+    drop = per_section(lambda r: both_zero if r.get("drop_zero") else F.lit(False))
+    pct = per_section(lambda r: percent_change(F.col("diff"), F.col("previous_value"),
+                                               r.get("zero_base", "zero")))
+    section = label if label is not None else name
+    return (out.where(~drop).withColumn("diff_pct", pct)
+            .withColumn("section", section).drop("_name"))
 
 
 def current_month_report(income: DataFrame, metrics: DataFrame, as_of,
@@ -72,8 +104,9 @@ def current_month_report(income: DataFrame, metrics: DataFrame, as_of,
     """Eight comparison tables for the month of ``as_of``, each with a total row.
 
     Sections: income_mtd, income_same_day, and ``<type>_mtd`` / ``<type>_dod``
-    for each metric type. Totals are per section and tenant, with the
-    percent recomputed from the summed amounts.
+    for each metric type. Income and metrics are each read and aggregated
+    once; totals are per section and tenant, with the percent recomputed from
+    the summed amounts.
     """
     mtd = periods.month_to_date(as_of)
     same_day = periods.day_vs_month_ago(as_of)
@@ -81,16 +114,14 @@ def current_month_report(income: DataFrame, metrics: DataFrame, as_of,
     inc = multi_period_sums(income, {"mtd": mtd, "same_day": same_day}, "net_income", ACCOUNT)
     met = multi_period_sums(metrics.where(F.col("type").isin(list(types))),
                             {"mtd": mtd, "dod": dod}, "value", ACCOUNT_TYPE)
-    parts = [
-        _section(inc, "mtd", ACCOUNT, drop_zero=True).withColumn("section", F.lit("income_mtd")),
-        _section(inc, "same_day", ACCOUNT, keep="current", zero_base="fill")
-        .withColumn("section", F.lit("income_same_day")),
-    ]
-    for name in ("mtd", "dod"):
-        parts.append(_section(met, name, ACCOUNT_TYPE, drop_zero=True)
-                     .withColumn("section", F.concat(F.col("type"), F.lit(f"_{name}")))
-                     .drop("type"))
-    accounts = _stack(parts)
+    income_rows = _sections(
+        inc, ACCOUNT,
+        {"mtd": {"drop_zero": True}, "same_day": {"keep": "current", "zero_base": "fill"}},
+        label=F.concat(F.lit("income_"), F.col("_name")))
+    metric_rows = _sections(
+        met, ACCOUNT_TYPE, {"mtd": {"drop_zero": True}, "dod": {"drop_zero": True}},
+        label=F.concat(F.col("type"), F.lit("_"), F.col("_name"))).drop("type")
+    accounts = income_rows.unionByName(metric_rows)
     out = with_total(accounts, group=("section", "username"), zero_base="fill")
     return out.select("section", "username", "store_account_id", "is_total", "current_value",
                       "previous_value", "diff", "diff_pct")
