@@ -201,6 +201,21 @@ class SettlementBatch:
         """Reuse materialised day rows (for example read back from a staging table)."""
         self._days = days
 
+    def materialize(self, spark, path: str) -> None:
+        """Write the per-file routes and the day rows under ``path`` and read them back.
+
+        Both are small (one row per file, one per file and day); every later
+        output of the batch (status, settlements, merge) then reads them
+        instead of decoding the sheet rows again.
+        """
+        routes = self.routes
+        routes.write.mode("overwrite").parquet(f"{path}/routes")
+        self.routes = spark.read.schema(routes.schema).parquet(f"{path}/routes")
+        self._layouts = None
+        days = self.day_rows()
+        days.write.mode("overwrite").parquet(f"{path}/days")
+        self._days = spark.read.schema(days.schema).parquet(f"{path}/days")
+
     # -- per-file layout ---------------------------------------------------
 
     def layouts(self) -> DataFrame:

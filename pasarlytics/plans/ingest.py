@@ -128,14 +128,13 @@ def load_settlement_batch(spark: SparkSession, batch: SettlementBatch, income_pa
                           work_path: str) -> DataFrame:
     """Decode a batch and merge it into the month-partitioned table at ``income_path``.
 
-    Writes ``<work_path>/days`` (per file and day, the only decode output),
-    ``<work_path>/file_status`` and ``<work_path>/merged``, then replaces the
-    touched months of the income table. Returns the income table after the batch.
+    Writes ``<work_path>/decoded`` (per-file routes and per file-and-day sums,
+    the only decode output), ``<work_path>/file_status`` and
+    ``<work_path>/merged``, then replaces the touched months of the income
+    table. Returns the income table after the batch.
     """
-    days_path, status_path, merged_path = (f"{work_path}/days", f"{work_path}/file_status",
-                                           f"{work_path}/merged")
-    batch.day_rows().write.mode("overwrite").parquet(days_path)
-    batch.use_day_rows(spark.read.parquet(days_path))
+    status_path, merged_path = f"{work_path}/file_status", f"{work_path}/merged"
+    batch.materialize(spark, f"{work_path}/decoded")
     batch.status().write.mode("overwrite").parquet(status_path)
 
     staged = batch.settlements()

@@ -62,14 +62,6 @@ SOURCES = T.StructType([
 
 READY = T.StructType([T.StructField("path", T.StringType())])
 
-DAYS = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("marketplace", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("net_income", schemas.MONEY_SUM),
-    T.StructField("file_rejected", T.BooleanType()),
-])
-
 STAGED = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("file_seq", T.LongType()),
@@ -178,9 +170,7 @@ class SettlementStream:
         if not ready.isEmpty():
             batch = SettlementBatch(rows.join(ready, "path", "left_semi"),
                                     files.join(ready, "path", "left_semi"), self.stores)
-            days_path = f"{self.staging}/days/{batch_id}"
-            batch.day_rows().write.mode("overwrite").parquet(days_path)
-            batch.use_day_rows(self._read(days_path, DAYS))
+            batch.materialize(self.spark, f"{self.staging}/decoded/{batch_id}")
             self._merge(batch.settlements(), batch_id)
             batch.status().write.mode("overwrite") \
                 .parquet(f"{self.status_path}/batch_id={batch_id}")
