@@ -22,7 +22,7 @@ from pasarlytics.operators.compare import ACCOUNT, ACCOUNT_TYPE
 from pasarlytics.operators.totals import with_total
 from pasarlytics.plans import defaults as D
 from pasarlytics.schemas import MONEY_SUM
-from pasarlytics.session import run_dir
+from pasarlytics.session import run_dir, work_dir
 from pasarlytics.sources.tables import tables_of
 
 
@@ -261,10 +261,16 @@ def export_datasets(income: DataFrame, start, end, as_of,
 
 def export_report(spark: SparkSession, income: DataFrame, out: str, start, end, as_of,
                   accounts: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write each non-empty dataset to ``<out>/<dataset>_<start>_<end>``; return them stacked."""
+    """Write each non-empty dataset to ``<out>/<dataset>_<start>_<end>``; return them stacked.
+
+    Each dataset is checkpointed first, so the emptiness check and the write
+    read the same computed rows instead of running the aggregation twice.
+    """
     s, e = periods.as_date(start).isoformat(), periods.as_date(end).isoformat()
+    work_dir(spark)
     written = []
     for name, df in export_datasets(income, start, end, as_of, accounts).items():
+        df = df.checkpoint()
         if df.isEmpty():
             continue
         path = f"{out}/{name}_{s}_{e}"
