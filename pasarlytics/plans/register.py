@@ -1,9 +1,14 @@
 """Register maintenance jobs.
 
 Each job writes its tables into one output folder: the new register, the
-income table when renames rewrite it, the audit logs (appended) and the
-rejected requests with their reason. Metrics are never rewritten: they are
-an external input keyed by the id the seller typed.
+income table when renames rewrite it, the audit logs and the rejected
+requests with their reason. Metrics are never rewritten: they are an external
+input keyed by the id the seller typed.
+
+The writes are not one transaction, so every step is safe to rerun: logs of a
+batch go to their own partition ``batch=<highest request_seq>``, replaced
+whole when the batch runs again, and the register is written last, so a stop
+before that point leaves the previous register in place.
 """
 
 from __future__ import annotations
@@ -21,6 +26,22 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def _batch_key(requests: DataFrame) -> int:
+    """The highest request_seq of a batch: names the batch's log partitions."""
+    top = requests.agg(F.max("request_seq")).first()[0]
+    return -1 if top is None else int(top)
+
+
+def _write_log(df: DataFrame, path: str, batch: int) -> None:
+    """Add a batch's audit rows to a log, replacing that batch's rows on a rerun."""
+    _write(df, f"{path}/batch={batch}")
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All batches of an audit log, without the batch column."""
+    return spark.read.parquet(path).drop("batch")
+
+
 def add_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
                    out: str) -> DataFrame:
     """Decide add requests, append accepted stores to the register, keep rejections."""
@@ -28,8 +49,8 @@ def add_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
     _write(decided, f"{out}/add_outcomes")
     decided = spark.read.parquet(f"{out}/add_outcomes")
     register = stores.select(*R.STORE_COLUMNS).unionByName(R.added_store_rows(decided))
-    _write(register, f"{out}/register")
     _write(decided.where(F.col("outcome") != R.ADDED), f"{out}/rejected_requests")
+    _write(register, f"{out}/register")
     return decided.select("request_seq", "username", "store_account_id", "outcome")
 
 
@@ -40,14 +61,14 @@ def run_add_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rename_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
                       income: DataFrame, out: str) -> DataFrame:
-    """Decide renames; rewrite register and income rows; append the edit log."""
+    """Decide renames; rewrite income rows, the edit log and then the register."""
     _write(R.decide_renames(requests, stores), f"{out}/rename_outcomes")
     decided = spark.read.parquet(f"{out}/rename_outcomes")
     applied = decided.where(F.col("outcome") == R.APPLIED)
-    _write(R.apply_renames(stores.select(*R.STORE_COLUMNS), applied), f"{out}/register")
     write_income_table(R.apply_renames(income, applied), f"{out}/income")
-    _write(R.store_edit_log(decided), f"{out}/store_edit_log", "append")
+    _write_log(R.store_edit_log(decided), f"{out}/store_edit_log", _batch_key(requests))
     _write(decided.where(~F.col("outcome").isin(R.APPLIED, R.NOOP)), f"{out}/rejected_requests")
+    _write(R.apply_renames(stores.select(*R.STORE_COLUMNS), applied), f"{out}/register")
     return decided.select("request_seq", "username", "old_store_account_id",
                          "new_store_account_id", "outcome")
 
@@ -60,8 +81,9 @@ def run_rename_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delete_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
                       out: str) -> DataFrame:
-    """Remove requested stores from the register and append the delete log."""
-    _write(R.store_delete_log(requests, stores), f"{out}/store_delete_log", "append")
+    """Append the delete log, then remove requested stores from the register."""
+    _write_log(R.store_delete_log(requests, stores), f"{out}/store_delete_log",
+               _batch_key(requests))
     _write(R.delete_stores(requests, stores).select(*R.STORE_COLUMNS), f"{out}/register")
     return spark.read.parquet(f"{out}/register")
 
@@ -74,16 +96,17 @@ def run_delete_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_store_edit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables_of(spark, tables_dir)
     out = run_dir(spark, "store_edit_log")
-    _write(R.store_edit_log(R.decide_renames(t.requests(), t.stores())),
-           f"{out}/store_edit_log", "append")
-    return spark.read.parquet(f"{out}/store_edit_log")
+    _write_log(R.store_edit_log(R.decide_renames(t.requests(), t.stores())),
+               f"{out}/store_edit_log", _batch_key(t.requests()))
+    return read_log(spark, f"{out}/store_edit_log")
 
 
 def run_store_delete_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables_of(spark, tables_dir)
     out = run_dir(spark, "store_delete_log")
-    _write(R.store_delete_log(t.requests(), t.stores()), f"{out}/store_delete_log", "append")
-    return spark.read.parquet(f"{out}/store_delete_log")
+    _write_log(R.store_delete_log(t.requests(), t.stores()), f"{out}/store_delete_log",
+               _batch_key(t.requests()))
+    return read_log(spark, f"{out}/store_delete_log")
 
 
 def replayed_requests(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -98,22 +121,23 @@ def apply_store_requests_job(spark: SparkSession, tables: Tables, out: str) -> D
     _write(replayed, f"{out}/replay")
     replayed = spark.read.parquet(f"{out}/replay")
     outcomes = R.request_outcomes(replayed)
-    _write(R.register_after(replayed, requests, stores), f"{out}/register")
+    batch = _batch_key(requests)
     write_income_table(R.income_after(replayed, tables.income()), f"{out}/income")
     applied = replayed.where((F.col("kind") == "outcome") & (F.col("outcome") == R.APPLIED))
     edits = (applied.where(F.col("action") == R.RENAME)
              .select(R.stable_id(F.lit(R.RENAME), "username", "request_seq").alias("uniqueid"),
                      "username", F.col("old_store_account_id").alias("prev_store_account_id"),
                      F.col("store_account_id").alias("new_store_account_id")))
-    _write(edits, f"{out}/store_edit_log", "append")
+    _write_log(edits, f"{out}/store_edit_log", batch)
     deletes = (applied.where(F.col("action") == R.DELETE)
                .select(R.stable_id(F.lit(R.DELETE), "username", "request_seq").alias("uniqueid"),
                        "username", F.col("store_account_id").alias("deleted_store_account_id")))
-    _write(deletes, f"{out}/store_delete_log", "append")
+    _write_log(deletes, f"{out}/store_delete_log", batch)
     rejected = (requests.join(outcomes.where(F.col("outcome").startswith("rejected"))
                               .select("request_seq", F.col("outcome").alias("reason")),
                               "request_seq"))
     _write(rejected, f"{out}/rejected_requests")
+    _write(R.register_after(replayed, requests, stores), f"{out}/register")
     return outcomes
 
 
@@ -136,8 +160,9 @@ def run_metrics_under_current_ids(spark: SparkSession, tables_dir: str) -> DataF
 
 def read_register_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The tables a register job wrote, by name, for inspection."""
-    names = ["register", "store_edit_log", "store_delete_log", "rejected_requests"]
-    found = {n: spark.read.parquet(f"{out}/{n}") for n in names}
+    found = {n: spark.read.parquet(f"{out}/{n}") for n in ("register", "rejected_requests")}
+    for log in ("store_edit_log", "store_delete_log"):
+        found[log] = read_log(spark, f"{out}/{log}")
     found["income"] = read_income_table(spark, f"{out}/income")
     return found
 

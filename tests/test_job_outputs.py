@@ -55,8 +55,18 @@ def test_batch_renames_keep_income_totals(spark, tables_odd):
     t = Tables(spark, tables_odd)
     decided = register.rename_stores_job(spark, t.requests(), t.stores(), t.income(), out)
     applied = decided.where(F.col("outcome") == R.APPLIED).count()
-    assert spark.read.parquet(f"{out}/store_edit_log").count() == applied
+    assert register.read_log(spark, f"{out}/store_edit_log").count() == applied
     income = spark.read.parquet(f"{out}/income")
     assert income.count() == t.income().count()
     assert income.agg(F.sum("net_income")).first()[0] == \
         t.income().agg(F.sum("net_income")).first()[0]
+
+
+def test_rerunning_the_request_job_duplicates_no_log_rows(spark, tables_01):
+    out = tempfile.mkdtemp(prefix="rerun-")
+    t = Tables(spark, tables_01)
+    register.apply_store_requests_job(spark, t, out)
+    first = {k: v.count() for k, v in register.read_register_outputs(spark, out).items()}
+    register.apply_store_requests_job(spark, t, out)
+    again = {k: v.count() for k, v in register.read_register_outputs(spark, out).items()}
+    assert first == again
