@@ -29,11 +29,13 @@ def run_metric_month_to_date(spark: SparkSession, tables_dir: str, as_of=D.REPOR
 
 def run_income_day_over_day(spark: SparkSession, tables_dir: str,
                             as_of=D.REPORT_DATE) -> DataFrame:
+    """Each store's income on a day against the day before."""
     return compare.income_day_over_day(tables_of(spark, tables_dir).income(), as_of)
 
 
 def run_metric_day_over_day(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE,
                             types: Sequence[str] = D.REPORT_METRICS) -> DataFrame:
+    """Each store's visitors, orders and sales on a day against the day before."""
     return compare.metric_day_over_day(tables_of(spark, tables_dir).metrics(), as_of, types)
 
 
@@ -60,6 +62,7 @@ def run_income_quarter_over_quarter(spark: SparkSession, tables_dir: str, year=D
 def run_metric_month_over_month(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR,
                                 month=D.REPORT_MONTH,
                                 types: Sequence[str] = D.REPORT_METRICS) -> DataFrame:
+    """Whole-month visitors, orders and sales per store against the month before."""
     return compare.metric_month_over_month(tables_of(spark, tables_dir).metrics(), year, month, types)
 
 

@@ -43,6 +43,7 @@ def run_parse_money(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE) -
 
 
 def run_period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month and quarter labels, with and without year, for every income month."""
     months = (tables_of(spark, tables_dir).income().where(F.col("date").isNotNull())
               .select(F.trunc("date", "month").alias("month")).distinct())
     m = F.col("month")
@@ -59,16 +60,19 @@ def distinct_cell_texts(sheet_rows: DataFrame) -> DataFrame:
 
 
 def run_coerce_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct cell text with its money amount, null unless a plain number."""
     texts = distinct_cell_texts(tables_of(spark, tables_dir).sheet_rows())
     return texts.withColumn("amount", coerce.coerce_amount(F.col("text")))
 
 
 def run_coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct cell text with its settlement date, null unless a known layout."""
     texts = distinct_cell_texts(tables_of(spark, tables_dir).sheet_rows())
     return texts.withColumn("date", coerce.settlement_date(F.col("text")))
 
 
 def run_normalize_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct cell text rewritten as MM/dd/yyyy when in a known layout."""
     texts = distinct_cell_texts(tables_of(spark, tables_dir).sheet_rows())
     return texts.withColumn("normalized", coerce.normalize_date_text(F.col("text")))
 

@@ -38,22 +38,27 @@ def run_promote_header(spark: SparkSession, tables_dir: str, sheet: str = "Incom
 
 
 def run_shopee_daily_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net income per fund release date of each Shopee settlement workbook."""
     return batch_of(spark, tables_dir).daily_income(SHOPEE)
 
 
 def run_tokopedia_daily_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net income per finish date of each Tokopedia commission report."""
     return batch_of(spark, tables_dir).daily_income(TOKOPEDIA)
 
 
 def run_tiktok_daily_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net income per settled date of each TikTok order settlement sheet."""
     return batch_of(spark, tables_dir).daily_income(TIKTOK)
 
 
 def run_ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One outcome per landed file: ok, empty, unmapped, unsupported or parse_error."""
     return batch_of(spark, tables_dir).status()
 
 
 def run_ingest_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily income of every cleanly decoded file, tagged with its store and account."""
     return batch_of(spark, tables_dir).settlements()
 
 

@@ -102,6 +102,7 @@ def run_store_edit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_store_delete_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit rows for stores removed by delete requests, one per store."""
     t = tables_of(spark, tables_dir)
     out = run_dir(spark, "store_delete_log")
     _write_log(R.store_delete_log(t.requests(), t.stores()), f"{out}/store_delete_log",
@@ -142,17 +143,20 @@ def apply_store_requests_job(spark: SparkSession, tables: Tables, out: str) -> D
 
 
 def run_apply_store_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply add, rename and delete requests in submission order; outcome per request."""
     out = run_dir(spark, "apply_store_requests")
     apply_store_requests_job(spark, tables_of(spark, tables_dir), out)
     return R.request_outcomes(spark.read.parquet(f"{out}/replay"))
 
 
 def run_current_store_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map every renamed account id to the id it carries now, following rename chains."""
     replayed = replayed_requests(spark, tables_of(spark, tables_dir))
     return R.follow_renames(R.applied_renames(replayed))
 
 
 def run_metrics_under_current_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric sums per store, day and type with former ids moved to current ones."""
     t = tables_of(spark, tables_dir)
     id_map = R.follow_renames(R.applied_renames(replayed_requests(spark, t)))
     return R.metrics_under_ids(t.metrics(), id_map)

@@ -22,6 +22,7 @@ def run_metric_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_income_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar years in which each tenant has stored income."""
     return series.income_years(tables_of(spark, tables_dir).income())
 
 
@@ -32,6 +33,7 @@ def run_daily_income(spark: SparkSession, tables_dir: str, start=D.HISTORY_START
 
 def run_daily_income_by_account(spark: SparkSession, tables_dir: str, start=D.HISTORY_START,
                                 end=D.HISTORY_END, accounts=None) -> DataFrame:
+    """Net income per tenant, account and day within a date range."""
     return series.daily_income_by_account(tables_of(spark, tables_dir).income(), start, end, accounts)
 
 
@@ -61,6 +63,7 @@ def run_completed_quarters(spark: SparkSession, tables_dir: str,
 
 
 def run_completed_years(spark: SparkSession, tables_dir: str, as_of=D.REPORT_DATE) -> DataFrame:
+    """Each tenant's income years flagged complete or still running."""
     return series.completed_years(tables_of(spark, tables_dir).income(), as_of)
 
 
