@@ -49,6 +49,17 @@ _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
+def _string_item(node) -> str:
+    """Text of a shared or inline string: its own ``t``, or the ``t`` of its rich-text runs.
+
+    Phonetic runs (``rPh``) also hold ``t`` elements but are not part of the value.
+    """
+    own = node.find(f"{_MAIN}t")
+    if own is not None:
+        return own.text or ""
+    return "".join(t.text or "" for r in node.findall(f"{_MAIN}r") for t in r.findall(f"{_MAIN}t"))
+
+
 def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -90,10 +101,7 @@ class Workbook:
     def _shared_strings(self) -> list[str]:
         if "xl/sharedStrings.xml" not in self.zip.namelist():
             return []
-        out = []
-        for si in self._xml("xl/sharedStrings.xml").iter(f"{_MAIN}si"):
-            out.append("".join(t.text or "" for t in si.iter(f"{_MAIN}t")))
-        return out
+        return [_string_item(si) for si in self._xml("xl/sharedStrings.xml").iter(f"{_MAIN}si")]
 
     def _date_styles(self) -> tuple[set[int], bool]:
         date1904 = False
@@ -134,7 +142,7 @@ class Workbook:
         kind = c.get("t")
         if kind == "inlineStr":
             node = c.find(f"{_MAIN}is")
-            return None if node is None else "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+            return None if node is None else _string_item(node)
         v = c.find(f"{_MAIN}v")
         if v is None or v.text is None:
             return None

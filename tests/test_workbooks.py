@@ -25,7 +25,8 @@ def build(date1904=False) -> bytes:
                    '<Relationship Id="rId2" Target="/xl/worksheets/b.xml"/></Relationships>')
         z.writestr("xl/sharedStrings.xml",
                    f'<sst {MAIN}><si><t>No. Pesanan</t></si><si><r><t>Total </t></r>'
-                   '<r><t>Penghasilan</t></r></si><si><t>P1</t></si></sst>')
+                   '<r><t>Penghasilan</t></r><rPh sb="0" eb="1"><t>ignored</t></rPh></si>'
+                   '<si><t>P1</t><rPh sb="0" eb="1"><t>also ignored</t></rPh></si></sst>')
         z.writestr("xl/styles.xml",
                    f'<styleSheet {MAIN}><numFmts count="1"><numFmt numFmtId="164" '
                    'formatCode="yyyy/mm/dd hh:mm"/></numFmts><cellXfs count="3">'
