@@ -157,24 +157,39 @@ class Workbook:
         return _number_text(v.text)
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
-        root = self._xml(self.sheets[sheet])
-        for r in root.iter(f"{_MAIN}row"):
-            row_no = int(r.get("r"))
-            cells: list[str | None] = []
-            for c in r.iter(f"{_MAIN}c"):
-                ref = c.get("r")
-                idx = _column_index(_CELL_REF.match(ref).group(1)) if ref else len(cells)
-                while len(cells) < idx:
-                    cells.append(None)
-                cells.append(self._cell_text(c))
-            while cells and cells[-1] is None:
-                cells.pop()
-            yield row_no, cells
+        """Rows of ``sheet`` as (row number, cells), streamed from the archive.
+
+        The sheet XML is parsed incrementally and each row element is cleared
+        once read, so memory stays bounded by one row, not by the sheet. A row
+        without a number follows the previous one.
+        """
+        last = 0
+        with self.zip.open(self.sheets[sheet]) as fh:
+            for _, el in ET.iterparse(fh, events=("end",)):
+                if el.tag != f"{_MAIN}row":
+                    continue
+                row_no = int(el.get("r")) if el.get("r") else last + 1
+                last = row_no
+                cells: list[str | None] = []
+                for c in el.iter(f"{_MAIN}c"):
+                    ref = c.get("r")
+                    idx = _column_index(_CELL_REF.match(ref).group(1)) if ref else len(cells)
+                    while len(cells) < idx:
+                        cells.append(None)
+                    cells.append(self._cell_text(c))
+                while cells and cells[-1] is None:
+                    cells.pop()
+                el.clear()
+                yield row_no, cells
 
 
 def decode_workbook(path: str, content: bytes, sheets: tuple[str, ...] | None,
                     max_bytes: int) -> list[dict]:
-    """Rows of the wanted sheets of one workbook, or a single error row."""
+    """Rows of the wanted sheets of one workbook, or a single error row.
+
+    A file that fails part-way yields only its error row: rows are collected
+    per file before any is returned, so a file never contributes partial rows.
+    """
     try:
         book = Workbook(content, max_bytes)
         out = []
@@ -193,23 +208,32 @@ def decode_workbook(path: str, content: bytes, sheets: tuple[str, ...] | None,
                  "error": f"{type(exc).__name__}: {exc}"[:500]}]
 
 
-def _decoder(sheets: tuple[str, ...] | None, max_bytes: int, strip_prefix: str):
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame({
+        "path": pd.Series([r["path"] for r in rows], dtype=object),
+        "sheet": pd.Series([r["sheet"] for r in rows], dtype=object),
+        "row_no": pd.array([r["row_no"] for r in rows], dtype="Int32"),
+        "cells": pd.Series([r["cells"] for r in rows], dtype=object),
+        "error": pd.Series([r["error"] for r in rows], dtype=object),
+    })
+
+
+def _decoder(sheets: tuple[str, ...] | None, max_bytes: int, strip_prefix: str,
+             chunk_rows: int = 10_000):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[dict] = []
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 local = re.sub(r"^file:/*", "/", path)
                 name = (local[len(strip_prefix):]
                         if strip_prefix and local.startswith(strip_prefix) else path)
-                rows.extend(decode_workbook(name, bytes(content), sheets, max_bytes))
-            if rows:
-                yield pd.DataFrame({
-                    "path": pd.Series([r["path"] for r in rows], dtype=object),
-                    "sheet": pd.Series([r["sheet"] for r in rows], dtype=object),
-                    "row_no": pd.array([r["row_no"] for r in rows], dtype="Int32"),
-                    "cells": pd.Series([r["cells"] for r in rows], dtype=object),
-                    "error": pd.Series([r["error"] for r in rows], dtype=object),
-                })
+                for row in decode_workbook(name, bytes(content), sheets, max_bytes):
+                    rows.append(row)
+                    if len(rows) >= chunk_rows:
+                        yield _frame(rows)
+                        rows = []
+        if rows:
+            yield _frame(rows)
     return decode
 
 
