@@ -8,6 +8,8 @@ becomes null inside whole-stage codegen instead of failing an ANSI job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,12 +44,17 @@ def coerce_amount(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), text.try_cast(MONEY))
 
 
-def settlement_date(text: Column) -> Column:
+def settlement_date(text: Column, formats: Sequence[str] | None = None) -> Column:
     """The calendar date of a settlement date cell, or null when unreadable.
 
-    The date part is taken as written, with no time-zone shift; impossible
-    dates such as 2024-02-30 are null.
+    By default the four marketplace layouts are accepted, with two-digit
+    fields and nothing around them. ``formats`` replaces them with other
+    Spark datetime patterns, tried in order. The date part is taken as
+    written, with no time-zone shift; impossible dates such as 2024-02-30
+    are null.
     """
+    if formats:
+        return F.coalesce(*[F.try_to_date(text, f) for f in formats])
     day = F.regexp_replace(F.substring(text, 1, 10), "/", "-")
     return F.when(text.rlike(SETTLEMENT_DATE), F.try_to_date(day, "yyyy-MM-dd"))
 

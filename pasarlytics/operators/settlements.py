@@ -20,7 +20,8 @@ so grouping by file can never build an unbounded group: the skew a single
 hot tenant brings is spread over its many files.
 
 Rules for bad cells: a blank date (null or empty) drops the row; any other
-unreadable date in a counted row rejects the whole file; an amount that is
+unreadable date in a counted row rejects the whole file (the accepted date
+layouts can be replaced per batch); an amount that is
 not a plain decimal counts as null, and a day whose amounts are all null
 sums to 0. Sheet rows delivered twice (equal path, sheet and row_no) count
 once.
@@ -28,6 +29,7 @@ once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -185,8 +187,10 @@ class SettlementBatch:
     per-file frames once and reuse them.
     """
 
-    def __init__(self, sheet_rows: DataFrame, manifest: DataFrame, stores: DataFrame):
+    def __init__(self, sheet_rows: DataFrame, manifest: DataFrame, stores: DataFrame,
+                 date_formats: Sequence[str] | None = None):
         self.sheet_rows = sheet_rows
+        self.date_formats = date_formats
         self.routes = file_routes(sheet_rows, manifest, stores)
         # The one shuffle of cell data: rows of the layout sheets, clustered
         # by file and sheet. Header search, de-duplication, day sums and the
@@ -280,7 +284,7 @@ class SettlementBatch:
         date_text = cell("date_pos")
         narrow = (rows.where(counted & ~is_blank_cell(date_text))
                   .select("path", "sheet", "row_no", "marketplace",
-                          settlement_date(date_text).alias("date"),
+                          settlement_date(date_text, self.date_formats).alias("date"),
                           net.alias("net")))
         # The marketplace is fixed per file; keeping it in the key leaves only
         # fixed-width buffers, so the de-duplication is a hash aggregate.

@@ -104,3 +104,17 @@ def test_promote_header_finds_marker_row(spark, batch):
     first = {r.path: r.header_row_no
              for r in promote_header(batch.sheet_rows, "Order details").collect()}
     assert first == {"tiktok.xlsx": 3}
+
+
+def test_other_date_layouts_can_be_accepted(spark):
+    rows = sheet("dmy.xlsx", "Order details", [TIKTOK_HEADER, ["01/03/2024 10:00", "5"],
+                                               ["02/03/2024 11:30", "7"]])
+    manifest = [("dmy.xlsx", 1, "u1", "TikTok_c", dt.datetime(2024, 4, 1))]
+    stores = [("s1", "u1", "TikTok", "c", dt.date(2024, 1, 1), "TikTok_c")]
+    args = (spark.createDataFrame(rows, schemas.SHEET_ROWS),
+            spark.createDataFrame(manifest, schemas.MANIFEST),
+            spark.createDataFrame(stores, schemas.STORES))
+    assert SettlementBatch(*args).daily_income().count() == 0
+    custom = SettlementBatch(*args, date_formats=["dd/MM/yyyy HH:mm"])
+    got = sorted((r.date.isoformat(), float(r.net_income)) for r in custom.daily_income().collect())
+    assert got == [("2024-03-01", 5.0), ("2024-03-02", 7.0)]
