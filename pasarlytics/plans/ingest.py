@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pasarlytics import schemas
 from pasarlytics.operators import income_merge
 from pasarlytics.operators.settlements import (
-    OK, SHOPEE, TIKTOK, TOKOPEDIA, SettlementBatch, promote_header)
+    SHOPEE, TIKTOK, TOKOPEDIA, SettlementBatch, promote_header)
 from pasarlytics.plans import defaults as D
 from pasarlytics.session import run_dir
 from pasarlytics.sources.tables import tables_of
@@ -83,10 +83,12 @@ def run_income_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_settlement_days(batch: SettlementBatch, min_days: int) -> DataFrame:
-    """Ok files whose last settled day lies ``min_days`` or more before the upload."""
-    ok = batch.status().where(F.col("outcome") == OK).select("path")
-    last = (batch.daily_income().groupBy("path").agg(F.max("date").alias("last_day"))
-            .join(ok, "path", "left_semi"))
+    """Ok files whose last settled day lies ``min_days`` or more before the upload.
+
+    A file has cleanly decoded day rows exactly when its outcome is ok, so the
+    day rows alone identify the files; no status table is computed.
+    """
+    last = batch.daily_income().groupBy("path").agg(F.max("date").alias("last_day"))
     files = batch.routes.select("path", "file_seq", F.col("owner").alias("username"),
                                 "store_account_id", "uploaded_at")
     late = F.datediff(F.to_date("uploaded_at"), F.col("last_day"))
