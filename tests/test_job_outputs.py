@@ -70,3 +70,19 @@ def test_rerunning_the_request_job_duplicates_no_log_rows(spark, tables_01):
     register.apply_store_requests_job(spark, t, out)
     again = {k: v.count() for k, v in register.read_register_outputs(spark, out).items()}
     assert first == again
+
+
+def test_batch_load_rerun_leaves_the_same_table(spark, tables_odd):
+    from pasarlytics.plans import ingest
+    from tests.support import assert_same_rows, duck
+
+    work = tempfile.mkdtemp(prefix="load-")
+    income_path = os.path.join(work, "income")
+    ingest.write_income_table(Tables(spark, tables_odd).income(), income_path)
+    first = ingest.load_settlement_batch(spark, ingest.batch_of(spark, tables_odd), income_path,
+                                         os.path.join(work, "run1")).toPandas()
+    # Running the same batch again, as after a stop, changes nothing.
+    again = ingest.load_settlement_batch(spark, ingest.batch_of(spark, tables_odd), income_path,
+                                         os.path.join(work, "run2"))
+    assert_same_rows(again, first)
+    assert_same_rows(again, duck(ingest.LOAD_SETTLEMENT_BATCH_SQL, tables_odd))
