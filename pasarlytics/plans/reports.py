@@ -189,8 +189,8 @@ def overview_report(income: DataFrame, metrics: DataFrame,
 
     The range of every section is the tenant's own first to last income
     date. Income rows always lie in it, so the income sections need no
-    filter; metric rows are joined to the per-tenant range (one row per
-    tenant, broadcast by adaptive execution when small).
+    filter; metric rows are joined to the months of each tenant's range and
+    then kept when their date lies inside it.
     """
     total = (income.groupBy("username", "date")
              .agg(F.sum("net_income").cast(MONEY_SUM).alias("value"))
@@ -199,9 +199,17 @@ def overview_report(income: DataFrame, metrics: DataFrame,
     by_account = (income.groupBy("username", "store_account_id", "date")
                   .agg(F.sum("net_income").cast(MONEY_SUM).alias("value"))
                   .withColumn("section", F.lit("store_income")))
-    bounds = series.income_date_range(income)
+    bounds = series.income_date_range(income).where(F.col("first_date").isNotNull())
+    # One row per tenant and month of its range (tenants x calendar months):
+    # joining on (username, month) spreads a hot tenant's metric rows over
+    # its months instead of gathering them under one key.
+    months = bounds.select(
+        "username", "first_date", "last_date",
+        F.explode(F.sequence(F.trunc("first_date", "month"), F.trunc("last_date", "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
     metric = (metrics.where(F.col("type").isin(list(types)))
-              .join(bounds, "username")
+              .withColumn("month", F.trunc("date", "month"))
+              .join(months, ["username", "month"])
               .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
               .select(F.col("type").alias("section"), "username", "store_account_id", "date",
                       F.col("value").cast(MONEY_SUM).alias("value"))
