@@ -21,3 +21,14 @@ def test_run_writes_result(spark, tables_01):
     assert written.columns == ["username", "store_account_id", "current_value",
                                "previous_value", "diff", "diff_pct"]
     assert written.count() > 0
+
+
+def test_run_scoped_to_a_tenant(spark, tables_01):
+    from pasarlytics.sources.tables import Tables
+
+    tenant = Tables(spark, tables_01).income().select("username").first()[0]
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "daily")
+    assert main(["run", "daily_income", tables_01, "--tenant", tenant, "--out", out,
+                 "--format", "csv"]) == 0
+    written = spark.read.option("header", "true").csv(out)
+    assert {r.username for r in written.select("username").distinct().collect()} == {tenant}
