@@ -4,7 +4,8 @@ The batch load is the production job: it decodes a landed batch, writes a
 status row per file, and merges the daily income into the stored income
 table, which is partitioned by month. Only months the batch touches are read
 and rewritten: the touched months form a calendar-bounded set, and joining
-on the partition column lets Spark prune every other month at planning time.
+on the partition column lets Spark prune every other month at run time
+(dynamic partition pruning).
 
 Writes are not atomic across tables, but every step is safe to rerun: the
 merge is idempotent, new rows get ids derived from their key, and each output
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pasarlytics import schemas
 from pasarlytics.operators import income_merge
@@ -28,6 +30,7 @@ INCOME_COLUMNS = income_merge.INCOME_COLUMNS
 
 
 def batch_of(spark: SparkSession, tables_dir: str) -> SettlementBatch:
+    """The landed batch of a tables folder: its sheet rows, manifest and register."""
     t = tables_of(spark, tables_dir)
     return SettlementBatch(t.sheet_rows(), t.manifest(), t.stores())
 
@@ -127,8 +130,12 @@ def write_income_table(income: DataFrame, path: str) -> None:
                       path)
 
 
+MONTHLY_INCOME = T.StructType(schemas.INCOME.fields + [T.StructField("month", T.DateType())])
+
+
 def read_income_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*INCOME_COLUMNS)
+    """A month-partitioned income table with its declared schema (empty if it has no rows)."""
+    return spark.read.schema(MONTHLY_INCOME).parquet(path).select(*INCOME_COLUMNS)
 
 
 def load_settlement_batch(spark: SparkSession, batch: SettlementBatch, income_path: str,
@@ -146,14 +153,16 @@ def load_settlement_batch(spark: SparkSession, batch: SettlementBatch, income_pa
 
     staged = batch.settlements()
     touched = (staged.select(F.trunc("date", "month").alias("month")).distinct())
-    stored = spark.read.parquet(income_path)
+    stored = spark.read.schema(MONTHLY_INCOME).parquet(income_path)
     # The touched months are bounded by the calendar (a few per year of
     # history), so broadcasting them is safe at any data size.
     current = stored.join(F.broadcast(touched), "month", "left_semi").select(*INCOME_COLUMNS)
     merged = (_with_month(income_merge.upsert_income(current, staged))
               .sortWithinPartitions("month", "username", "store_account_id", "date"))
     merged.write.mode("overwrite").partitionBy("month").parquet(merged_path)
-    _overwrite_months(spark.read.parquet(merged_path), income_path)
+    # Read back with the declared schema: a batch without ok files writes no
+    # month at all, and then replaces none.
+    _overwrite_months(spark.read.schema(MONTHLY_INCOME).parquet(merged_path), income_path)
     return read_income_table(spark, income_path)
 
 
@@ -174,7 +183,7 @@ def backfill_income(spark: SparkSession, batch: SettlementBatch, income_path: st
     """
     rebuilt = income_merge.rebuild_income(batch.settlements())
     _overwrite_months(_with_month(rebuilt), income_path)
-    return spark.read.parquet(income_path).select(
+    return spark.read.schema(MONTHLY_INCOME).parquet(income_path).select(
         "uniqueid", "username", "store_account_id", "date", "store_name", "account_name",
         "net_income")
 

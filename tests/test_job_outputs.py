@@ -86,3 +86,22 @@ def test_batch_load_rerun_leaves_the_same_table(spark, tables_odd):
                                          os.path.join(work, "run2"))
     assert_same_rows(again, first)
     assert_same_rows(again, duck(ingest.LOAD_SETTLEMENT_BATCH_SQL, tables_odd))
+
+
+def test_batch_without_ok_files_changes_nothing(spark, tables_01):
+    from pasarlytics.plans import ingest
+    from pasarlytics.operators.settlements import SettlementBatch
+    from tests.support import assert_same_rows
+
+    work = tempfile.mkdtemp(prefix="empty-")
+    t = Tables(spark, tables_01)
+    income_path = os.path.join(work, "income")
+    ingest.write_income_table(t.income(), income_path)
+    # Only files whose store is on an unsupported marketplace: nothing decodes.
+    unsupported = (t.manifest().join(t.stores(), ["username", "store_account_id"])
+                   .where(~F.lower("store_name").isin("shopee", "tokopedia", "tiktok"))
+                   .select("path"))
+    batch = SettlementBatch(t.sheet_rows().join(unsupported, "path", "left_semi"),
+                            t.manifest(), t.stores())
+    out = ingest.load_settlement_batch(spark, batch, income_path, os.path.join(work, "run"))
+    assert_same_rows(out, t.income().toPandas())
