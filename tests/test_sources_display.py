@@ -31,3 +31,15 @@ def test_parse_rupiah_round_trip(spark):
                                "text string")
     got = [r.a for r in df.select(display.parse_rupiah(F.col("text")).alias("a")).collect()]
     assert [None if g is None else int(g) for g in got] == [1234, -1234, None, 1000, None]
+
+
+def test_parsed_rupiah_equals_amount_rounded_half_even(spark, tables_01):
+    from pasarlytics.operators import compare
+    from pasarlytics.plans.display import format_income
+
+    comparison = compare.income_month_to_date(Tables(spark, tables_01).income(), "2024-11-15")
+    shown = format_income(comparison).join(comparison, ["username", "store_account_id"])
+    for text, amount in (("current_text", "current_value"), ("previous_text", "previous_value"),
+                         ("diff_text", "diff")):
+        bad = shown.where(display.parse_rupiah(F.col(text)) != F.bround(F.col(amount), 0))
+        assert bad.count() == 0
