@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pasarlytics.functions.ids import stable_id
+from pasarlytics.session import work_dir
 
 ADD, RENAME, DELETE = "add", "rename", "delete"
 
@@ -424,6 +425,8 @@ def request_components(requests: DataFrame, checkpoint: bool = True) -> DataFram
     changes. Rounds equal the longest chain of linked keys.
     Returns username, key, component.
     """
+    if checkpoint:
+        work_dir(requests.sparkSession)
     keys = touched_keys(requests)
     renames = (requests.where(F.col("action") == RENAME)
                .select("username", F.lower("store_account_id").alias("a"),
@@ -524,6 +527,8 @@ def follow_renames(applied: DataFrame, checkpoint: bool = True) -> DataFrame:
     Returns one row per (username, old_id) starting at its latest applied
     rename: current_id and steps.
     """
+    if checkpoint:
+        work_dir(applied.sparkSession)
     arrivals = applied.select("username", F.col("new_id").alias("id"),
                               F.col("request_seq").alias("seq"),
                               F.lit(True).alias("_arrival"))

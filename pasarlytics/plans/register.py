@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pasarlytics.operators import register as R
 from pasarlytics.plans.ingest import read_income_table, write_income_table
-from pasarlytics.session import run_dir
+from pasarlytics.session import run_dir, work_dir
 from pasarlytics.sources.tables import Tables, tables_of
 
 
@@ -112,6 +112,7 @@ def run_store_delete_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replayed_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ordered replay of all requests, checkpointed once for its several readers."""
+    work_dir(spark)
     return R.replay_requests(tables.requests(), tables.stores()).checkpoint()
 
 
