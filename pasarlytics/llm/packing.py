@@ -65,7 +65,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0,
         F.sum(F.octet_length("ids") / ID_BYTES).cast("long").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    placed = encoded.join(bases, "part").select(
+    # One row a task, so the totals are small for any table and the ids stay where they are.
+    placed = encoded.join(F.broadcast(bases), "part").select(
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("at"), "ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

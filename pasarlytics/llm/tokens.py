@@ -13,13 +13,16 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 ID_BYTES = 4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+COMMON_TOKENS = 2
+HOLE = b"?"  # no ids have this length
 MARK = "\x01"
 
 
@@ -67,32 +70,34 @@ class TextEncoder:
         if self.kind == "whole":
             return [self._whole(text) for text in texts]
         if len(self.words) > CACHED_WORDS:
-            self.words = {"": b""}
-        heads, split = [], []
+            self._forget()
+        out: list[bytes | list[bytes]] = []
+        holes = []
         for text in texts:
-            words = None if self._needs_whole(text) else text.split(" ")
-            if words and self.kind == "spaced":
-                heads.append(self._whole(words[0]))
-                words[0] = ""
-            else:
-                heads.append(b"")
-            split.append(words)
-        found = [None if words is None else list(map(self.words.get, words)) for words in split]
-        new = set()
-        for words, ids in zip(split, found):
-            if ids is not None and None in ids:
-                new.update(word for word, known in zip(words, ids) if known is None)
-        if new:
-            self._learn(list(new))
-        out = []
-        for text, head, words, ids in zip(texts, heads, split, found):
-            if ids is None:
+            if self._needs_whole(text):
                 out.append(self._whole(text))
-            else:
-                if None in ids:
-                    ids = map(self.words.__getitem__, words)
-                out.append(head + b"".join(ids))
-        return out
+                continue
+            words = text.split(" ")
+            head = b""
+            if self.kind == "spaced":
+                head, words[0] = self._whole(words[0]), ""
+            ids = list(map(self.words.get, words, repeat(HOLE)))
+            ids[0] = head or ids[0]
+            at = -1
+            for _ in range(ids.count(HOLE)):
+                at = ids.index(HOLE, at + 1)
+                holes.append((ids, at, words[at]))
+            out.append(ids)
+        self._learn(list({word for _, _, word in holes}))
+        for ids, at, word in holes:
+            ids[at] = self.words[word]
+        return [ids if isinstance(ids, bytes) else b"".join(ids) for ids in out]
+
+    def _forget(self) -> None:
+        """Keep words of few tokens, for those are the common ones."""
+        self.words = {word: ids for word, ids in self.words.items() if len(ids) <= COMMON_TOKENS * ID_BYTES}
+        if len(self.words) > CACHED_WORDS // 2:
+            self.words = {"": b""}
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -104,6 +109,8 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call and cut the ids where a word begins."""
+        if not words:
+            return
         if self.kind == "spaced":
             raw = self._whole(" " + " ".join(words))
             ids = np.frombuffer(raw, dtype="<u4")
