@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 
 from pasarlytics.schemas import MONEY
 
+# Single amounts before they are summed.
+AMOUNT = "decimal(30,10)"
+
 # Settlement amounts: an optional minus, digits, and optionally a point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # General numeric text: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The four date layouts marketplaces export, with two-digit fields:
 # yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, yyyy/MM/dd, yyyy/MM/dd HH:mm:ss.
 SETTLEMENT_DATE = (
     r"^[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2})"
-    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 )
 
 
 def plain_decimal(text: Column) -> Column:
-    """A settlement amount: the number when the text is a plain decimal, else null."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(MONEY))
+    """A settlement amount: the number when the text is a plain decimal, else null.
+
+    Digits beyond a cent are kept, for amounts are rounded only after they are summed.
+    """
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(AMOUNT))
 
 
 def coerce_amount(text: Column) -> Column:
@@ -66,8 +72,8 @@ def is_blank_cell(text: Column) -> Column:
 
 # Two layouts that normalise to month/day/year text: a date-time with dashes
 # and colons, or a date with slashes; fields may have one or two digits.
-_DASHED_DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-_SLASHED_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
+_DASHED_DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+_SLASHED_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
 
 
 def normalize_date_text(text: Column) -> Column:

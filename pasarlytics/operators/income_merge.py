@@ -24,12 +24,13 @@ INCOME_COLUMNS = ["uniqueid", "username", "date", "store_account_id", "store_nam
 
 
 def winning_days(staged: DataFrame) -> DataFrame:
-    """Per day key, the staged row of the latest file.
+    """Per day key, the staged row of the latest file; of equally late ones, that with the last path.
 
     ``max_by`` is an ordinary aggregate, so the reduction runs partially on
     each map task before the shuffle; a hot key never gathers all its rows.
     """
-    best = F.max_by(F.struct("net_income", "store_name", "account_name", "file_seq"), "file_seq")
+    best = F.max_by(F.struct("net_income", "store_name", "account_name", "file_seq"),
+                    F.struct(*[name for name in ("file_seq", "path") if name in staged.columns]))
     return (staged.groupBy(*DAY_KEY).agg(best.alias("_w"))
             .select(*DAY_KEY,
                     F.col("_w.net_income").cast(MONEY_SUM).alias("net_income"),

@@ -319,7 +319,7 @@ class _TenantRegister:
                 outcome = REJECTED_UNKNOWN
         else:
             outcome = "rejected_action"
-        return {"kind": "outcome", "request_seq": req["request_seq"], "username": self.username,
+        return {"kind": "outcome", "request_seq": req["seq"], "username": self.username,
                 "action": action, "outcome": outcome, "store_account_id": sid,
                 "old_store_account_id": req["store_account_id"]}
 

@@ -206,16 +206,18 @@ class SettlementBatch:
         self._days = days
 
     def materialize(self, spark, path: str) -> None:
-        """Write the per-file routes and the day rows under ``path`` and read them back.
+        """Write the per-file routes and layouts and the day rows under ``path`` and read them back.
 
-        Both are small (one row per file, one per file and day); every later
+        All are small (one row per file, one per file and day); every later
         output of the batch (status, settlements, merge) then reads them
         instead of decoding the sheet rows again.
         """
         routes = self.routes
         routes.write.mode("overwrite").parquet(f"{path}/routes")
         self.routes = spark.read.schema(routes.schema).parquet(f"{path}/routes")
-        self._layouts = None
+        layouts = self._build_layouts()
+        layouts.write.mode("overwrite").parquet(f"{path}/layouts")
+        self._layouts = spark.read.schema(layouts.schema).parquet(f"{path}/layouts")
         days = self.day_rows()
         days.write.mode("overwrite").parquet(f"{path}/days")
         self._days = spark.read.schema(days.schema).parquet(f"{path}/days")
@@ -230,7 +232,7 @@ class SettlementBatch:
 
     def _build_layouts(self) -> DataFrame:
         routed = (self.routes
-                  .where(F.col("in_manifest") & (F.col("store_matches") == 1)
+                  .where(F.col("in_manifest") & (F.col("store_matches") == 1) & ~F.col("has_error")
                          & F.col("marketplace").isin(*MARKETPLACES))
                   .select("path", "marketplace",
                           _by_marketplace(lambda l: F.lit(l.sheet)).alias("sheet")))

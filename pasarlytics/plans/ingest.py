@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pasarlytics import schemas
 from pasarlytics.operators import income_merge
 from pasarlytics.operators.settlements import (
-    SHOPEE, TIKTOK, TOKOPEDIA, SettlementBatch, promote_header)
+    PARSE_ERROR, SHOPEE, TIKTOK, TOKOPEDIA, SettlementBatch, promote_header)
 from pasarlytics.plans import defaults as D
 from pasarlytics.session import run_dir
 from pasarlytics.sources.tables import tables_of
@@ -55,9 +55,22 @@ def run_tiktok_daily_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_of(spark, tables_dir).daily_income(TIKTOK)
 
 
+def write_file_status(spark: SparkSession, batch: SettlementBatch, path: str) -> DataFrame:
+    """Write one outcome per landed file, and the cell rows of files that failed, under ``path``.
+
+    Returns the stored ``file_status``; ``failed_rows`` holds all rows of files that
+    could not be read, so that they can be mended and loaded again.
+    """
+    batch.status().write.parquet(f"{path}/file_status")
+    status = spark.read.schema(batch.status().schema).parquet(f"{path}/file_status")
+    failed = status.where(F.col("outcome") == PARSE_ERROR).select("path")
+    batch.sheet_rows.join(failed, "path", "left_semi").write.parquet(f"{path}/failed_rows")
+    return status
+
+
 def run_ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One outcome per landed file: ok, empty, unmapped, unsupported or parse_error."""
-    return batch_of(spark, tables_dir).status()
+    return write_file_status(spark, batch_of(spark, tables_dir), run_dir(spark, "ingest_status"))
 
 
 def run_ingest_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,8 +89,11 @@ def run_ingest_summary(spark: SparkSession, tables_dir: str, path: str | None =
 
 
 def run_upsert_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every ok file's days into a new copy of the income table and return it."""
     staged = batch_of(spark, tables_dir).settlements()
-    return income_merge.upsert_income(tables_of(spark, tables_dir).income(), staged)
+    path = f"{run_dir(spark, 'upsert_income')}/income"
+    write_income_table(income_merge.upsert_income(tables_of(spark, tables_dir).income(), staged), path)
+    return read_income_table(spark, path)
 
 
 def run_income_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,14 +191,14 @@ def run_load_settlement_batch(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def backfill_income(spark: SparkSession, batch: SettlementBatch, income_path: str) -> DataFrame:
-    """Rebuild the income table at ``income_path`` from every landed file.
+    """Build a new income table at ``income_path`` from every landed file.
 
-    Each month partition is written whole from the files, so a stopped run
-    is resumed by running it again: months already written are replaced by
-    identical rows.
+    Stored income has no part in it, so the path must not hold a table yet:
+    months that no file settles would stay in it. Readers move to the new table
+    once it is complete; a stopped run is repeated with another path.
     """
     rebuilt = income_merge.rebuild_income(batch.settlements())
-    _overwrite_months(_with_month(rebuilt), income_path)
+    _with_month(rebuilt).write.mode("error").partitionBy("month").parquet(income_path)
     return spark.read.schema(MONTHLY_INCOME).parquet(income_path).select(
         "uniqueid", "username", "store_account_id", "date", "store_name", "account_name",
         "net_income")
@@ -248,9 +264,9 @@ counted AS (
       '[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2})( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
       THEN CAST(try_strptime(replace(substr(dtext, 1, 10), '/', '-'), '%Y-%m-%d') AS DATE) END AS d,
     CASE WHEN regexp_full_match(atext, '-?[0-9]+(\.[0-9]+)?')
-      THEN TRY_CAST(atext AS DECIMAL(18,2)) END AS amt,
+      THEN TRY_CAST(atext AS DECIMAL(30,10)) END AS amt,
     CASE WHEN regexp_full_match(ftext, '-?[0-9]+(\.[0-9]+)?')
-      THEN TRY_CAST(ftext AS DECIMAL(18,2)) END AS fee
+      THEN TRY_CAST(ftext AS DECIMAL(30,10)) END AS fee
   FROM data
   WHERE (mp <> 'tokopedia'
          OR kind IN ('Biaya Layanan Power Merchant', 'Biaya Layanan Bebas Ongkir Power Merchant'))
@@ -276,7 +292,8 @@ status AS (
 settled AS (
   SELECT d.path, r.file_seq, r.owner AS username, r.store_account_id, r.store_name,
          r.account_name, d.date, d.net_income
-  FROM days d JOIN routes r ON r.path = d.path),
+  FROM days d JOIN routes r ON r.path = d.path
+  JOIN status s ON s.path = d.path AND s.outcome = 'ok'),
 winners AS (
   SELECT username, store_account_id, date, arg_max(net_income, file_seq) AS net_income,
          arg_max(store_name, file_seq) AS store_name,

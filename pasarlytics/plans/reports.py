@@ -184,22 +184,33 @@ def _typed(columns):
 
 
 def overview_report(income: DataFrame, metrics: DataFrame,
-                    types: Sequence[str] = D.REPORT_METRICS) -> DataFrame:
+                    types: Sequence[str] = D.REPORT_METRICS, start=None, end=None,
+                    accounts: Sequence[str] | None = None) -> DataFrame:
     """Daily total income, income per account and metric series per tenant.
 
     The range of every section is the tenant's own first to last income
-    date. Income rows always lie in it, so the income sections need no
-    filter; metric rows are joined to the months of each tenant's range and
-    then kept when their date lies inside it.
+    date, within ``start`` and ``end`` where given. ``accounts`` selects rows of
+    store income and metrics; total income always covers all accounts.
+
+    Income is read and summed once, per account and day; the daily totals and
+    the tenants' ranges come from those sums. Metric rows are joined to the
+    months of each tenant's range and then kept when their date lies inside it.
     """
-    total = (income.groupBy("username", "date")
-             .agg(F.sum("net_income").cast(MONEY_SUM).alias("value"))
+    def in_range(df: DataFrame) -> DataFrame:
+        for given, beyond in ((start, F.col("date") < F.lit(start)), (end, F.col("date") > F.lit(end))):
+            df = df.where(~beyond) if given is not None else df
+        return df
+
+    def selected(df: DataFrame) -> DataFrame:
+        return df.where(F.col("store_account_id").isin(list(accounts))) if accounts else df
+
+    days = (in_range(income).groupBy("username", "store_account_id", "date")
+            .agg(F.sum("net_income").cast(MONEY_SUM).alias("value")))
+    total = (days.groupBy("username", "date").agg(F.sum("value").cast(MONEY_SUM).alias("value"))
              .withColumn("store_account_id", F.lit(None).cast("string"))
              .withColumn("section", F.lit("total_income")))
-    by_account = (income.groupBy("username", "store_account_id", "date")
-                  .agg(F.sum("net_income").cast(MONEY_SUM).alias("value"))
-                  .withColumn("section", F.lit("store_income")))
-    bounds = series.income_date_range(income).where(F.col("first_date").isNotNull())
+    by_account = selected(days).withColumn("section", F.lit("store_income"))
+    bounds = series.income_date_range(days).where(F.col("first_date").isNotNull())
     # One row per tenant and month of its range (tenants x calendar months):
     # joining on (username, month) spreads a hot tenant's metric rows over
     # its months instead of gathering them under one key.
@@ -207,7 +218,7 @@ def overview_report(income: DataFrame, metrics: DataFrame,
         "username", "first_date", "last_date",
         F.explode(F.sequence(F.trunc("first_date", "month"), F.trunc("last_date", "month"),
                              F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    metric = (metrics.where(F.col("type").isin(list(types)))
+    metric = (selected(in_range(metrics.where(F.col("type").isin(list(types)))))
               .withColumn("month", F.trunc("date", "month"))
               .join(months, ["username", "month"])
               .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
@@ -218,9 +229,10 @@ def overview_report(income: DataFrame, metrics: DataFrame,
         "section", "username", "store_account_id", "date", "value")
 
 
-def run_overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_overview_report(spark: SparkSession, tables_dir: str, start=None, end=None,
+                        accounts: Sequence[str] | None = None) -> DataFrame:
     t = tables_of(spark, tables_dir)
-    return overview_report(t.income(), t.metrics())
+    return overview_report(t.income(), t.metrics(), start=start, end=end, accounts=accounts)
 
 
 def run_current_month_report(spark: SparkSession, tables_dir: str,

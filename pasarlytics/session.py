@@ -9,6 +9,7 @@ register it as the checkpoint folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -17,32 +18,41 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "pasarlytics") -> SparkSession:
-    """A session configured as the jobs expect: UTC, ANSI, adaptive execution."""
-    return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    """A session configured as the jobs expect: UTC, adaptive execution, Arrow.
+
+    Master and shuffle partitions stay as ``spark-submit`` or the cluster's
+    configuration set them, unless the caller names others.
+    """
+    builder = (
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Reads ``spark.checkpoint.dir`` (session conf, then the context). If neither
-    is set, a private folder is created and registered as checkpoint folder.
+    is set, a local session gets a private folder; on a cluster, where executors
+    could not see one, that is an error.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="pasarlytics-")
         sc.setCheckpointDir(path)
         spark.conf.set(CHECKPOINT_KEY, path)

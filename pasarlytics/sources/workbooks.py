@@ -86,11 +86,8 @@ def _serial_to_text(raw: str, date1904: bool) -> str:
 class Workbook:
     """A read-only view of one xlsx archive."""
 
-    def __init__(self, content: bytes, max_bytes: int):
+    def __init__(self, content: bytes):
         self.zip = zipfile.ZipFile(io.BytesIO(content))
-        total = sum(i.file_size for i in self.zip.infolist())
-        if total > max_bytes:
-            raise ValueError(f"decompressed size {total} exceeds {max_bytes}")
         self.shared = self._shared_strings()
         self.date_styles, self.date1904 = self._date_styles()
         self.sheets = self._sheet_paths()
@@ -152,6 +149,8 @@ class Workbook:
             return v.text
         if kind == "b":
             return "TRUE" if v.text == "1" else "FALSE"
+        if kind == "d":  # an ISO date, with or without a time
+            return re.sub(r"(\.\d+)?Z?$", "", v.text).replace("T", " ")
         if int(c.get("s", "0")) in self.date_styles:
             return _serial_to_text(v.text, self.date1904)
         return _number_text(v.text)
@@ -183,29 +182,30 @@ class Workbook:
                 yield row_no, cells
 
 
-def decode_workbook(path: str, content: bytes, sheets: tuple[str, ...] | None,
-                    max_bytes: int) -> list[dict]:
-    """Rows of the wanted sheets of one workbook, or a single error row.
+def decode_workbook(path: str, content: bytes, sheets: tuple[str, ...] | None) -> Iterator[dict]:
+    """Rows of the wanted sheets of one workbook, one at a time.
 
-    A file that fails part-way yields only its error row: rows are collected
-    per file before any is returned, so a file never contributes partial rows.
+    If it turns out to be damaged, a last row holds the error; jobs leave out
+    every file that has one. A workbook without rows in these sheets yields one
+    row with its path alone, so that the file is known.
     """
+    def row(sheet=None, row_no=None, cells=None, error=None) -> dict:
+        return {"path": path, "sheet": sheet, "row_no": row_no, "cells": cells, "error": error}
+
+    found = False
     try:
-        book = Workbook(content, max_bytes)
-        out = []
+        book = Workbook(content)
         for name in book.sheets:
-            if sheets is not None and name not in sheets:
-                continue
-            for row_no, cells in book.rows(name):
-                out.append({"path": path, "sheet": name, "row_no": row_no, "cells": cells,
-                            "error": None})
-        return out
+            if sheets is None or name in sheets:
+                for row_no, cells in book.rows(name):
+                    found = True
+                    yield row(name, row_no, cells)
+        if not found:
+            yield row()
     except zipfile.BadZipFile:
-        return [{"path": path, "sheet": None, "row_no": None, "cells": None,
-                 "error": "not a valid xlsx archive"}]
+        yield row(error="not a valid xlsx archive")
     except Exception as exc:
-        return [{"path": path, "sheet": None, "row_no": None, "cells": None,
-                 "error": f"{type(exc).__name__}: {exc}"[:500]}]
+        yield row(error=f"{type(exc).__name__}: {exc}")
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
@@ -218,7 +218,7 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     })
 
 
-def _decoder(sheets: tuple[str, ...] | None, max_bytes: int, strip_prefix: str,
+def _decoder(sheets: tuple[str, ...] | None, strip_prefix: str,
              chunk_rows: int = 10_000):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[dict] = []
@@ -227,7 +227,7 @@ def _decoder(sheets: tuple[str, ...] | None, max_bytes: int, strip_prefix: str,
                 local = re.sub(r"^file:/*", "/", path)
                 name = (local[len(strip_prefix):]
                         if strip_prefix and local.startswith(strip_prefix) else path)
-                for row in decode_workbook(name, bytes(content), sheets, max_bytes):
+                for row in decode_workbook(name, bytes(content), sheets):
                     rows.append(row)
                     if len(rows) >= chunk_rows:
                         yield _frame(rows)
@@ -243,7 +243,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def scan_workbooks(spark: SparkSession, folder: str, sheets: tuple[str, ...] | None = None,
-                   max_bytes: int = 512 * 1024 * 1024, relative_to: str | None = None) -> DataFrame:
+                   relative_to: str | None = None) -> DataFrame:
     """Decode every ``*.xlsx`` under ``folder``; keep only ``sheets`` when given.
 
     ``relative_to`` (a folder) is stripped from the front of each file's path
@@ -258,7 +258,7 @@ def scan_workbooks(spark: SparkSession, folder: str, sheets: tuple[str, ...] | N
     prefix = ""
     if relative_to:
         prefix = re.sub(r"^file:/*", "/", relative_to).rstrip("/") + "/"
-    return files.mapInPandas(_decoder(tuple(sheets) if sheets else None, max_bytes, prefix),
+    return files.mapInPandas(_decoder(tuple(sheets) if sheets else None, prefix),
                              SHEET_ROW)
 
 

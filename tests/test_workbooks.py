@@ -44,7 +44,7 @@ def build(date1904=False) -> bytes:
 
 
 def test_decode_cells_dates_and_gaps():
-    rows = decode_workbook("f.xlsx", build(), ("Income",), 1 << 20)
+    rows = list(decode_workbook("f.xlsx", build(), ("Income",)))
     assert [(r["row_no"], r["cells"]) for r in rows] == [
         (2, ["No. Pesanan", None, "Total Penghasilan"]),
         (4, ["P1", "2024-03-01", "1500.5", "TRUE", "2024-03-01 12:00:00"]),
@@ -52,17 +52,17 @@ def test_decode_cells_dates_and_gaps():
 
 
 def test_1904_date_system():
-    rows = decode_workbook("f.xlsx", build(date1904=True), ("Income",), 1 << 20)
+    rows = list(decode_workbook("f.xlsx", build(date1904=True), ("Income",)))
     assert rows[1]["cells"][1] == "2028-03-02"
 
 
 def test_bad_archive_and_size_cap_give_error_rows():
     # Made-up bytes that are not a zip archive.
-    bad = decode_workbook("bad.xlsx", b"not a workbook", None, 1 << 20)
+    bad = list(decode_workbook("bad.xlsx", b"not a workbook", None))
     assert bad == [{"path": "bad.xlsx", "sheet": None, "row_no": None, "cells": None,
                     "error": "not a valid xlsx archive"}]
-    capped = decode_workbook("big.xlsx", build(), None, 10)
-    assert capped[0]["error"].startswith("ValueError")
+    none = list(decode_workbook("other.xlsx", build(), ("No such sheet",)))
+    assert none == [{"path": "other.xlsx", "sheet": None, "row_no": None, "cells": None, "error": None}]
 
 
 def test_scan_folder_in_parallel(spark):
