@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 ID_BYTES = 4
 CACHED_WORDS = 300_000
 COMMON_TOKENS = 2
+WORDS_A_CALL = 500  # the tokenizer slows down on longer texts
 HOLE = b"?"  # no ids have this length
 MARK = "\x01"
 
@@ -88,7 +89,9 @@ class TextEncoder:
                 at = ids.index(HOLE, at + 1)
                 holes.append((ids, at, words[at]))
             out.append(ids)
-        self._learn(list({word for _, _, word in holes}))
+        new = list({word for _, _, word in holes})
+        for start in range(0, len(new), WORDS_A_CALL):
+            self._learn(new[start:start + WORDS_A_CALL])
         for ids, at, word in holes:
             ids[at] = self.words[word]
         return [ids if isinstance(ids, bytes) else b"".join(ids) for ids in out]
@@ -109,8 +112,6 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call and cut the ids where a word begins."""
-        if not words:
-            return
         if self.kind == "spaced":
             raw = self._whole(" " + " ".join(words))
             ids = np.frombuffer(raw, dtype="<u4")
