@@ -29,7 +29,7 @@ FOLDS = 5
 THRESHOLD = 0.3
 RANGES = 12
 STEPS = 400
-PULL = 1.0
+PULL = 0.3
 LETTER, UPPER, DIGIT, SPACE, LINE, POINT, SIGN = range(7)
 KINDS = np.full(256, LETTER, np.uint8)
 for _first, _last, _kind in ((0, 32, SPACE), (33, 47, SIGN), (48, 57, DIGIT), (58, 64, SIGN), (65, 90, UPPER),
