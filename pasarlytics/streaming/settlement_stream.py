@@ -1,34 +1,31 @@
 """Continuous settlement load.
 
-Decoded sheet rows and manifest rows land over time in two folders. One
-streaming query reads both as file streams with declared schemas and, for
-each micro-batch, does the following:
-
-1. Adds the batch's rows and manifest rows to the pending backlog left by
-   the previous batch: the rows and manifest rows of files not yet decided.
-2. Finds the files that are now complete (their rows and their manifest row
-   have both arrived) and have no status yet. Rows of already decided files
-   (re-deliveries) are dropped.
-3. Decodes them with the batch decoder and folds their day rows into
-   ``sources``, the winning file per (username, store_account_id, date) by
-   the largest ``file_seq``. The order in which files arrive never matters,
-   and a file for days months old simply touches an old month.
-4. Rebuilds every touched month of the income table as the batch merge of the
-   base income snapshot with ``sources``. The same inputs always give the
-   same month, so stored income ends equal to the one-shot batch load.
-5. Writes the files' status rows, then the new backlog as version
-   ``<batch_id>``. Status rows mark files as done: after a stop, a file
-   without status is merged again, which changes nothing.
-
-Each micro-batch reads only its own rows, the backlog and the per-file status
-table, so its cost does not grow with the history of landed rows. Progress
-lives in the query checkpoint, so a restarted query resumes at the first
-uncommitted micro-batch and reads the backlog version of the batch before it.
+Decoded sheet rows and manifest rows land over time in two folders, in any
+order and split in any way. One streaming query reads both as file streams with
+declared schemas. For each micro-batch it
+
+1. keeps the arrived rows, under the number of the micro-batch;
+2. takes every file of which something arrived, together with what earlier
+   micro-batches kept of it, and decodes it as the batch load does. So rows that
+   arrive late correct the file's days, and an error row withdraws them;
+3. stores the file's outcome and days. Of several decodes of a file, the last counts;
+4. merges the income table as it was at the start with the current days of each
+   touched month, and stores that month as a new version.
+
+A micro-batch writes only to folders of its own number and replaces nothing
+else. One that was stopped part-way runs again under the same number and writes
+them anew, so a stop at any point loses and repeats nothing. Its version list
+comes last: readers see a month's new version only when it is complete.
+
+A micro-batch reads its own rows, the earlier micro-batches that hold rows of the
+same files, the touched months, and the list of files (one narrow row per file and
+decode).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,28 +38,22 @@ EVENT = T.StructType(
     + [f for f in schemas.SHEET_ROWS.fields]
     + [f for f in schemas.MANIFEST.fields if f.name not in ("path", "username")])
 
-STATUS = T.StructType([
+BATCH = T.StructField("batch_id", T.LongType())
+MONTH = T.StructField("month", T.DateType())
+
+# A file of which only the manifest row has arrived has no outcome yet.
+FILES = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("username", T.StringType()),
     T.StructField("store_account_id", T.StringType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("days", T.IntegerType()),
+    T.StructField("months", T.ArrayType(T.DateType())),
 ])
+STATUS_COLUMNS = ("path", "username", "store_account_id", "outcome", "days")
 
-SOURCES = T.StructType([
-    T.StructField("username", T.StringType()),
-    T.StructField("store_account_id", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("net_income", schemas.MONEY_SUM),
-    T.StructField("store_name", T.StringType()),
-    T.StructField("account_name", T.StringType()),
-    T.StructField("file_seq", T.LongType()),
-])
-
-
-READY = T.StructType([T.StructField("path", T.StringType())])
-
-STAGED = T.StructType([
+# A row without date says that the file was decoded again and may lack days it had in that month.
+DAYS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("file_seq", T.LongType()),
     T.StructField("username", T.StringType()),
@@ -74,17 +65,8 @@ STAGED = T.StructType([
 ])
 
 
-def _monthly(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("month", T.DateType())])
-
-
-def _batched(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-
-
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
+    return T.StructType([*schema.fields, *fields])
 
 
 class SettlementStream:
@@ -95,133 +77,123 @@ class SettlementStream:
         self.spark = spark
         self.stores = stores
         self.state = state_dir.rstrip("/")
-        self.pending_path = f"{self.state}/pending"
-        self.status_path = f"{self.state}/file_status"
-        self.sources_path = f"{self.state}/sources"
-        self.base_path = f"{self.state}/base_income"
-        self.income_path = f"{self.state}/income"
-        self.staging = f"{self.state}/staging"
         self.checkpoint = f"{self.state}/checkpoint"
         self._base_income = base_income
 
     # -- tables ------------------------------------------------------------
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _pending(self, version: int) -> tuple[DataFrame, DataFrame]:
-        root = f"{self.pending_path}/{version}"
-        return (self._read(f"{root}/rows", schemas.SHEET_ROWS),
-                self._read(f"{root}/manifest", schemas.MANIFEST))
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.state}/{name}")
 
-    def _write_pending(self, version: int, rows: DataFrame, manifest: DataFrame) -> None:
-        root = f"{self.pending_path}/{version}"
-        rows.select(*schemas.SHEET_ROWS.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{root}/rows")
-        manifest.select(*schemas.MANIFEST.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{root}/manifest")
+    def _write(self, df: DataFrame, name: str, batch_id: int, by_month: bool = False) -> None:
+        writer = df.write.mode("overwrite")
+        if by_month:
+            writer = writer.partitionBy("month")
+        writer.parquet(f"{self.state}/{name}/batch_id={batch_id}")
 
-    def file_status(self) -> DataFrame:
-        return self._read(self.status_path, _batched(STATUS)).drop("batch_id")
+    def _versions(self) -> DataFrame:
+        """The latest version of each month; bounded by the calendar."""
+        return (self._read("versions", _with(T.StructType([MONTH]), BATCH))
+                .groupBy("month").agg(F.max("batch_id").alias("batch_id")))
 
     def income(self) -> DataFrame:
-        return self._read(self.income_path, _monthly(schemas.INCOME)) \
-            .select(*income_merge.INCOME_COLUMNS)
+        """The stored income table: merged months, and all others as they were at the start."""
+        versions = F.broadcast(self._versions())
+        merged = self._read("income", _with(schemas.INCOME, BATCH, MONTH)).join(
+            versions, ["batch_id", "month"], "left_semi")
+        untouched = self._read("base_income", _with(schemas.INCOME, MONTH)).join(
+            versions, "month", "left_anti")
+        return merged.select(*income_merge.INCOME_COLUMNS).unionByName(
+            untouched.select(*income_merge.INCOME_COLUMNS))
 
-    def _sources(self) -> DataFrame:
-        return self._read(self.sources_path, _monthly(SOURCES))
+    def status(self) -> DataFrame:
+        """The outcome of every landed file by all that has arrived of it."""
+        last = F.max_by(F.struct(*STATUS_COLUMNS), "batch_id").alias("last")
+        return (self._read("files", _with(FILES, BATCH)).groupBy("path").agg(last)
+                .select("last.*").where(F.col("outcome").isNotNull()))
 
     def initialise(self) -> None:
-        """Create empty state tables, the empty backlog and seed the income table once."""
-        (self.spark.createDataFrame([], _batched(STATUS)).write.mode("ignore")
-         .partitionBy("batch_id").parquet(self.status_path))
-        empty_rows = self.spark.createDataFrame([], schemas.SHEET_ROWS)
-        empty_files = self.spark.createDataFrame([], schemas.MANIFEST)
-        for name, df in (("rows", empty_rows), ("manifest", empty_files)):
-            df.write.mode("ignore").parquet(f"{self.pending_path}/-1/{name}")
-        months = F.trunc("date", "month").alias("month")
-        (self.spark.createDataFrame([], SOURCES).select("*", months)
-         .write.mode("ignore").partitionBy("month").parquet(self.sources_path))
-        base = self._base_income.select(*income_merge.INCOME_COLUMNS, months)
-        base.write.mode("ignore").partitionBy("month").parquet(self.base_path)
-        self._read(self.base_path, _monthly(schemas.INCOME)).write.mode("ignore") \
-            .partitionBy("month").parquet(self.income_path)
+        """Copy the income table by month, unless an earlier start finished that."""
+        seeded = f"{self.state}/seeded"
+        try:
+            if not self.spark.read.schema("id long").parquet(seeded).isEmpty():
+                return
+        except AnalysisException:
+            pass  # the first start: there is no such folder yet
+        (self._base_income.select(*income_merge.INCOME_COLUMNS, F.trunc("date", "month").alias("month"))
+         .write.mode("overwrite").partitionBy("month").parquet(f"{self.state}/base_income"))
+        for name, schema, by_month in (("files", FILES, False), ("versions", T.StructType([MONTH]), False),
+                                       ("days", _with(DAYS, MONTH), True),
+                                       ("income", _with(schemas.INCOME, MONTH), True)):
+            self._write(self.spark.createDataFrame([], schema), name, -1, by_month)
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(seeded)
 
     # -- one micro-batch ----------------------------------------------------
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        new_rows = events.where(F.col("kind") == "row").select(*schemas.SHEET_ROWS.fieldNames())
-        new_files = events.where(F.col("kind") == "file").select(*schemas.MANIFEST.fieldNames())
-        old_rows, old_files = self._pending(batch_id - 1)
-        done = self.file_status().select("path")
-        rows = old_rows.unionByName(new_rows).join(done, "path", "left_anti")
-        files = old_files.unionByName(new_files).join(done, "path", "left_anti")
-        # Materialise this batch's view of the backlog once; everything below reads it.
-        seen = f"{self.staging}/seen/{batch_id}"
-        rows.write.mode("overwrite").parquet(f"{seen}/rows")
-        files.write.mode("overwrite").parquet(f"{seen}/manifest")
-        rows = self._read(f"{seen}/rows", schemas.SHEET_ROWS)
-        files = self._read(f"{seen}/manifest", schemas.MANIFEST)
-
-        ready = rows.select("path").distinct().join(files.select("path"), "path", "left_semi")
-        ready_path = f"{self.staging}/ready/{batch_id}"
-        ready.write.mode("overwrite").parquet(ready_path)
-        ready = self._read(ready_path, READY)
-        if not ready.isEmpty():
-            batch = SettlementBatch(rows.join(ready, "path", "left_semi"),
-                                    files.join(ready, "path", "left_semi"), self.stores)
-            batch.materialize(self.spark, f"{self.staging}/decoded/{batch_id}")
-            self._merge(batch.settlements(), batch_id)
-            batch.status().write.mode("overwrite") \
-                .parquet(f"{self.status_path}/batch_id={batch_id}")
-        self._write_pending(batch_id, rows.join(ready, "path", "left_anti"),
-                            files.join(ready, "path", "left_anti"))
-
-    def _merge(self, staged: DataFrame, batch_id: int) -> None:
-        staged_path = f"{self.staging}/staged/{batch_id}"
-        staged.write.mode("overwrite").parquet(staged_path)
-        staged = self._read(staged_path, STAGED)
-        if staged.isEmpty():
-            return
-        touched = staged.select(F.trunc("date", "month").alias("month")).distinct()
-        # The touched months are bounded by the calendar, so broadcasting
-        # them is safe however large the tables grow.
-        months = F.broadcast(touched)
-        old = (self._sources().join(months, "month", "left_semi")
-               .select(*SOURCES.fieldNames()))
-        combined = old.unionByName(staged.select(*SOURCES.fieldNames()))
-        winners = income_merge.winning_days(combined).select(*SOURCES.fieldNames())
-        new_sources = f"{self.staging}/sources/{batch_id}"
-        winners.withColumn("month", F.trunc("date", "month")).write.mode("overwrite") \
-            .partitionBy("month").parquet(new_sources)
-        _overwrite_months(self._read(new_sources, _monthly(SOURCES)), self.sources_path)
-
-        base = (self._read(self.base_path, _monthly(schemas.INCOME))
-                .join(months, "month", "left_semi").select(*income_merge.INCOME_COLUMNS))
-        sources = (self._sources().join(months, "month", "left_semi")
-                   .select(*SOURCES.fieldNames()))
-        merged = income_merge.upsert_income(base, sources)
-        new_income = f"{self.staging}/income/{batch_id}"
-        merged.withColumn("month", F.trunc("date", "month")).write.mode("overwrite") \
-            .partitionBy("month").parquet(new_income)
-        _overwrite_months(self._read(new_income, _monthly(schemas.INCOME)), self.income_path)
+        for kind, schema in (("row", schemas.SHEET_ROWS), ("file", schemas.MANIFEST)):
+            self._write(events.where(F.col("kind") == kind).select(*schema.fieldNames()),
+                        f"landed/{kind}", batch_id)
+        self._write(self._arrived(batch_id), "arrived", batch_id)
+        arrived = self._read(f"arrived/batch_id={batch_id}", T.StructType([FILES["path"], FILES["months"], BATCH]))
+        # One number for each micro-batch: small however many rows and files they hold.
+        batches = F.broadcast(arrived.select("batch_id").distinct())
+        paths = arrived.select("path").distinct()
+
+        def landed(kind: str, schema: T.StructType) -> DataFrame:
+            return (self._read(f"landed/{kind}", _with(schema, BATCH)).join(batches, "batch_id", "left_semi")
+                    .join(paths, "path", "left_semi").select(*schema.fieldNames()))
+
+        batch = SettlementBatch(landed("row", schemas.SHEET_ROWS),
+                                landed("file", schemas.MANIFEST).distinct(), self.stores)
+        batch.materialize(self.spark, f"{self.state}/decoded/batch_id={batch_id}")
+        self._store_days(batch.settlements(), arrived, batch_id)
+        self._merge(batch_id)
+        months = (self._read(f"days/batch_id={batch_id}", _with(DAYS, MONTH))
+                  .groupBy("path").agg(F.collect_set("month").alias("months")))
+        self._write(paths.join(batch.status(), "path", "left").join(months, "path", "left")
+                    .select(*FILES.fieldNames()), "files", batch_id)
+
+    def _arrived(self, batch_id: int) -> DataFrame:
+        """Files with news, once for each micro-batch that holds something of them."""
+        paths = [self._read(f"landed/{kind}/batch_id={batch_id}", T.StructType([FILES["path"]]))
+                 for kind in ("row", "file")]
+        now = paths[0].unionByName(paths[1]).distinct()
+        earlier = self._read("files", _with(FILES, BATCH)).where(F.col("batch_id") < batch_id)
+        return (earlier.select("path", "months", "batch_id").join(now, "path", "left_semi")
+                .unionByName(now.withColumn("batch_id", F.lit(batch_id).cast("long")), allowMissingColumns=True))
+
+    def _store_days(self, settled: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        days = settled.select(*DAYS.fieldNames(), F.trunc("date", "month").alias("month"))
+        redone = arrived.select("path", F.explode("months").alias("month")).distinct()
+        self._write(days.unionByName(redone, allowMissingColumns=True), "days", batch_id, by_month=True)
+
+    def _merge(self, batch_id: int) -> None:
+        """Store a new version of every month in which a file of this micro-batch has or had days."""
+        touched = self._read(f"days/batch_id={batch_id}", _with(DAYS, MONTH)).select("month").distinct()
+        months = F.broadcast(touched)  # bounded by the calendar
+        # A file's days of one month, over its decodes: a small group whatever the tables hold.
+        decodes = Window.partitionBy("path", "month")
+        current = (self._read("days", _with(DAYS, BATCH, MONTH)).where(F.col("batch_id") <= batch_id)
+                   .join(months, "month", "left_semi")
+                   .withColumn("_last", F.max("batch_id").over(decodes))
+                   .where((F.col("batch_id") == F.col("_last")) & F.col("date").isNotNull()))
+        base = self._read("base_income", _with(schemas.INCOME, MONTH)).join(months, "month", "left_semi")
+        merged = income_merge.upsert_income(base.select(*income_merge.INCOME_COLUMNS), current)
+        self._write(merged.withColumn("month", F.trunc("date", "month")), "income", batch_id, by_month=True)
+        self._write(touched.coalesce(1), "versions", batch_id)
 
     # -- running -------------------------------------------------------------
 
     def events(self, rows_stream: DataFrame, manifest_stream: DataFrame) -> DataFrame:
         """Both landing streams as one stream of tagged events."""
-        manifest_only = [f.name for f in EVENT.fields
-                         if f.name not in schemas.SHEET_ROWS.fieldNames() and f.name != "kind"]
-        rows = rows_stream.select(F.lit("row").alias("kind"), *schemas.SHEET_ROWS.fieldNames(),
-                                  *[F.lit(None).cast(EVENT[c].dataType).alias(c)
-                                    for c in manifest_only])
-        files = manifest_stream.select(
-            F.lit("file").alias("kind"),
-            *[F.col(c) if c in schemas.MANIFEST.fieldNames()
-              else F.lit(None).cast(EVENT[c].dataType).alias(c)
-              for c in schemas.SHEET_ROWS.fieldNames()],
-            *manifest_only)
-        return rows.unionByName(files)
+        tagged = []
+        for kind, stream in (("row", rows_stream), ("file", manifest_stream)):
+            tagged.append(stream.select(
+                F.lit(kind).alias("kind"),
+                *[F.col(f.name) if f.name in stream.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in EVENT.fields[1:]]))
+        return tagged[0].unionByName(tagged[1])
 
     def start(self, rows_stream: DataFrame, manifest_stream: DataFrame,
               available_now: bool = True, processing_time: str = "1 minute"):
@@ -234,26 +206,6 @@ class SettlementStream:
                   else writer.trigger(processingTime=processing_time))
         return writer.start()
 
-    def settle_unmatched(self, version: int | None = None) -> DataFrame:
-        """Status of files still in the backlog: rows landed, manifest row missing.
-
-        These are the files a batch run reports as unmapped.
-        """
-        rows, files = self._pending(self.last_committed_batch() if version is None else version)
-        return SettlementBatch(rows, files, self.stores).status()
-
-    def last_committed_batch(self) -> int:
-        """The id of the last micro-batch the query checkpoint records as committed."""
-        commits = (self.spark.read.format("text").load(f"{self.checkpoint}/commits")
-                   .select(F.regexp_extract(F.input_file_name(), r"/([0-9]+)$", 1)
-                           .cast("long").alias("batch_id"))
-                   .agg(F.max("batch_id")).first()[0])
-        return -1 if commits is None else int(commits)
-
-    def status(self) -> DataFrame:
-        """Every landed file's outcome: decided files plus those still unmatched."""
-        return self.file_status().unionByName(self.settle_unmatched())
-
 
 def read_landing(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:

@@ -1,10 +1,14 @@
 """The continuous settlement load equals the batch load, whatever the arrival order."""
 
+import datetime as dt
 import os
 import random
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from pasarlytics import schemas
 from pasarlytics.plans import ingest as I
@@ -65,3 +69,56 @@ def test_stream_matches_batch_across_restart(spark, tables_01):
 
     assert_same_rows(stream.income(), duck(I.LOAD_SETTLEMENT_BATCH_SQL, tables_01))
     assert_same_rows(stream.status(), duck(I.INGEST_STATUS_SQL, tables_01))
+
+
+def _rows(path, rows, error=None):
+    table = [{"path": path, "username": "u", "sheet": "Order details", "row_no": n, "cells": cells, "error": None}
+             for n, cells in rows]
+    if error:
+        table.append({"path": path, "username": "u", "sheet": None, "row_no": None, "cells": None, "error": error})
+    return table
+
+
+def test_parts_of_a_file_and_a_stop_between_writes(spark, monkeypatch):
+    """Rows made up for the test: a file in three parts, an error row that withdraws another file."""
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-state-")
+    header = (1, ["Order settled time(UTC)", "Total settlement amount"])
+    stores = spark.createDataFrame(
+        [("r", "u", "TikTok", "a", dt.date(2024, 1, 1), "TikTok_a")], schemas.STORES)
+    base = spark.createDataFrame([("old", "u", dt.date(2024, 3, 1), "TikTok_a", "TikTok", "a", Decimal(7)),
+                                  ("far", "u", dt.date(2023, 3, 1), "TikTok_a", "TikTok", "a", Decimal(5))],
+                                 schemas.INCOME)
+
+    def land(name, schema, rows):
+        spark.createDataFrame([tuple(row[c] for c in schema.fieldNames()) for row in rows], schema) \
+            .coalesce(1).write.parquet(f"{landing}/{name}")
+
+    def run_once():
+        stream = SettlementStream(spark, stores, base, state)
+        stream.start(read_landing(spark, f"{landing}/rows*", "part", schemas.SHEET_ROWS),
+                     read_landing(spark, f"{landing}/files*", "part", schemas.MANIFEST)).awaitTermination()
+        return {(r.uniqueid if len(r.uniqueid) == 3 else "new", r.date.isoformat(), float(r.net_income))
+                for r in stream.income().collect()}, {r.path: r.outcome for r in stream.status().collect()}
+
+    manifest = {"username": "u", "store_account_id": "TikTok_a", "uploaded_at": dt.datetime(2024, 4, 1)}
+    land("files1", schemas.MANIFEST, [manifest | {"path": p, "file_seq": s} for p, s in (("p", 1), ("q", 2))])
+    land("rows1", schemas.SHEET_ROWS, _rows("p", [header, (2, ["2024-03-01", "100"])])
+         + _rows("q", [header, (2, ["2024-02-01", "50"])]))
+    first = {("far", "2023-03-01", 5.0), ("old", "2024-03-01", 100.0)}
+    assert run_once() == (first | {("new", "2024-02-01", 50.0)}, {"p": "ok", "q": "ok"})
+
+    land("rows2", schemas.SHEET_ROWS, _rows("p", [(3, ["2024-03-01", "900"]), (4, ["2024-03-02", "1"])])
+         + _rows("q", [], error="broken"))
+    write = SettlementStream._write
+
+    def stopped(self, df, name, batch_id, by_month=False):
+        if name == "versions":
+            raise RuntimeError("stopped")
+        write(self, df, name, batch_id, by_month)
+
+    monkeypatch.setattr(SettlementStream, "_write", stopped)
+    with pytest.raises(StreamingQueryException):
+        run_once()
+    monkeypatch.setattr(SettlementStream, "_write", write)
+    assert run_once() == ({("far", "2023-03-01", 5.0), ("old", "2024-03-01", 1000.0), ("new", "2024-03-02", 1.0)},
+                          {"p": "ok", "q": "parse_error"})
