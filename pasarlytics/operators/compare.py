@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pasarlytics.functions import periods
 from pasarlytics.functions.arith import money, percent_change, round_percent
 from pasarlytics.functions.display import month_year
+from pasarlytics.operators.tenants import join_tenants
 from pasarlytics.operators.totals import with_total
 from pasarlytics.schemas import MONEY_SUM
 
@@ -69,9 +70,7 @@ def finish_comparison(sums: DataFrame, keys: Sequence[str], *, keep: str = "eith
     elif keep != "either":
         raise ValueError(f"unknown keep rule {keep!r}")
     if tenant_guard:
-        tenant = Window.partitionBy("username")
-        out = (out.withColumn("_tenant_cur", F.max("_n_cur").over(tenant))
-               .where(F.col("_tenant_cur") > 0))
+        out = join_tenants(out, sums.where(F.col("_n_cur") > 0).select("username").distinct())
     cur, prev = money(F.col("_cur")), money(F.col("_prev"))
     out = out.select(
         *keys, *extra_columns,
@@ -186,13 +185,10 @@ def compare_frames(income: DataFrame, current: periods.Range,
         F.min(F.when(in_cur, F.col("date"))).alias("_first_cur"),
         F.min(F.when(in_prev, F.col("date"))).alias("_first_prev"),
     ])
-    tenant = Window.partitionBy("username")
-    sums = sums.select(
-        "*",
-        month_year(F.min("_first_cur").over(tenant)).alias("current_label"),
-        month_year(F.min("_first_prev").over(tenant)).alias("previous_label"),
-    )
-    accounts = finish_comparison(sums, ACCOUNT, keep="current", zero_base="null",
+    labels = sums.groupBy("username").agg(
+        month_year(F.min("_first_cur")).alias("current_label"),
+        month_year(F.min("_first_prev")).alias("previous_label"))
+    accounts = finish_comparison(join_tenants(sums, labels, "inner"), ACCOUNT, keep="current", zero_base="null",
                                  round_pct="half_even",
                                  extra_columns=("current_label", "previous_label"))
     return with_total(accounts, zero_base="null",

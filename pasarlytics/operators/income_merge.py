@@ -70,6 +70,27 @@ def income_overrides(income: DataFrame, staged: DataFrame) -> DataFrame:
                     F.col("net_income").alias("old_net_income"), "new_net_income", "file_seq"))
 
 
+def restated_months(income: DataFrame, staged: DataFrame) -> DataFrame:
+    """Months of each account that merging ``staged`` changes, with income before and after.
+
+    A repeated stored key has all its rows set to the new amount, as the merge does.
+    """
+    before = income.groupBy(*DAY_KEY).agg(F.sum("net_income").cast(MONEY_SUM).alias("_old"),
+                                          F.count(F.lit(1)).alias("_rows"))
+    after = winning_days(staged).select(*DAY_KEY, F.col("net_income").alias("_new"))
+    new = F.coalesce(F.col("_new") * F.coalesce("_rows", F.lit(1)), F.col("_old")).cast(MONEY_SUM)
+    changed = F.col("_old").isNull() | (F.col("_old") != F.col("_after"))
+    months = (before.join(after, DAY_KEY, "full").withColumn("_after", new)
+              .groupBy("username", "store_account_id", F.trunc("date", "month").alias("month"))
+              .agg(F.sum("_old").cast(MONEY_SUM).alias("old_income"),
+                   F.sum("_after").cast(MONEY_SUM).alias("new_income"),
+                   F.count_if(changed).alias("changed_days")))
+    diff = F.col("new_income") - F.coalesce("old_income", F.lit(0))
+    return months.where(F.col("changed_days") > 0).select(
+        "username", "store_account_id", "month", "old_income", "new_income",
+        diff.cast(MONEY_SUM).alias("diff"), "changed_days")
+
+
 def rebuild_income(staged: DataFrame) -> DataFrame:
     """An income table built from staged rows alone: one row per day key."""
     return (winning_days(staged)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pasarlytics.schemas import MONEY_SUM
@@ -31,6 +31,28 @@ def split_null_keys(df: DataFrame, table_name: str) -> tuple[DataFrame, DataFram
     return df.where(~bad), df.where(bad)
 
 
+def income_gaps(stores: DataFrame, income: DataFrame, as_of, min_days: int) -> DataFrame:
+    """Runs of at least ``min_days`` days without income, per registered account.
+
+    An account is followed from its earliest creation date to ``as_of``. Its days with
+    income, with one day before and one after that time, are the borders of its gaps.
+    """
+    account = ["username", "store_account_id"]
+    end = F.lit(as_of).cast("date")
+    followed = (stores.groupBy(*account).agg(F.min("store_create_date").alias("_start"))
+                .where(F.col("_start") <= end))
+    covered = (income.select(*account, "date").distinct().join(followed, account)
+               .where(F.col("date").between(F.col("_start"), end)).select(*account, "date"))
+    borders = covered.unionByName(followed.select(
+        *account, F.explode(F.array(F.date_sub("_start", 1), F.date_add(end, 1))).alias("date")))
+    # One row a day at most, so an account's window stays small.
+    following = F.lead("date").over(Window.partitionBy(*account).orderBy("date"))
+    days = F.datediff("_next", "date") - 1
+    return (borders.withColumn("_next", following).where(days >= max(1, min_days))
+            .select(*account, F.date_add("date", 1).alias("first_day"),
+                    F.date_sub("_next", 1).alias("last_day"), days.cast("int").alias("days")))
+
+
 def key_check_counts(income: DataFrame, metrics: DataFrame, stores: DataFrame) -> DataFrame:
     """Rows breaking key rules: ``table_name, reason, rows`` with rows > 0.
 

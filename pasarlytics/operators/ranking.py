@@ -1,7 +1,8 @@
 """Rankings that order report charts.
 
-Both rank rows that are already aggregated (one per month or per account),
-so the per-tenant window partitions hold at most a handful of rows each.
+Both rank rows that are already aggregated, one per month or per account. A
+tenant may have very many accounts, so those are ranked within bands of amount
+and moved up by the number of accounts in lower bands.
 """
 
 from __future__ import annotations
@@ -26,7 +27,16 @@ def months_by_income(income: DataFrame, year: int) -> DataFrame:
 def accounts_by_combined_income(income: DataFrame, as_of) -> DataFrame:
     """Accounts ranked by month-to-date plus last month's same stretch, ascending."""
     combined = (F.col("current_value") + F.col("previous_value")).cast(MONEY_SUM)
-    order = Window.partitionBy("username").orderBy("combined", "store_account_id")
-    return (income_month_to_date(income, as_of)
-            .select("username", "store_account_id", combined.alias("combined"))
-            .withColumn("rank", F.row_number().over(order)))
+    size = F.col("combined").cast("double")
+    # Bands rise with the amount, eight to each factor of e; a tenant has a few hundred at most.
+    band = (F.signum(size) * F.floor(F.log1p(F.abs(size)) * 8)).cast("int")
+    accounts = (income_month_to_date(income, as_of)
+                .select("username", "store_account_id", combined.alias("combined"))
+                .withColumn("_band", band))
+    lower = Window.partitionBy("username").orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = accounts.groupBy("username", "_band").agg(F.count(F.lit(1)).alias("_n")).select(
+        "username", "_band", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"))
+    within = Window.partitionBy("username", "_band").orderBy("combined", "store_account_id")
+    return (accounts.withColumn("_place", F.row_number().over(within)).join(bands, ["username", "_band"])
+            .select("username", "store_account_id", "combined",
+                    (F.col("_lower") + F.col("_place")).cast("int").alias("rank")))

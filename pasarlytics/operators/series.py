@@ -72,6 +72,13 @@ def metric_series(metrics: DataFrame, metric_type: str, start, end,
     return rows.select("username", "store_account_id", "date", "value").distinct()
 
 
+def metric_series_overview(metrics: DataFrame, types: Sequence[str], start, end,
+                           accounts: Sequence[str] | None = None) -> DataFrame:
+    """The series of several types as one table."""
+    rows = _accounts(metrics.where(F.col("type").isin(list(types)) & _between(start, end)), accounts)
+    return rows.select("username", "type", "store_account_id", "date", "value").distinct()
+
+
 def daily_metric_total(metrics: DataFrame, metric_type: str, start, end) -> DataFrame:
     """Sum of one type per tenant and day; a day of only null values is null."""
     return (metrics.where((F.col("type") == metric_type) & _between(start, end))

@@ -30,3 +30,9 @@ FRAME_CURRENT = (dt.date(2024, 10, 1), dt.date(2024, 10, 15))
 FRAME_PREVIOUS = (dt.date(2024, 9, 1), dt.date(2024, 9, 15))
 
 LATE_MIN_DAYS = 30
+
+YEAR_REPORT_DATE = dt.date(2025, 1, 15)    # "today" of the yearly report
+SELECTION_START = dt.date(2024, 3, 1)
+SELECTION_END = dt.date(2024, 6, 30)
+SELECTED_MARKETPLACE = "Shopee"
+GAP_MIN_DAYS = 7

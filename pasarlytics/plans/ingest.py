@@ -24,7 +24,7 @@ from pasarlytics.operators.settlements import (
     PARSE_ERROR, SHOPEE, TIKTOK, TOKOPEDIA, SettlementBatch, promote_header)
 from pasarlytics.plans import defaults as D
 from pasarlytics.session import run_dir
-from pasarlytics.sources.tables import tables_of
+from pasarlytics.sources.tables import is_marked, mark, tables_of
 
 INCOME_COLUMNS = income_merge.INCOME_COLUMNS
 
@@ -101,6 +101,12 @@ def run_income_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return income_merge.income_overrides(tables_of(spark, tables_dir).income(), staged)
 
 
+def run_restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose reports the landed batch makes out of date."""
+    staged = batch_of(spark, tables_dir).settlements()
+    return income_merge.restated_months(tables_of(spark, tables_dir).income(), staged)
+
+
 def late_settlement_days(batch: SettlementBatch, min_days: int) -> DataFrame:
     """Ok files whose last settled day lies ``min_days`` or more before the upload.
 
@@ -162,8 +168,16 @@ def load_settlement_batch(spark: SparkSession, batch: SettlementBatch, income_pa
     the only decode output), ``<work_path>/file_status`` and
     ``<work_path>/merged``, then replaces the touched months of the income
     table. Returns the income table after the batch.
+
+    Spark removes a month before it puts the new one in place, so a stop between
+    the two leaves that month only in ``merged``. Run again with the same
+    ``work_path``: the replacement that was under way is finished first.
     """
     status_path, merged_path = f"{work_path}/file_status", f"{work_path}/merged"
+    replacing = f"{work_path}/replacing"
+    if is_marked(spark, replacing):
+        _overwrite_months(spark.read.schema(MONTHLY_INCOME).parquet(merged_path), income_path)
+        mark(spark, replacing, False)
     batch.materialize(spark, f"{work_path}/decoded")
     batch.status().write.mode("overwrite").parquet(status_path)
 
@@ -178,7 +192,9 @@ def load_settlement_batch(spark: SparkSession, batch: SettlementBatch, income_pa
     merged.write.mode("overwrite").partitionBy("month").parquet(merged_path)
     # Read back with the declared schema: a batch without ok files writes no
     # month at all, and then replaces none.
+    mark(spark, replacing)
     _overwrite_months(spark.read.schema(MONTHLY_INCOME).parquet(merged_path), income_path)
+    mark(spark, replacing, False)
     return read_income_table(spark, income_path)
 
 
@@ -347,6 +363,17 @@ FROM winners w WHERE NOT EXISTS (
   SELECT 1 FROM income_days i WHERE w.username = i.username
    AND w.store_account_id = i.store_account_id AND w.date = i.date)""")
 LOAD_SETTLEMENT_BATCH_SQL = UPSERT_INCOME_SQL
+
+RESTATED_MONTHS_SQL = f"""
+WITH before AS (SELECT username, store_account_id, date, SUM(net_income) AS s FROM income_days GROUP BY ALL),
+after AS (SELECT username, store_account_id, date, SUM(net_income) AS s
+          FROM ({UPSERT_INCOME_SQL}) GROUP BY ALL)
+SELECT a.username, a.store_account_id, CAST(date_trunc('month', a.date) AS DATE) AS month,
+       SUM(b.s) AS old_income, SUM(a.s) AS new_income, SUM(a.s) - COALESCE(SUM(b.s), 0) AS diff,
+       COUNT(*) FILTER (b.s IS NULL OR b.s <> a.s) AS changed_days
+FROM after a LEFT JOIN before b
+  ON b.username = a.username AND b.store_account_id = a.store_account_id AND b.date = a.date
+GROUP BY 1, 2, 3 HAVING COUNT(*) FILTER (b.s IS NULL OR b.s <> a.s) > 0"""
 BACKFILL_INCOME_SQL = _decode(f"""
 SELECT {STABLE_ID_SQL} AS uniqueid, username, store_account_id, date, store_name, account_name,
        CAST(net_income AS DECIMAL(18,2)) AS net_income FROM winners""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pasarlytics.operators import quality as Q
+from pasarlytics.plans import defaults as D
 from pasarlytics.session import run_dir
 from pasarlytics.sources.tables import Tables, tables_of
 
@@ -34,6 +35,13 @@ def run_duplicate_store_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.duplicate_store_ids(tables_of(spark, tables_dir).stores())
 
 
+def run_income_gaps(spark: SparkSession, tables_dir: str, as_of=D.HISTORY_END,
+                    min_days: int = D.GAP_MIN_DAYS) -> DataFrame:
+    """Stretches for which sellers still need to upload statements."""
+    t = tables_of(spark, tables_dir)
+    return Q.income_gaps(t.stores(), t.income(), as_of, min_days)
+
+
 def run_store_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables_of(spark, tables_dir)
     return Q.store_activity_summary(t.stores(), t.income())
@@ -115,3 +123,13 @@ SELECT COALESCE(i.username, m.username) AS username,
 FROM i FULL OUTER JOIN m
   ON i.username = m.username AND i.store_account_id = m.store_account_id AND i.date = m.date
 """
+
+INCOME_GAPS_SQL = f"""
+WITH followed AS (SELECT username, store_account_id, MIN(store_create_date) AS start FROM seller_stores GROUP BY ALL),
+days AS (SELECT username, store_account_id, CAST(unnest(generate_series(start, DATE '{D.HISTORY_END}', INTERVAL 1 DAY))
+                                                 AS DATE) AS date FROM followed),
+missing AS (SELECT *, date - CAST(ROW_NUMBER() OVER (PARTITION BY username, store_account_id ORDER BY date)
+                                  AS INTEGER) AS run
+            FROM days ANTI JOIN income_days USING (username, store_account_id, date))
+SELECT username, store_account_id, MIN(date) AS first_day, MAX(date) AS last_day, CAST(COUNT(*) AS INTEGER) AS days
+FROM missing GROUP BY username, store_account_id, run HAVING COUNT(*) >= {D.GAP_MIN_DAYS}"""

@@ -19,6 +19,7 @@ from pasarlytics.functions import periods
 from pasarlytics.operators import compare, series
 from pasarlytics.functions.arith import money, percent_change
 from pasarlytics.operators.compare import ACCOUNT, ACCOUNT_TYPE
+from pasarlytics.operators.tenants import join_tenants
 from pasarlytics.operators.totals import with_total
 from pasarlytics.plans import defaults as D
 from pasarlytics.schemas import MONEY_SUM
@@ -147,7 +148,7 @@ def monthly_report(income: DataFrame, metrics: DataFrame, year: int, month: int,
     ]
     columns = ["section", "username", "store_account_id", "month", "net_income",
                "current_value", "previous_value", "diff", "diff_pct"]
-    return _stack(parts).join(tenants, "username", "left_semi").select(*_typed(columns))
+    return join_tenants(_stack(parts), tenants).select(*_typed(columns))
 
 
 def quarterly_report(income: DataFrame, year: int, quarter: int, as_of) -> DataFrame:
@@ -167,13 +168,39 @@ def quarterly_report(income: DataFrame, year: int, quarter: int, as_of) -> DataF
         .withColumn("is_total", F.lit(False)),
         qoq.withColumn("section", F.lit("qoq")),
     ]
-    out = _stack(parts).join(tenants, "username", "left_semi").select(*_typed(columns))
+    out = join_tenants(_stack(parts), tenants).select(*_typed(columns))
     offered = 1 <= quarter <= periods.completed_quarter_count(year, as_of)
     return out if offered else out.where(F.lit(False))
 
 
+def yearly_report(income: DataFrame, year: int, as_of) -> DataFrame:
+    """Income per year up to ``year``, and ``year`` against the one before for each account.
+
+    Only finished years are offered; for any other year the report is empty. Only
+    tenants with income in ``year`` get rows.
+    """
+    current, previous = periods.year_range(year), periods.year_range(year - 1)
+    years = (income.where(F.col("date") <= F.lit(current[1]))
+             .groupBy("username", F.year("date").alias("year"))
+             .agg(F.sum("net_income").cast(MONEY_SUM).alias("net_income")))
+    # At most one row per tenant and year on either side.
+    yearly = years.join(years.where(F.col("year") == year).select("username"), "username", "left_semi")
+    accounts = compare.compare_periods(income, current, previous, zero_base="null",
+                                       round_pct="half_even", tenant_guard=True)
+    parts = [
+        yearly.withColumn("section", F.lit("yearly"))
+        .withColumn("store_account_id", F.lit(None).cast("string"))
+        .withColumn("is_total", F.lit(False)),
+        with_total(accounts, zero_base="null").withColumn("section", F.lit("yoy")),
+    ]
+    columns = ["section", "username", "store_account_id", "is_total", "year", "net_income",
+               "current_value", "previous_value", "diff", "diff_pct"]
+    out = _stack(parts).select(*_typed(columns))
+    return out if year < periods.as_date(as_of).year else out.where(F.lit(False))
+
+
 _REPORT_TYPES = {"section": "string", "username": "string", "store_account_id": "string",
-                 "is_total": "boolean", "quarter": "int", "month": "date",
+                 "is_total": "boolean", "quarter": "int", "year": "int", "month": "date",
                  "net_income": "decimal(38,2)", "current_value": "decimal(38,2)",
                  "previous_value": "decimal(38,2)", "diff": "decimal(38,2)",
                  "diff_pct": "double"}
@@ -229,6 +256,47 @@ def overview_report(income: DataFrame, metrics: DataFrame,
         "section", "username", "store_account_id", "date", "value")
 
 
+def overview_for_selection(income: DataFrame, metrics: DataFrame, selected: DataFrame, start, end,
+                           types: Sequence[str] = D.REPORT_METRICS) -> DataFrame:
+    """The overview of ``start`` to ``end`` for the accounts each tenant selected.
+
+    ``selected`` holds (username, store_account_id) pairs. A tenant without any sees
+    all accounts; total income covers all accounts in any case. Metrics show
+    only between the tenant's first and last day of income, as income does by itself.
+    """
+    picked = selected.select("username", "store_account_id").distinct().withColumn("_picked", F.lit(True))
+    tenants = (series.income_date_range(income)
+               .join(picked.groupBy("username").agg(F.lit(True).alias("_selects")), "username", "left"))
+
+    def shown(rows: DataFrame) -> DataFrame:
+        return (join_tenants(rows, tenants, "inner").join(picked, ["username", "store_account_id"], "left")
+                .where((F.col("_selects").isNull() | F.col("_picked"))
+                       & F.col("date").between(F.col("first_date"), F.col("last_date"))))
+
+    days = series.daily_income_by_account(income, start, end).withColumnRenamed("net_income", "value")
+    total = (days.groupBy("username", "date").agg(F.sum("value").cast(MONEY_SUM).alias("value"))
+             .withColumn("section", F.lit("total_income"))
+             .withColumn("store_account_id", F.lit(None).cast("string")))
+    by_type = series.metric_series_overview(metrics, types, start, end).select(
+        F.col("type").alias("section"), "username", "store_account_id", "date",
+        F.col("value").cast(MONEY_SUM).alias("value"))
+    return _stack([total, shown(days).withColumn("section", F.lit("store_income")), shown(by_type)]).select(
+        "section", "username", "store_account_id", "date", "value")
+
+
+def run_overview_for_selection(spark: SparkSession, tables_dir: str, start=D.SELECTION_START,
+                               end=D.SELECTION_END, marketplace: str = D.SELECTED_MARKETPLACE) -> DataFrame:
+    """The overview of each tenant's accounts on one marketplace."""
+    t = tables_of(spark, tables_dir)
+    selected = t.income().where(F.col("store_name") == marketplace)
+    return overview_for_selection(t.income(), t.metrics(), selected, start, end)
+
+
+def run_yearly_report(spark: SparkSession, tables_dir: str, year=D.REPORT_YEAR,
+                      as_of=D.YEAR_REPORT_DATE) -> DataFrame:
+    return yearly_report(tables_of(spark, tables_dir).income(), year, as_of)
+
+
 def run_overview_report(spark: SparkSession, tables_dir: str, start=None, end=None,
                         accounts: Sequence[str] | None = None) -> DataFrame:
     t = tables_of(spark, tables_dir)
@@ -400,3 +468,43 @@ WHERE m.type IN ({types})
 
 (CURRENT_MONTH_REPORT_SQL, MONTHLY_REPORT_SQL, QUARTERLY_REPORT_SQL, EXPORT_REPORT_SQL,
  OVERVIEW_REPORT_SQL) = _report_sql()
+
+YEARLY_REPORT_SQL = f"""
+WITH years AS (SELECT username, CAST(year(date) AS INTEGER) AS year, SUM(net_income) AS net_income
+               FROM income_days WHERE year(date) <= {D.REPORT_YEAR} GROUP BY ALL),
+tenants AS (SELECT username FROM years WHERE year = {D.REPORT_YEAR}),
+sums AS (SELECT username, store_account_id,
+                COALESCE(SUM(net_income) FILTER (year(date) = {D.REPORT_YEAR}), 0) AS c,
+                COALESCE(SUM(net_income) FILTER (year(date) = {D.REPORT_YEAR - 1}), 0) AS p
+         FROM income_days WHERE year(date) IN ({D.REPORT_YEAR}, {D.REPORT_YEAR - 1})
+           AND username IN (SELECT username FROM tenants) GROUP BY ALL)
+SELECT 'yearly' AS section, username, NULL AS store_account_id, false AS is_total, year, net_income,
+       NULL AS current_value, NULL AS previous_value, NULL AS diff, NULL AS diff_pct
+FROM years WHERE username IN (SELECT username FROM tenants)
+UNION ALL
+SELECT 'yoy', username, store_account_id, false, NULL, NULL, c, p, c - p,
+       CASE WHEN p <> 0 THEN round_even(CAST(c - p AS DOUBLE) / CAST(p AS DOUBLE) * 100, 2) END FROM sums
+UNION ALL
+SELECT 'yoy', username, 'Total', true, NULL, NULL, SUM(c), SUM(p), SUM(c) - SUM(p),
+       CASE WHEN SUM(p) <> 0 THEN CAST(SUM(c) - SUM(p) AS DOUBLE) / CAST(SUM(p) AS DOUBLE) * 100 END
+FROM sums GROUP BY username"""
+
+OVERVIEW_FOR_SELECTION_SQL = f"""
+WITH picked AS (SELECT DISTINCT username, store_account_id FROM income_days
+                WHERE store_name = '{D.SELECTED_MARKETPLACE}'),
+ranges AS (SELECT username, MIN(date) AS a, MAX(date) AS b FROM income_days GROUP BY username),
+days AS (SELECT * FROM income_days WHERE date BETWEEN DATE '{D.SELECTION_START}' AND DATE '{D.SELECTION_END}'),
+facts AS (
+  SELECT 'store_income' AS section, username, store_account_id, date, SUM(net_income) AS value
+  FROM days GROUP BY ALL
+  UNION ALL
+  SELECT DISTINCT m.type, m.username, m.store_account_id, m.date, m.value
+  FROM admin_metrics m JOIN ranges r ON r.username = m.username AND m.date BETWEEN r.a AND r.b
+  WHERE m.type IN {D.REPORT_METRICS}
+    AND m.date BETWEEN DATE '{D.SELECTION_START}' AND DATE '{D.SELECTION_END}')
+SELECT 'total_income' AS section, username, NULL AS store_account_id, date, SUM(net_income) AS value
+FROM days GROUP BY username, date
+UNION ALL
+SELECT f.* FROM facts f
+WHERE f.username NOT IN (SELECT username FROM picked)
+   OR EXISTS (SELECT 1 FROM picked p WHERE p.username = f.username AND p.store_account_id = f.store_account_id)"""

@@ -43,6 +43,12 @@ def run_metric_series(spark: SparkSession, tables_dir: str, metric_type=D.VISITO
                                 accounts)
 
 
+def run_metric_series_overview(spark: SparkSession, tables_dir: str, start=D.HISTORY_START,
+                               end=D.HISTORY_END, accounts=None) -> DataFrame:
+    return series.metric_series_overview(tables_of(spark, tables_dir).metrics(), D.REPORT_METRICS,
+                                         start, end, accounts)
+
+
 def run_daily_metric_total(spark: SparkSession, tables_dir: str, metric_type=D.SALES,
                            start=D.HISTORY_START, end=D.HISTORY_END) -> DataFrame:
     return series.daily_metric_total(tables_of(spark, tables_dir).metrics(), metric_type, start, end)
@@ -123,6 +129,10 @@ METRIC_SERIES_SQL = f"""
 SELECT DISTINCT username, store_account_id, date, value FROM admin_metrics
 WHERE type = '{D.VISITORS}' AND date BETWEEN {_HISTORY}
 """
+METRIC_SERIES_OVERVIEW_SQL = f"""
+SELECT DISTINCT username, type, store_account_id, date, value FROM admin_metrics
+WHERE type IN {D.REPORT_METRICS} AND date BETWEEN {_HISTORY}
+"""
 DAILY_METRIC_TOTAL_SQL = f"""
 SELECT username, date, CAST(SUM(value) AS DECIMAL(38,2)) AS value FROM admin_metrics
 WHERE type = '{D.SALES}' AND date BETWEEN {_HISTORY} GROUP BY ALL

@@ -53,6 +53,17 @@ SHEET_ROWS = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+FILE_LOADS = T.StructType([
+    T.StructField("load_seq", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("again", T.BooleanType()),
+])
+
+RELOAD_ROWS = T.StructType([T.StructField("load_seq", T.LongType()),
+                            *[f for f in SHEET_ROWS.fields if f.name != "path"]])
+
 REQUESTS = T.StructType([
     T.StructField("request_seq", T.LongType()),
     T.StructField("requested_at", T.TimestampNTZType()),
@@ -81,6 +92,8 @@ DELETE_LOG = T.StructType([
 
 # Stored table name -> declared schema.
 TABLES = {
+    "file_loads": FILE_LOADS,
+    "reload_rows": RELOAD_ROWS,
     "income_days": INCOME,
     "seller_stores": STORES,
     "admin_metrics": METRICS,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def mark(spark: SparkSession, path: str, on: bool = True) -> None:
+    """Note that a step is done, or with ``on`` false that it is not, in one small file."""
+    spark.range(int(on)).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def is_marked(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`mark` was called there; a call that was stopped does not count."""
+    try:
+        return not spark.read.schema("id long").parquet(path).isEmpty()
+    except AnalysisException:
+        return False  # nothing was ever noted there
+
+
 class Tables:
     """The six stored tables of one deployment, read lazily on demand.
 

@@ -24,7 +24,6 @@ decode).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +31,7 @@ from pyspark.sql import types as T
 from pasarlytics import schemas
 from pasarlytics.operators import income_merge
 from pasarlytics.operators.settlements import SettlementBatch
+from pasarlytics.sources.tables import is_marked, mark
 
 EVENT = T.StructType(
     [T.StructField("kind", T.StringType())]
@@ -115,18 +115,15 @@ class SettlementStream:
     def initialise(self) -> None:
         """Copy the income table by month, unless an earlier start finished that."""
         seeded = f"{self.state}/seeded"
-        try:
-            if not self.spark.read.schema("id long").parquet(seeded).isEmpty():
-                return
-        except AnalysisException:
-            pass  # the first start: there is no such folder yet
+        if is_marked(self.spark, seeded):
+            return
         (self._base_income.select(*income_merge.INCOME_COLUMNS, F.trunc("date", "month").alias("month"))
          .write.mode("overwrite").partitionBy("month").parquet(f"{self.state}/base_income"))
         for name, schema, by_month in (("files", FILES, False), ("versions", T.StructType([MONTH]), False),
                                        ("days", _with(DAYS, MONTH), True),
                                        ("income", _with(schemas.INCOME, MONTH), True)):
             self._write(self.spark.createDataFrame([], schema), name, -1, by_month)
-        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(seeded)
+        mark(self.spark, seeded)
 
     # -- one micro-batch ----------------------------------------------------
 

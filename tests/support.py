@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLE_NAMES = ("income_days", "seller_stores", "admin_metrics", "upload_files", "sheet_rows",
-               "store_requests")
+               "store_requests", "file_loads", "reload_rows")
 
 
 def duck(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -2,13 +2,16 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pasarlytics.operators import register as R
-from pasarlytics.plans import quality, register, reports
+from pasarlytics.plans import ingest, quality, register, reports
 from pasarlytics.sources.tables import Tables
+from tests.support import assert_same_rows, duck
 
 
 def test_export_writes_only_non_empty_datasets_named_by_range(spark, tables_01):
@@ -105,3 +108,21 @@ def test_batch_without_ok_files_changes_nothing(spark, tables_01):
                             t.manifest(), t.stores())
     out = ingest.load_settlement_batch(spark, batch, income_path, os.path.join(work, "run"))
     assert_same_rows(out, t.income().toPandas())
+
+
+def test_load_stopped_while_it_replaces_months_loses_nothing(spark, tables_01, monkeypatch):
+    out = tempfile.mkdtemp(prefix="stopped-load-")
+    ingest.write_income_table(Tables(spark, tables_01).income(), f"{out}/income")
+
+    def load():
+        return ingest.load_settlement_batch(spark, ingest.batch_of(spark, tables_01), f"{out}/income", f"{out}/work")
+
+    def stop(df, path):
+        shutil.rmtree(f"{path}/month=2024-03-01")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "_overwrite_months", stop)
+        with pytest.raises(RuntimeError):
+            load()
+    assert_same_rows(load(), duck(ingest.LOAD_SETTLEMENT_BATCH_SQL, tables_01))
