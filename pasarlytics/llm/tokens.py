@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import repeat
 
@@ -48,7 +49,7 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has one task for each core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, decoders
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
@@ -57,6 +58,7 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.joints = _joints(decoders.ByteLevel().decode([token]) for token in vocabulary if "Ġ" in token[1:])
         self.mark_ids = self._whole(MARK)
         if self.kind == "dropped" and len(self.mark_ids) != ID_BYTES:
             self.kind = "whole"
@@ -107,8 +109,9 @@ class TextEncoder:
         return np.array(ids, dtype="<u4").tobytes()
 
     def _needs_whole(self, text: str) -> bool:
-        # With byte-level tokens, a run of spaces is one token of its own.
-        return "  " in text or text.endswith(" ") if self.kind == "spaced" else MARK in text
+        if self.kind == "spaced":
+            return text.endswith(" ") or any(joint in text for joint in self.joints)
+        return MARK in text
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call and cut the ids where a word begins."""
@@ -131,6 +134,15 @@ class TextEncoder:
             self.words.update((word, self._whole(lead + word)) for word in words)
 
 
+def _joints(tokens: Iterable[str]) -> list[str]:
+    """Shortest strings without which a text has neither a run of spaces nor a token across a space."""
+    joints = ["  "]
+    for token in sorted((token.strip("\ufffd") for token in tokens), key=len):  # a token may cut a letter's bytes
+        if not any(joint in token for joint in joints):
+            joints.append(token)
+    return joints
+
+
 def _kind(definition: dict) -> str:
     """``spaced``: a space opens a byte-level token. ``dropped``: white space only parts words."""
     if definition.get("post_processor") or definition["model"]["type"] != "BPE":
