@@ -6,7 +6,9 @@ Each line's ratio of text to tags is smoothed with its neighbours' by a Gaussian
 and lines above a threshold form the clusters of dense text. The element that
 holds most of them is the content region, and every block in it is kept, short
 ones too. Menus, forms, comments and the like are left out wherever they stand,
-by their element or by a word in their class, id or role.
+by their element or by a word in their class, id or role. Names and forms may
+also wrap a whole article, so one that holds most of the dense text is kept, and
+the elements in it are judged by themselves.
 """
 
 from __future__ import annotations
@@ -32,10 +34,10 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
 LEFT_OUT = frozenset(
-    "nav aside footer header form script style noscript template head title button select option textarea input "
+    "nav aside footer header script style noscript template head title button select option textarea input "
     "iframe object svg canvas menu dialog".split())
 ROLES_LEFT_OUT = frozenset(
-    "navigation banner complementary contentinfo search form dialog alert alertdialog menu menubar".split())
+    "navigation banner complementary contentinfo search dialog alert alertdialog menu menubar".split())
 #: Words in a class or id that mark what is not the article.
 NAMES_LEFT_OUT = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -53,13 +55,18 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 SHARE = 0.8
+ALWAYS = -1
 
 
 @dataclass
 class Element:
+    """``left_out_by`` is the nearest element around or at this one whose name or form speaks
+    against it, 0 if there is none, or ``ALWAYS``; ``regions`` counts the articles it lies in."""
+
     tag: str
     parent: int
-    left_out: bool
+    left_out_by: int
+    regions: int = 0
 
 
 @dataclass
@@ -67,7 +74,7 @@ class Line:
     """One block of text: the element around it, its pieces and how many tags it has."""
 
     element: int
-    left_out: bool
+    left_out_by: int
     pieces: list[str] = field(default_factory=list)
     tags: int = 0
     has_link: bool = False
@@ -76,8 +83,13 @@ class Line:
         return " ".join("".join(self.pieces).split())
 
 
-def _is_left_out(tag: str, attributes: dict[str, str | None]) -> bool:
-    if tag in LEFT_OUT or "hidden" in attributes or (attributes.get("role") or "").lower() in ROLES_LEFT_OUT:
+def _is_never_text(tag: str, attributes: dict[str, str | None]) -> bool:
+    return tag in LEFT_OUT or "hidden" in attributes or (attributes.get("role") or "").lower() in ROLES_LEFT_OUT
+
+
+def _is_doubtful(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether it is a form or has a name of what is not the article."""
+    if tag == "form" or (attributes.get("role") or "").lower() == "form":
         return True
     if tag in ("html", "body", *REGIONS):
         return False
@@ -93,13 +105,13 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", 0, False)]
+        self.elements = [Element("", 0, 0)]
         self.open = [0]
-        self.lines = [Line(0, False)]
+        self.lines = [Line(0, 0)]
 
     def _break(self) -> None:
         top = self.open[-1]
-        self.lines.append(Line(top, self.elements[top].left_out))
+        self.lines.append(Line(top, self.elements[top].left_out_by))
 
     def _close(self, depth: int) -> None:
         del self.open[depth:]
@@ -116,10 +128,15 @@ class PageLines(HTMLParser):
                 self._break()
             return
         parent = self.open[-1]
-        left_out = self.elements[parent].left_out or _is_left_out(tag, dict(attrs))
-        self.elements.append(Element(tag, parent, left_out))
+        left_out_by = self.elements[parent].left_out_by
+        if left_out_by != ALWAYS:
+            if _is_never_text(tag, dict(attrs)):
+                left_out_by = ALWAYS
+            elif _is_doubtful(tag, dict(attrs)):
+                left_out_by = len(self.elements)
+        self.elements.append(Element(tag, parent, left_out_by, self.elements[parent].regions + (tag in REGIONS)))
         self.open.append(len(self.elements) - 1)
-        if tag in BLOCKS or left_out != self.lines[-1].left_out:
+        if tag in BLOCKS or left_out_by != self.lines[-1].left_out_by:
             self._break()
 
     def _end_implied(self, tag: str) -> None:
@@ -137,7 +154,7 @@ class PageLines(HTMLParser):
         for depth in range(len(self.open) - 1, 0, -1):
             element = self.elements[self.open[depth]]
             if element.tag == tag:
-                if tag in BLOCKS or element.left_out != self.elements[element.parent].left_out:
+                if tag in BLOCKS or element.left_out_by != self.elements[element.parent].left_out_by:
                     self._close(depth)
                 else:
                     del self.open[depth:]
@@ -163,11 +180,16 @@ def main_text(html: str | None) -> str:
     parser.close()
     lines = [(line, text) for line in parser.lines if (text := line.text())]
     sizes = np.array([len(text) for _, text in lines], float)
-    kept = np.array([not line.left_out for line, _ in lines], bool)
-    if not kept.any():
+    causes = np.array([line.left_out_by for line, _ in lines], int)
+    if not (causes != ALWAYS).any():
         return ""
     ratios = smoothed(sizes / np.array([max(1, line.tags) for line, _ in lines]))
-    dense = kept & (ratios >= min(ratios.std(), ratios[kept].max()))
+    regions = np.array([parser.elements[line.element].regions for line, _ in lines], int)
+    beside = (causes > 0) & (regions < regions[causes == 0].max(initial=0))  # an advert next to a short article
+    kept = np.isin(causes, _accepted(parser.elements, causes, sizes * _dense(ratios, causes != ALWAYS) * ~beside))
+    if not kept.any():
+        return ""
+    dense = _dense(ratios, kept)
     links = np.array([line.has_link for line, _ in lines], bool)
     region = _region(parser.elements, [line.element for line, _ in lines],
                      np.stack([sizes * dense, sizes * kept, links & kept]))
@@ -177,6 +199,32 @@ def main_text(html: str | None) -> str:
     return "\n\n".join(text for (line, text), keep in zip(lines, kept) if keep and inside[line.element])
 
 
+def _dense(ratios: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    return kept & (ratios >= min(ratios.std(), ratios[kept].max()))
+
+
+def _accepted(elements: list[Element], causes: np.ndarray, dense: np.ndarray) -> list[int]:
+    """0 and the doubtful elements that are kept, for they hold most of the dense text.
+
+    Text in a further doubtful element counts for that one alone, so a list of
+    comments holds little. An element is also kept if hardly any dense text is
+    outside of doubtful ones. Those around a kept element are kept with it.
+    """
+    held = np.bincount(causes[causes != ALWAYS], dense[causes != ALWAYS], len(elements))
+    accepted = [0]
+    for number in np.argsort(-held, kind="stable").tolist():
+        if not held[number]:
+            break
+        chain = []
+        while number not in accepted:
+            chain.append(number)
+            number = elements[elements[number].parent].left_out_by
+        gain, outside = held[chain].sum(), held[accepted].sum()
+        if gain > held.sum() / 2 or gain >= SHARE * (gain + outside):
+            accepted += chain
+    return accepted
+
+
 def _region(elements: list[Element], places: list[int], measures: np.ndarray) -> int:
     """The element that holds the clusters of dense text and, around them, little else.
 

@@ -112,6 +112,14 @@ PAGES = [
      ["T", LONG.strip(), "a b <i> cd"]),
     (f"<main><section class='cookie-notice'>{LONG}</section><p>{LONG}</p><form>{LONG}</form><script>'<p>x</p>'</script></main>",
      [LONG.strip()]),
+    (f"<article><div class='elementor-widget elementor-widget-theme-post-content'><h2>T</h2><p>{LONG}</p>"
+     f"<div class='share'>s</div></div></article><div class='widget'>{LONG[:90]}</div>", ["T", LONG.strip()]),
+    (f"<div class='layout-sidebar-right'><div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div><div class='sidebar'><p>{LONG}</p></div></div>",
+     ["T", LONG.strip(), LONG.strip()]),
+    (f"<body><form id='aspnetForm'><div class='menu'>m</div><div><h1>T</h1><p>{LONG}</p></div><select><option>o</select></form>",
+     ["T", LONG.strip()]),
+    (f"<div><p>{LONG}</p></div><ol class='comments'>" + f"<li class='comment'>{LONG}" * 9 + "</ol>", [LONG.strip()]),
+    (f"<div class='ad'>{LONG}</div><article><h1>T</h1><p>Short.</p></article>", ["T", "Short."]),
     ("plain &amp; simple", ["plain & simple"]), ("<nav>menu</nav>", []), ("", []), (None, []), ("<p", []),
     ("<div>" * 3000 + "deep", ["deep"]),
 ]
