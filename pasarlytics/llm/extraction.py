@@ -3,8 +3,8 @@
 The standard library's parser streams a page's events into lines: one for each
 block of text, with its text, its number of tags and the elements it lies in.
 Each line's ratio of text to tags is smoothed with its neighbours' by a Gaussian,
-and lines above a threshold form the clusters of dense text. The element that
-holds most of them is the content region, and every block in it is kept, short
+and lines above a threshold form the clusters of dense text. The article around
+most of them, or else the element that holds them all, is the content region, and every block in it is kept, short
 ones too. Menus, forms, comments and the like are left out wherever they stand,
 by their element or by a word in their class, id or role. Names and forms may
 also wrap a whole article, so one that holds most of the dense text is kept, and
@@ -67,17 +67,18 @@ class Element:
     parent: int
     left_out_by: int
     regions: int = 0
+    in_link: bool = False
 
 
 @dataclass
 class Line:
-    """One block of text: the element around it, its pieces and how many tags it has."""
+    """One block of text: the element around it, its pieces, how many tags it has and letters in links."""
 
     element: int
     left_out_by: int
     pieces: list[str] = field(default_factory=list)
     tags: int = 0
-    has_link: bool = False
+    linked: int = 0
 
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
@@ -121,7 +122,6 @@ class PageLines(HTMLParser):
         if tag in BLOCKS:
             self._end_implied(tag)
         self.lines[-1].tags += 1
-        self.lines[-1].has_link |= tag == "a"
         if tag in VOID:
             self.lines[-1].pieces.append(" " if tag == "br" else "")
             if tag in BLOCKS:
@@ -134,7 +134,8 @@ class PageLines(HTMLParser):
                 left_out_by = ALWAYS
             elif _is_doubtful(tag, dict(attrs)):
                 left_out_by = len(self.elements)
-        self.elements.append(Element(tag, parent, left_out_by, self.elements[parent].regions + (tag in REGIONS)))
+        self.elements.append(Element(tag, parent, left_out_by, self.elements[parent].regions + (tag in REGIONS),
+                                     tag == "a" or self.elements[parent].in_link))
         self.open.append(len(self.elements) - 1)
         if tag in BLOCKS or left_out_by != self.lines[-1].left_out_by:
             self._break()
@@ -164,6 +165,8 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.lines[-1].pieces.append(data)
+        if self.elements[self.open[-1]].in_link:
+            self.lines[-1].linked += len(" ".join(data.split()))
 
 
 def smoothed(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -190,9 +193,9 @@ def main_text(html: str | None) -> str:
     if not kept.any():
         return ""
     dense = _dense(ratios, kept)
-    links = np.array([line.has_link for line, _ in lines], bool)
+    links = np.array([line.linked for line, _ in lines], float)
     region = _region(parser.elements, [line.element for line, _ in lines],
-                     np.stack([sizes * dense, sizes * kept, links & kept]))
+                     np.stack([sizes * dense, sizes * kept, links * kept, sizes * (dense & (links <= sizes / 2))]))
     inside = [False] * len(parser.elements)
     for number, element in enumerate(parser.elements):
         inside[number] = number == region or number > 0 and inside[element.parent]
@@ -226,23 +229,25 @@ def _accepted(elements: list[Element], causes: np.ndarray, dense: np.ndarray) ->
 
 
 def _region(elements: list[Element], places: list[int], measures: np.ndarray) -> int:
-    """The element that holds the clusters of dense text and, around them, little else.
+    """The article around most of the dense text, or else the element that holds all of it.
 
-    ``measures`` has each line's dense text, text and links. The element grows to
-    its parent (for a title, say) while that adds little text and no links.
+    ``measures`` has each line's dense text, text, text in links and dense text
+    that is not mostly links. Without an article, the element grows to its parent
+    (for a title, say) unless most of the text which that adds is in links.
     """
-    held = np.zeros((3, len(elements)))
+    held = np.zeros((len(measures), len(elements)))
     np.add.at(held, (slice(None), places), measures)
     for number in range(len(elements) - 1, 0, -1):  # children come after their parents
         held[:, elements[number].parent] += held[:, number]
-    region = max((n for n in range(len(elements)) if held[0, n] >= SHARE * held[0, 0]), default=0)
-    around = region
+    around = max((n for n in range(len(elements)) if held[0, n] >= SHARE * held[0, 0]), default=0)
     while around:
         if elements[around].tag in REGIONS:
             return around
         around = elements[around].parent
+    whole = held[3] if held[3, 0] else held[0]
+    region = int(np.flatnonzero(whole == whole[0])[-1])
     while region and elements[parent := elements[region].parent].tag not in ("", "html") \
-            and held[1, region] >= SHARE * held[1, parent] and held[2, region] == held[2, parent]:
+            and held[2, parent] - held[2, region] <= (held[1, parent] - held[1, region]) / 2:
         region = parent
     return region if elements[region].tag in ("", "body", "div", "section", "td") else elements[region].parent
 

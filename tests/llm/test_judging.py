@@ -120,6 +120,9 @@ PAGES = [
      ["T", LONG.strip()]),
     (f"<div><p>{LONG}</p></div><ol class='comments'>" + f"<li class='comment'>{LONG}" * 9 + "</ol>", [LONG.strip()]),
     (f"<div class='ad'>{LONG}</div><article><h1>T</h1><p>Short.</p></article>", ["T", "Short."]),
+    (f"<body><div class=content><h1>T</h1><div><p>{LONG * 3}</p></div><div><p>Short with <a>a link</a></p></div></div>"
+     "<div><a>Home</a> <a>About</a></div>", ["T", (LONG * 3).strip(), "Short with a link"]),
+    (f"<div><div><p>{LONG * 5}</p></div><div><p>{LONG} <a>l</a></p></div></div>", [(LONG * 5).strip(), f"{LONG}l"]),
     ("plain &amp; simple", ["plain & simple"]), ("<nav>menu</nav>", []), ("", []), (None, []), ("<p", []),
     ("<div>" * 3000 + "deep", ["deep"]),
 ]
