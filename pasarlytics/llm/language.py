@@ -24,8 +24,11 @@ from pyspark.sql.types import ArrayType, DoubleType
 from pasarlytics.llm.common import DOCUMENT_COLUMNS, read, saved, slices
 
 BUCKETS = 1 << 16
-SAMPLE_TEXTS = 4000
-SAMPLE_BYTES = 20_000
+#: Letters to fit each language on, at most so many of them from the start of one text.
+SAMPLE_LETTERS = 1_000_000
+TEXT_LETTERS = 20_000
+#: A language with less text than this cannot be told by its sequences.
+LEAST_LETTERS = 1000
 #: Neighbouring sequences overlap, so a text counts as this many independent ones at most.
 INDEPENDENT = 60.0
 SMOOTHING = 20.0
@@ -43,22 +46,26 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer(f" {text or ''} ".lower().encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def fit_text_model(samples: DataFrame, min_share: float = 0.01) -> tuple[list[str], np.ndarray]:
+def fit_text_model(samples: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and log-likelihoods (``BUCKETS`` rows) from rows of ``lang`` and ``text``.
 
-    Fitted on about ``SAMPLE_TEXTS`` whole texts, drawn from those of at most
-    ``SAMPLE_BYTES``. A language needs ``min_share`` of the sample.
+    Each language has a sample of its own, of about ``SAMPLE_LETTERS``, so rare
+    ones are learned as well. Only those with under ``LEAST_LETTERS`` are left out.
     """
-    known = samples.where(F.col("lang").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES))
-    share = min(1.0, SAMPLE_TEXTS / max(1, samples.count()))
-    rows = known.select("lang", "text").sample(share, seed=1).toArrow()
-    langs = rows["lang"].to_pylist()
-    found = sorted(lang for lang in set(langs) if langs.count(lang) >= min_share * len(langs))
-    counts = np.full((BUCKETS, len(found)), 0.05)
-    for lang, text in zip(langs, rows["text"].to_pylist()):
-        if lang in found:
-            counts[:, found.index(lang)] += np.bincount(sequence_codes(_bytes(text)), minlength=BUCKETS)
-    return found, np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    known = samples.where("lang is not null and text is not null").select(
+        "lang", F.substring("text", 1, TEXT_LETTERS).alias("text"))
+    letters = {row["lang"]: row["letters"] for row in known.groupBy("lang").agg(
+        F.sum(F.length("text")).alias("letters")).where(F.col("letters") >= LEAST_LETTERS).collect()}
+    found = sorted(letters)
+    counts = np.full((len(found), BUCKETS), 0.05, np.float32)
+    if found:
+        shares = {lang: min(1.0, SAMPLE_LETTERS / n) for lang, n in letters.items()}
+        places = {lang: place for place, lang in enumerate(found)}
+        for batch in known.sampleBy("lang", shares, seed=1).toArrow().to_batches():
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                np.add.at(counts[places[lang]], sequence_codes(_bytes(text)), 1)
+    totals = counts.sum(axis=1, dtype=np.float64, keepdims=True)
+    return found, np.ascontiguousarray(np.log(counts / totals.astype(np.float32)).T)
 
 
 def with_text_scores(texts: DataFrame, model: np.ndarray) -> DataFrame:
@@ -116,13 +123,14 @@ def identify_languages(texts: DataFrame, model: tuple[list[str], np.ndarray]) ->
     priors = by_host.join(_smoothed(by_suffix, "s", [F.lit(float(p)) for p in overall]), "suffix")
     priors = _smoothed(priors, "n", [F.col(f"s{i}") for i in range(n)]).select(
         "host", F.array(*[F.col(f"n{i}") for i in range(n)]).alias("prior"))
-    said = F.create_map(*[x for tag in langs for x in (F.lit(tag), F.array(*map(F.lit, worth[tag])))])
+    said = texts.sparkSession.createDataFrame(
+        [(tag, [float(share) for share in worth[tag]]) for tag in langs], "declared string, said array<double>")
     nothing = F.array(*[F.lit(1.0)] * n)
-    fused = F.zip_with("scores", F.zip_with("prior", F.coalesce(F.try_element_at(said, "declared"), nothing),
+    fused = F.zip_with("scores", F.zip_with("prior", F.coalesce("said", nothing),
                                             lambda prior, word: F.log(prior * word)), lambda a, b: a + b)
     best = F.array_max(F.zip_with("fused", F.array(*map(F.lit, langs)), lambda score, name: F.struct(
         score.alias("score"), name.alias("name"))))
-    return rows.join(priors, "host", "left").withColumn("fused", fused).withColumn("best", best).select(
+    return rows.join(priors, "host", "left").join(F.broadcast(said), "declared", "left").withColumn("fused", fused).withColumn("best", best).select(
         "kept.*",
         F.coalesce("best.name", F.lit(UNKNOWN)).alias("language"),
         F.coalesce(1 / F.aggregate("fused", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("best.score"))),

@@ -96,6 +96,17 @@ def test_host_and_declaration_decide_short_texts(spark):
     assert {row["language"] for row in nothing.collect()} == {"und"}
 
 
+def test_rare_languages_and_those_of_long_texts_are_learned(spark):
+    english, german = "the house and the garden of this town ", "das Haus und der Garten dieser Stadt "
+    finnish = "talo ja puutarha ovat kaupungin laidalla "
+    rows = [(i, english * 3, "en", "a") for i in range(2000)]
+    rows += [(3000 + i, finnish * 10, "fi", "a") for i in range(5)] + [(4000 + i, german * 1000, "de", "a") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {row["doc_id"]: row for row in language.document_languages(docs).collect()}
+    assert len(found) == len(rows)
+    assert all(found[i]["language"] == lang and found[i]["confidence"] >= 0.5 for i, _, lang, _ in rows)
+
+
 def test_languages_of_pages(spark, tables_01):
     found = language.run_page_languages(spark, tables_01)
     pages = spark.read.parquet(os.path.join(tables_01, "pages.parquet"))
