@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +59,11 @@ def _row_bytes(batch: pa.RecordBatch) -> list[int]:
             lengths = pc.fill_null(pc.binary_length(column), 0).to_pylist()
             total = [a + b for a, b in zip(total, lengths)]
     return total
+
+
+def as_matrix(column: pa.ListArray, width: int) -> np.ndarray:
+    """One vector of whole numbers a row; places that a shorter vector lacks count as zero."""
+    lengths = column.value_lengths().to_numpy()
+    out = np.zeros((len(column), width), np.int64)
+    out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
+    return out

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pasarlytics.llm.common import read, saved
+from pasarlytics.llm.common import as_matrix, read, saved
 from pasarlytics.session import run_dir
 
 SCALE = 1024
@@ -42,14 +42,6 @@ def quantised(vectors: DataFrame) -> DataFrame:
         F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("parts"))
 
 
-def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
-    """One vector a row; places that a shorter vector lacks count as zero."""
-    lengths = column.value_lengths().to_numpy()
-    out = np.zeros((len(column), width), np.int64)
-    out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
-    return out
-
-
 def _slice_scores(vectors: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
     """Score parts of each vector (down) and query (across), one matrix a slice.
 
@@ -66,7 +58,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.
     for batch in batches:
         for start in range(0, batch.num_rows, CHUNK_ROWS):
             rows, ids, parts = batch.slice(start, CHUNK_ROWS).columns
-            yield rows.to_numpy(), ids.to_numpy(), _matrix(parts, width)
+            yield rows.to_numpy(), ids.to_numpy(), as_matrix(parts, width)
 
 
 def _first(k: int, query: np.ndarray, score: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -137,7 +129,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = TOP, block: i
         if last >= 0 and not some.num_rows:
             break
         own, parts = some["row"].to_numpy(), some["parts"].combine_chunks()
-        queries = _matrix(parts, width)
+        queries = as_matrix(parts, width)
         ids = spark.createDataFrame(
             pa.table({"query": pa.array(np.arange(len(own))), "query_id": some["vec_id"]}))
         lists = local_leaders(vectors, queries, own, k).groupBy("query").agg(
