@@ -52,7 +52,8 @@ class TextEncoder:
         from tokenizers import Tokenizer, decoders
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        #: A text with such a name is encoded whole, for the name is one token wherever it stands.
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {"": b""}
         self.kind = _kind(json.loads(definition))
         vocabulary = self.tokenizer.get_vocab()
@@ -109,6 +110,8 @@ class TextEncoder:
         return np.array(ids, dtype="<u4").tobytes()
 
     def _needs_whole(self, text: str) -> bool:
+        if any(name in text for name in self.names):
+            return True
         if self.kind == "spaced":
             return text.endswith(" ") or any(joint in text for joint in self.joints)
         return MARK in text

@@ -15,12 +15,11 @@ BYTE, WORD = "byte_bpe_50k.json", "word_bpe_49k.json"
 ODD_TEXTS = [
     None, "", " ", "a", " a", "a ", "a  b", "a\n b", "a \n b", "a\n\nb \nc", "it's  John's", "x\x01y \x01", "\x01",
     "é ǘ ß Σας ΟΔΟΣ", "日本語 テスト", "<|endoftext|> end", "1234 56.7,8", " x  y", "tab\t\tb", "🙂 ok",
-    "a \u00a0 \u00a0 b", " \u00a0 \u00a0", "a \u00a0 b", "x \u00a0 \u00a0 \u00a0 \u00a0\u00a0 \n \u00a0 y"]
+    "a <|endoftext|> b", "a<|endoftext|>", "<|startoftext|> a <|endoftext", "a \u00a0 \u00a0 b", " \u00a0 \u00a0", "a \u00a0 b", "x \u00a0 \u00a0 \u00a0 \u00a0\u00a0 \n \u00a0 y"]
 
 
 def whole_ids(name, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
