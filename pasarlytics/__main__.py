@@ -18,9 +18,9 @@ import inspect
 import sys
 
 PLAN_MODULES = ("comparisons", "series", "display", "ingest", "register", "quality", "reports",
-                "stream")
+                "stream", "loads")
 OPERATOR_MODULES = ("compare", "series", "browse", "ranking", "totals", "settlements",
-                    "income_merge", "register", "quality")
+                    "income_merge", "register", "quality", "loads")
 
 
 def describe(name: str, fn) -> str:

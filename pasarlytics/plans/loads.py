@@ -2,49 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from pasarlytics.operators.settlements import SettlementBatch
-from pasarlytics.plans.ingest import SETTLEMENT_DECODE_CTES
+from pasarlytics.operators.loads import ingest_status_history, load_batch
+from pasarlytics.plans.ingest import SETTLEMENT_DECODE_CTES, UPSERT_INCOME_SQL
 from pasarlytics.session import run_dir
 from pasarlytics.sources.tables import tables_of
 
-INCOMPLETE = "incomplete"
-ROW = ("username", "sheet", "row_no", "cells", "error")
-
-
-def load_batch(loads: DataFrame, sheet_rows: DataFrame, reload_rows: DataFrame, manifest: DataFrame,
-               stores: DataFrame) -> SettlementBatch:
-    """Every load as a file of its own: ``path`` is the load's number as text.
-
-    A load's rows are the path's sheet rows if it was the first, else its own reload
-    rows. One empty row is added to each load, so that a load without rows has an outcome too.
-    """
-    key = F.col("load_seq").cast("string").alias("path")
-    first = sheet_rows.join(loads.where(~F.col("again")).select("path", "load_seq"), "path")
-    later = reload_rows.join(loads.where("again").select("load_seq"), "load_seq")
-    rows = (first.select(key, *ROW).unionByName(later.select(key, *ROW))
-            .unionByName(loads.select(key), allowMissingColumns=True))
-    files = manifest.join(loads.select("path", "load_seq"), "path").select(
-        key, F.col("load_seq").alias("file_seq"), "username", "store_account_id", "uploaded_at")
-    return SettlementBatch(rows, files, stores)
-
-
-def ingest_status_history(loads: DataFrame, batch: SettlementBatch) -> DataFrame:
-    """The outcome of every load, ``incomplete`` if fewer rows arrived than it announced."""
-    own = batch.sheet_rows.where(F.col("sheet").isNotNull() | F.col("row_no").isNotNull()
-                                 | F.col("cells").isNotNull() | F.col("error").isNotNull())
-    arrived = (own.select("path", "sheet", "row_no").distinct().groupBy("path")
-               .agg(F.count(F.lit(1)).alias("arrived")))
-    number = F.row_number().over(Window.partitionBy("path").orderBy("load_seq")).alias("load_no")
-    outcomes = batch.status().join(arrived, "path", "left").select(
-        F.col("path").cast("long").alias("load_seq"), "outcome", "days", "arrived")
-    short = F.coalesce("arrived", F.lit(0)) < F.col("row_count")
-    return loads.select("load_seq", "path", number, "row_count").join(outcomes, "load_seq").select(
-        "load_seq", "path", "load_no", F.when(short, INCOMPLETE).otherwise(F.col("outcome")).alias("outcome"),
-        F.when(short, 0).otherwise(F.col("days")).alias("days"))
-
 
 def append_history(outcomes: DataFrame, path: str) -> DataFrame:
     """Add the loads that the history at ``path`` lacks; returns the whole history.
@@ -66,8 +30,9 @@ def run_ingest_status_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return append_history(ingest_status_history(loads, batch), f"{run_dir(spark, 'status_history')}/outcomes")
 
 
-INGEST_STATUS_HISTORY_SQL = f"""
-WITH own AS (
+# Every load as a file of its own, named by its number; "arrived" counts its different rows.
+LOADS_AS_FILES_CTES = """
+own AS (
   SELECT l.load_seq, r.username, r.sheet, r.row_no, r.cells, r.error
   FROM main.sheet_rows r JOIN file_loads l ON l.path = r.path AND NOT l.again
   UNION ALL
@@ -81,7 +46,10 @@ sheet_rows AS (
 upload_files AS (
   SELECT CAST(l.load_seq AS VARCHAR) AS path, l.load_seq AS file_seq, u.username, u.store_account_id,
          u.uploaded_at FROM main.upload_files u JOIN file_loads l ON l.path = u.path),
-{SETTLEMENT_DECODE_CTES}
+"""
+
+INGEST_STATUS_HISTORY_SQL = f"""
+WITH {LOADS_AS_FILES_CTES}{SETTLEMENT_DECODE_CTES}
 SELECT l.load_seq, l.path,
        CAST(ROW_NUMBER() OVER (PARTITION BY l.path ORDER BY l.load_seq) AS INTEGER) AS load_no,
        CASE WHEN COALESCE(a.n, 0) < l.row_count THEN 'incomplete' ELSE s.outcome END AS outcome,
@@ -89,3 +57,9 @@ SELECT l.load_seq, l.path,
          AS days
 FROM file_loads l JOIN status s ON s.path = CAST(l.load_seq AS VARCHAR)
 LEFT JOIN arrived a ON a.load_seq = l.load_seq"""
+
+# As the merge of a batch, over the loads that are whole.
+STREAM_RELOADED_SETTLEMENTS_SQL = UPSERT_INCOME_SQL.replace("WITH ", f"WITH {LOADS_AS_FILES_CTES}", 1).replace(
+    "s.outcome = 'ok')", """s.outcome = 'ok'
+  JOIN file_loads l ON CAST(l.load_seq AS VARCHAR) = d.path
+  JOIN arrived a ON a.load_seq = l.load_seq AND a.n >= l.row_count)""", 1)

@@ -1,4 +1,4 @@
-"""The continuous settlement load as a job over a folder of landed tables."""
+"""The continuous settlement loads as jobs over a folder of landed tables."""
 
 from __future__ import annotations
 
@@ -6,22 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pasarlytics import schemas
 from pasarlytics.session import run_dir
-from pasarlytics.sources.tables import tables_of
+from pasarlytics.sources.tables import Tables, tables_of
+from pasarlytics.streaming.reloaded_settlements import ReloadedSettlementStream
 from pasarlytics.streaming.settlement_stream import SettlementStream, read_landing
 
 
-def stream_settlement_ingest(spark: SparkSession, landing_dir: str, stores: DataFrame,
-                             base_income: DataFrame, state_dir: str) -> SettlementStream:
+def _run_until_caught_up(stream: SettlementStream, landed: Tables, names: tuple[str, ...]) -> None:
+    streams = [landed.scoped(read_landing(landed.spark, landed.tables_dir, name, schemas.TABLES[name])) for name in names]
+    stream.start(*streams).awaitTermination()
+
+
+def stream_settlement_ingest(landed: Tables, stores: DataFrame, base_income: DataFrame, state_dir: str) -> SettlementStream:
     """Run the stream until every landed file is consumed; return its state."""
-    stream = SettlementStream(spark, stores, base_income, state_dir)
-    rows = read_landing(spark, landing_dir, "sheet_rows", schemas.SHEET_ROWS)
-    files = read_landing(spark, landing_dir, "upload_files", schemas.MANIFEST)
-    stream.start(rows, files, available_now=True).awaitTermination()
+    stream = SettlementStream(landed.spark, stores, base_income, state_dir)
+    _run_until_caught_up(stream, landed, ("sheet_rows", "upload_files"))
+    return stream
+
+
+def run_stream_settlement_ingest(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    t = tables_of(spark, tables_dir)
+    return stream_settlement_ingest(t, t.stores(), t.income(), run_dir(spark, "stream_settlement_ingest")).income()
+
+
+def stream_reloaded_settlements(landed: Tables, stores: DataFrame, base_income: DataFrame,
+                                state_dir: str) -> ReloadedSettlementStream:
+    """Run the stream of loads until every landed file is consumed; return its state."""
+    stream = ReloadedSettlementStream(landed.spark, stores, base_income, state_dir)
+    _run_until_caught_up(stream, landed, ("file_loads", "sheet_rows", "reload_rows", "upload_files"))
     return stream
 
 
-def run_stream_settlement_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_reloaded_settlements(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Stored income after all loads, workbooks that landed again included."""
     t = tables_of(spark, tables_dir)
-    stream = stream_settlement_ingest(spark, t.tables_dir, t.stores(), t.income(),
-                                      run_dir(spark, "stream_settlement_ingest"))
-    return stream.income()
+    return stream_reloaded_settlements(t, t.stores(), t.income(), run_dir(spark, "stream_reloaded_settlements")).income()

@@ -58,7 +58,8 @@ class Tables:
 
     With ``tenants``, every table is restricted to those usernames; the
     filter reaches the Parquet scan, so other tenants' row groups are skipped
-    where the files' statistics allow.
+    where the files' statistics allow. Tables that name only a landing path hold
+    the rows of paths that the manifest gives to those tenants.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
@@ -68,10 +69,15 @@ class Tables:
         self.tenants = list(tenants) if tenants else None
 
     def read(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.tables_dir, name)
-        if self.tenants:
-            df = df.where(F.col("username").isin(self.tenants))
-        return df
+        return self.scoped(read_table(self.spark, self.tables_dir, name))
+
+    def scoped(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df``, a table or a stream of one, that belong to the chosen tenants."""
+        if not self.tenants:
+            return df
+        if "username" in df.columns:
+            return df.where(F.col("username").isin(self.tenants))
+        return df.join(self.manifest().select("path").distinct(), "path", "left_semi")
 
     def income(self) -> DataFrame:
         return self.read("income_days")

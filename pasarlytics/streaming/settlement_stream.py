@@ -33,11 +33,6 @@ from pasarlytics.operators import income_merge
 from pasarlytics.operators.settlements import SettlementBatch
 from pasarlytics.sources.tables import is_marked, mark
 
-EVENT = T.StructType(
-    [T.StructField("kind", T.StringType())]
-    + [f for f in schemas.SHEET_ROWS.fields]
-    + [f for f in schemas.MANIFEST.fields if f.name not in ("path", "username")])
-
 BATCH = T.StructField("batch_id", T.LongType())
 MONTH = T.StructField("month", T.DateType())
 
@@ -72,6 +67,9 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 class SettlementStream:
     """State folders and micro-batch logic of the continuous settlement load."""
 
+    #: What lands, and the columns of each kind.
+    KINDS = {"row": schemas.SHEET_ROWS, "file": schemas.MANIFEST}
+
     def __init__(self, spark: SparkSession, stores: DataFrame, base_income: DataFrame,
                  state_dir: str):
         self.spark = spark
@@ -128,28 +126,36 @@ class SettlementStream:
     # -- one micro-batch ----------------------------------------------------
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        for kind, schema in (("row", schemas.SHEET_ROWS), ("file", schemas.MANIFEST)):
-            self._write(events.where(F.col("kind") == kind).select(*schema.fieldNames()),
-                        f"landed/{kind}", batch_id)
+        self._keep(events, batch_id)
         self._write(self._arrived(batch_id), "arrived", batch_id)
         arrived = self._read(f"arrived/batch_id={batch_id}", T.StructType([FILES["path"], FILES["months"], BATCH]))
         # One number for each micro-batch: small however many rows and files they hold.
         batches = F.broadcast(arrived.select("batch_id").distinct())
         paths = arrived.select("path").distinct()
 
-        def landed(kind: str, schema: T.StructType) -> DataFrame:
-            return (self._read(f"landed/{kind}", _with(schema, BATCH)).join(batches, "batch_id", "left_semi")
-                    .join(paths, "path", "left_semi").select(*schema.fieldNames()))
-
-        batch = SettlementBatch(landed("row", schemas.SHEET_ROWS),
-                                landed("file", schemas.MANIFEST).distinct(), self.stores)
+        landed = {kind: self._landed(kind, batches).join(paths, "path", "left_semi") for kind in self.KINDS}
+        batch = SettlementBatch(landed["row"], landed["file"].distinct(), self.stores)
         batch.materialize(self.spark, f"{self.state}/decoded/batch_id={batch_id}")
-        self._store_days(batch.settlements(), arrived, batch_id)
+        self._store(batch.settlements(), paths.join(batch.status(), "path", "left"), arrived, batch_id)
+
+    def _keep(self, events: DataFrame, batch_id: int) -> None:
+        """Write what arrived, each kind with its own columns."""
+        for kind, schema in self.KINDS.items():
+            self._write(events.where(F.col("kind") == kind).select(*schema.fieldNames()), f"landed/{kind}", batch_id)
+
+    def _landed(self, kind: str, batches: DataFrame) -> DataFrame:
+        """What the given micro-batches kept of one kind."""
+        schema = self.KINDS[kind]
+        return (self._read(f"landed/{kind}", _with(schema, BATCH)).join(batches, "batch_id", "left_semi")
+                .select(*schema.fieldNames()))
+
+    def _store(self, settled: DataFrame, outcomes: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        """Store days, merged months and outcomes; ``arrived`` has the months of earlier decodes."""
+        self._store_days(settled, arrived, batch_id)
         self._merge(batch_id)
         months = (self._read(f"days/batch_id={batch_id}", _with(DAYS, MONTH))
                   .groupBy("path").agg(F.collect_set("month").alias("months")))
-        self._write(paths.join(batch.status(), "path", "left").join(months, "path", "left")
-                    .select(*FILES.fieldNames()), "files", batch_id)
+        self._write(outcomes.join(months, "path", "left").select(*FILES.fieldNames()), "files", batch_id)
 
     def _arrived(self, batch_id: int) -> DataFrame:
         """Files with news, once for each micro-batch that holds something of them."""
@@ -182,21 +188,24 @@ class SettlementStream:
 
     # -- running -------------------------------------------------------------
 
-    def events(self, rows_stream: DataFrame, manifest_stream: DataFrame) -> DataFrame:
-        """Both landing streams as one stream of tagged events."""
-        tagged = []
-        for kind, stream in (("row", rows_stream), ("file", manifest_stream)):
-            tagged.append(stream.select(
-                F.lit(kind).alias("kind"),
-                *[F.col(f.name) if f.name in stream.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                  for f in EVENT.fields[1:]]))
-        return tagged[0].unionByName(tagged[1])
-
-    def start(self, rows_stream: DataFrame, manifest_stream: DataFrame,
-              available_now: bool = True, processing_time: str = "1 minute"):
-        """Start the streaming query; with ``available_now`` it stops when caught up."""
+    def events(self, streams: dict[str, DataFrame]) -> DataFrame:
+        """The landing streams, one of each kind, as one stream of tagged events."""
+        columns = {field.name: field for schema in self.KINDS.values() for field in schema.fields}
+        out = None
+        for kind, stream in streams.items():
+            tagged = stream.select(F.lit(kind).alias("kind"), *[
+                F.col(name) if name in stream.columns else F.lit(None).cast(field.dataType).alias(name)
+                for name, field in columns.items()])
+            out = tagged if out is None else out.unionByName(tagged)
+        return out
+
+    def start(self, *streams: DataFrame, available_now: bool = True, processing_time: str = "1 minute"):
+        """Start the streaming query over one stream of each kind, in the order of ``KINDS``.
+
+        With ``available_now`` it stops when caught up.
+        """
         self.initialise()
-        writer = (self.events(rows_stream, manifest_stream).writeStream
+        writer = (self.events(dict(zip(self.KINDS, streams, strict=True))).writeStream
                   .foreachBatch(self.process)
                   .option("checkpointLocation", self.checkpoint))
         writer = (writer.trigger(availableNow=True) if available_now
