@@ -18,7 +18,7 @@ import inspect
 import sys
 
 PLAN_MODULES = ("comparisons", "series", "display", "ingest", "register", "quality", "reports",
-                "stream", "loads")
+                "stream", "loads", "report_text")
 OPERATOR_MODULES = ("compare", "series", "browse", "ranking", "totals", "settlements",
                     "income_merge", "register", "quality", "loads")
 
