@@ -243,7 +243,7 @@ class _TenantRegister:
         self.by_lower: dict[str, set[str]] = {}     # lower-cased id -> exact ids
         self.moved_to: dict[str, str] = {}          # original id -> id it carries now
         self.arrived: dict[str, set[str]] = {}      # id -> original ids now carrying it
-        self.names: dict[str, tuple[str, str]] = {}  # id -> names set by a rename
+        self.names: dict[str, tuple[str, str]] = {}  # original id -> names set by its last rename
 
     def insert(self, row: dict) -> None:
         sid = row["store_account_id"]
@@ -268,9 +268,8 @@ class _TenantRegister:
         if old not in self.moved_to:
             origins.add(old)
         for o in origins:
-            self.moved_to[o] = new
+            self.moved_to[o], self.names[o] = new, names
         self.arrived.setdefault(new, set()).update(origins)
-        self.names[new] = names
 
     def apply(self, req: dict) -> dict:
         action, sid = req["action"], None
@@ -329,7 +328,7 @@ class _TenantRegister:
             for row in rows:
                 out.append(dict(row, kind="store", username=self.username))
         for origin, now in self.moved_to.items():
-            store, account = self.names.get(now, (None, None))
+            store, account = self.names[origin]
             out.append({"kind": "moved", "username": self.username,
                         "old_store_account_id": origin, "store_account_id": now,
                         "store_name": store, "account_name": account})
@@ -417,41 +416,35 @@ def touched_keys(requests: DataFrame) -> DataFrame:
     return targets.unionByName(new_ids).where(F.col("key").isNotNull()).distinct()
 
 
-def request_components(requests: DataFrame, checkpoint: bool = True) -> DataFrame:
+def request_components(requests: DataFrame) -> DataFrame:
     """Group touched keys of each tenant into components linked by renames.
 
-    Label propagation: every key starts with itself as label and repeatedly
-    takes the smallest label among its rename neighbours, until no label
-    changes. Rounds equal the longest chain of linked keys.
-    Returns username, key, component.
+    Links are contracted: each round leads the larger neighbours of a key to its
+    smallest one, then the smaller ones, until every key of a component is linked to
+    the smallest one only. So a chain of renames needs rounds by the logarithm of its
+    length. Returns username, key, component.
     """
-    if checkpoint:
-        work_dir(requests.sparkSession)
-    keys = touched_keys(requests)
-    renames = (requests.where(F.col("action") == RENAME)
-               .select("username", F.lower("store_account_id").alias("a"),
-                       F.lower(store_id(F.col("new_store_name"), F.col("new_account_name")))
-                       .alias("b"))
-               .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))))
-    edges = renames.unionByName(renames.select("username", F.col("b").alias("a"),
-                                               F.col("a").alias("b"))).distinct()
-    labels = keys.withColumn("component", F.col("key"))
-    if checkpoint:
-        edges = edges.checkpoint()
-        labels = labels.checkpoint()
+    work_dir(requests.sparkSession)
+    old, new = F.lower("store_account_id"), F.lower(store_id(F.col("new_store_name"), F.col("new_account_name")))
+    links = (requests.where((F.col("action") == RENAME) & (old != new))
+             .select("username", F.greatest(old, new).alias("key"), F.least(old, new).alias("to")).distinct().checkpoint())
+    seen = None
     while True:
-        via = (edges.join(labels.select("username", F.col("key").alias("a"), "component"),
-                          ["username", "a"])
-               .select("username", F.col("b").alias("key"), "component"))
-        new = (labels.unionByName(via).groupBy("username", "key")
-               .agg(F.min("component").alias("component")))
-        if checkpoint:
-            new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("component", "_old"), ["username", "key"])
-                   .where(F.col("component") != F.col("_old")))
-        labels = new
-        if changed.isEmpty():
-            return labels
+        both = links.unionByName(links.select("username", F.col("to").alias("key"), F.col("key").alias("to")))
+        least = both.groupBy("username", "key").agg(F.least(F.min("to"), F.col("key")).alias("least"))
+        links = (both.join(least, ["username", "key"]).where("to > key")
+                 .select("username", F.col("to").alias("key"), F.col("least").alias("to")).distinct())
+        least = links.groupBy("username", "key").agg(F.min("to").alias("least"))
+        is_least = F.col("to") == F.col("least")
+        links = (links.join(least, ["username", "key"])
+                 .select("username", F.when(is_least, F.col("key")).otherwise(F.col("to")).alias("key"),
+                         F.col("least").alias("to")).distinct().checkpoint())
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("username", "key", "to").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    return touched_keys(requests).join(links, ["username", "key"], "left").select(
+        "username", "key", F.coalesce("to", "key").alias("component"))
 
 
 def replay_requests(requests: DataFrame, stores: DataFrame) -> DataFrame:
@@ -476,7 +469,9 @@ def replay_requests(requests: DataFrame, stores: DataFrame) -> DataFrame:
             .join(components, ["username", "key"], "left")
             .select(
                 F.lit("request").alias("event"), F.col("request_seq").alias("seq"),
-                "request_seq", "username", F.coalesce("component", F.lit("")).alias("component"),
+                # A request without any id is rejected on its own, so it needs no group.
+                "request_seq", "username",
+                F.coalesce("component", F.concat(F.lit("\0"), "request_seq")).alias("component"),
                 "action", F.lit(None).cast("string").alias("uniqueid"), "store_name",
                 "account_name", "store_create_date", "store_account_id", "new_store_name",
                 "new_account_name",
@@ -504,14 +499,16 @@ def register_after(replayed: DataFrame, requests: DataFrame, stores: DataFrame)
     return untouched.select(*STORE_COLUMNS).unionByName(changed)
 
 
+def moved_ids(replayed: DataFrame) -> DataFrame:
+    """Where the income rows of each renamed id belong after all renames, and their new names."""
+    return (replayed.where(F.col("kind") == "moved")
+            .select("username", "old_store_account_id", F.col("store_account_id").alias("new_store_account_id"),
+                    F.col("store_name").alias("new_store_name"), F.col("account_name").alias("new_account_name")))
+
+
 def income_after(replayed: DataFrame, income: DataFrame) -> DataFrame:
     """Income rows renamed along every applied rename chain; other rows unchanged."""
-    moves = (replayed.where(F.col("kind") == "moved")
-             .select("username", F.col("old_store_account_id").alias("old_store_account_id"),
-                     F.col("store_account_id").alias("new_store_account_id"),
-                     F.col("store_name").alias("new_store_name"),
-                     F.col("account_name").alias("new_account_name")))
-    return apply_renames(income, moves)
+    return apply_renames(income, moved_ids(replayed))
 
 
 # ------------------------------------------------------- rename chains
@@ -579,6 +576,7 @@ def metrics_under_ids(metrics: DataFrame, id_map: DataFrame) -> DataFrame:
     """Metric sums per store, day and type after moving former ids to current ones."""
     m = id_map.select("username", F.col("old_id").alias("store_account_id"), "current_id")
     rows = (metrics.where(F.col("date").isNotNull() & F.col("store_account_id").isNotNull())
+            .groupBy("username", "store_account_id", "date", "type").agg(F.sum("value").alias("value"))
             .join(m, ["username", "store_account_id"], "left")
             .withColumn("store_account_id", F.coalesce("current_id", "store_account_id")))
     return (rows.groupBy("username", "store_account_id", "date", "type")

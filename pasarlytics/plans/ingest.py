@@ -14,6 +14,9 @@ is replaced as a whole (month partitions for the income table).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,6 +156,10 @@ def write_income_table(income: DataFrame, path: str) -> None:
 
 
 MONTHLY_INCOME = T.StructType(schemas.INCOME.fields + [T.StructField("month", T.DateType())])
+STAGED_MONTHS = T.StructType([
+    schemas.SHEET_ROWS["path"], schemas.MANIFEST["file_seq"],
+    *[schemas.INCOME[name] for name in ("username", "store_account_id", "store_name", "account_name", "date")],
+    T.StructField("net_income", schemas.MONEY_SUM), T.StructField("month", T.DateType())])
 
 
 def read_income_table(spark: SparkSession, path: str) -> DataFrame:
@@ -160,6 +167,27 @@ def read_income_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MONTHLY_INCOME).parquet(path).select(*INCOME_COLUMNS)
 
 
+def stage_months(spark: SparkSession, income_path: str, work_path: str, months: DataFrame,
+                 change: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the ``change`` of the given months of an income table to ``<work_path>/merged``."""
+    stored = spark.read.schema(MONTHLY_INCOME).parquet(income_path)
+    # The months are bounded by the calendar (a few per year of history), so
+    # broadcasting them is safe at any data size.
+    current = stored.join(F.broadcast(months), "month", "left_semi").select(*INCOME_COLUMNS)
+    changed = _with_month(change(current)).sortWithinPartitions("month", "username", "store_account_id", "date")
+    changed.write.mode("overwrite").partitionBy("month").parquet(f"{work_path}/merged")
+
+
+def put_staged_months(spark: SparkSession, income_path: str, work_path: str) -> None:
+    """Replace the staged months in the income table and touch no other; safe to repeat.
+
+    Spark removes a month before it puts the new one in place, so a stop between
+    the two leaves that month only in ``<work_path>/merged``.
+    """
+    # The declared schema lets a stage without any month be read; it replaces none.
+    _overwrite_months(spark.read.schema(MONTHLY_INCOME).parquet(f"{work_path}/merged"), income_path)
+
+
 def load_settlement_batch(spark: SparkSession, batch: SettlementBatch, income_path: str,
                           work_path: str) -> DataFrame:
     """Decode a batch and merge it into the month-partitioned table at ``income_path``.
@@ -167,33 +195,21 @@ def load_settlement_batch(spark: SparkSession, batch: SettlementBatch, income_pa
     Writes ``<work_path>/decoded`` (per-file routes and per file-and-day sums,
     the only decode output), ``<work_path>/file_status`` and
     ``<work_path>/merged``, then replaces the touched months of the income
-    table. Returns the income table after the batch.
-
-    Spark removes a month before it puts the new one in place, so a stop between
-    the two leaves that month only in ``merged``. Run again with the same
-    ``work_path``: the replacement that was under way is finished first.
+    table. Returns the income table after the batch. A stopped run is started
+    again with the same ``work_path``: the replacement that was under way is
+    finished first.
     """
-    status_path, merged_path = f"{work_path}/file_status", f"{work_path}/merged"
     replacing = f"{work_path}/replacing"
     if is_marked(spark, replacing):
-        _overwrite_months(spark.read.schema(MONTHLY_INCOME).parquet(merged_path), income_path)
+        put_staged_months(spark, income_path, work_path)
         mark(spark, replacing, False)
     batch.materialize(spark, f"{work_path}/decoded")
-    batch.status().write.mode("overwrite").parquet(status_path)
-
+    batch.status().write.mode("overwrite").parquet(f"{work_path}/file_status")
     staged = batch.settlements()
-    touched = (staged.select(F.trunc("date", "month").alias("month")).distinct())
-    stored = spark.read.schema(MONTHLY_INCOME).parquet(income_path)
-    # The touched months are bounded by the calendar (a few per year of
-    # history), so broadcasting them is safe at any data size.
-    current = stored.join(F.broadcast(touched), "month", "left_semi").select(*INCOME_COLUMNS)
-    merged = (_with_month(income_merge.upsert_income(current, staged))
-              .sortWithinPartitions("month", "username", "store_account_id", "date"))
-    merged.write.mode("overwrite").partitionBy("month").parquet(merged_path)
-    # Read back with the declared schema: a batch without ok files writes no
-    # month at all, and then replaces none.
+    touched = staged.select(F.trunc("date", "month").alias("month")).distinct()
+    stage_months(spark, income_path, work_path, touched, lambda current: income_merge.upsert_income(current, staged))
     mark(spark, replacing)
-    _overwrite_months(spark.read.schema(MONTHLY_INCOME).parquet(merged_path), income_path)
+    put_staged_months(spark, income_path, work_path)
     mark(spark, replacing, False)
     return read_income_table(spark, income_path)
 
@@ -206,15 +222,36 @@ def run_load_settlement_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     return load_settlement_batch(spark, batch_of(spark, tables_dir), income_path, f"{out}/work")
 
 
-def backfill_income(spark: SparkSession, batch: SettlementBatch, income_path: str) -> DataFrame:
-    """Build a new income table at ``income_path`` from every landed file.
+def _holds_rows(spark: SparkSession, path: str) -> bool:
+    try:
+        return not spark.read.schema(MONTHLY_INCOME).parquet(path).isEmpty()
+    except AnalysisException:
+        return False  # there is no such folder
+
+
+def backfill_income(spark: SparkSession, batch: SettlementBatch, income_path: str, work_path: str) -> DataFrame:
+    """Build a new income table at ``income_path`` from every landed file, month by month.
 
-    Stored income has no part in it, so the path must not hold a table yet:
-    months that no file settles would stay in it. Readers move to the new table
-    once it is complete; a stopped run is repeated with another path.
+    Stored income has no part in it, so the path must not hold another table: months
+    that no file settles would stay in it. A stopped run is started again with the
+    same paths; it neither decodes the files again nor repeats finished months.
     """
-    rebuilt = income_merge.rebuild_income(batch.settlements())
-    _with_month(rebuilt).write.mode("error").partitionBy("month").parquet(income_path)
+    decoded, finished = f"{work_path}/decoded", f"{work_path}/finished"
+    if not is_marked(spark, f"{work_path}/is_decoded"):
+        if _holds_rows(spark, income_path):
+            raise ValueError(f"an income table exists at {income_path}")
+        (batch.settlements().withColumn("month", F.trunc("date", "month"))
+         .write.mode("overwrite").partitionBy("month").parquet(decoded))
+        spark.createDataFrame([], "month date").write.mode("overwrite").parquet(finished)
+        mark(spark, f"{work_path}/is_decoded")
+    staged = spark.read.schema(STAGED_MONTHS).parquet(decoded)
+    left = staged.select("month").distinct().join(spark.read.schema("month date").parquet(finished), "month", "left_anti")
+    for row in left.orderBy("month").collect():  # bounded by the calendar
+        rebuilt = income_merge.rebuild_income(staged.where(F.col("month") == F.lit(row["month"])))
+        rebuilt.write.mode("overwrite").parquet(f"{income_path}/month={row['month']}")
+        spark.createDataFrame([row], "month date").coalesce(1).write.mode("append").parquet(finished)
+    if staged.isEmpty():
+        write_income_table(income_merge.rebuild_income(staged), income_path)
     return spark.read.schema(MONTHLY_INCOME).parquet(income_path).select(
         "uniqueid", "username", "store_account_id", "date", "store_name", "account_name",
         "net_income")
@@ -222,7 +259,7 @@ def backfill_income(spark: SparkSession, batch: SettlementBatch, income_path: st
 
 def run_backfill_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "backfill_income")
-    return backfill_income(spark, batch_of(spark, tables_dir), f"{out}/income")
+    return backfill_income(spark, batch_of(spark, tables_dir), f"{out}/income", f"{out}/work")
 
 
 # ------------------------------------------------------------------ DuckDB statements

@@ -1,10 +1,11 @@
 """Register maintenance jobs.
 
 Each job writes its tables into one output folder: the new register, the
-income table when renames rewrite it, the audit logs and the rejected
-requests with their reason. Metrics are never rewritten: they are an external
+audit logs and the rejected requests with their reason. Metrics are never rewritten: they are an external
 input keyed by the id the seller typed.
 
+Of the stored income table only months that hold a renamed id are replaced.
+
 The writes are not one transaction, so every step is safe to rerun: logs of a
 batch go to their own partition ``batch=<highest request_seq>``, replaced
 whole when the batch runs again, and the register is written last, so a stop
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasarlytics.operators import register as R
-from pasarlytics.plans.ingest import read_income_table, write_income_table
+from pasarlytics.plans.ingest import put_staged_months, read_income_table, stage_months, write_income_table
 from pasarlytics.session import run_dir, work_dir
-from pasarlytics.sources.tables import Tables, tables_of
+from pasarlytics.sources.tables import Tables, is_marked, mark, tables_of
 
 
 def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -59,13 +60,32 @@ def run_add_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_stores_job(spark, t.requests(), t.stores(), run_dir(spark, "add_stores"))
 
 
+def _rename_income(spark: SparkSession, income_path: str, work_path: str, renames: DataFrame) -> None:
+    """Carry a batch's renames into the months of the stored income table that hold a renamed id.
+
+    Three columns of the table tell which months these are. Two stores may swap their
+    ids, so the changed months are made once and a run after a stop only puts them in place.
+    """
+    staged, placed = f"{work_path}/staged", f"{work_path}/placed"
+    if not is_marked(spark, staged):
+        renamed = renames.select("username", F.col("old_store_account_id").alias("store_account_id"))
+        months = (read_income_table(spark, income_path)
+                  .select("username", "store_account_id", F.trunc("date", "month").alias("month")).distinct()
+                  .join(renamed, ["username", "store_account_id"], "left_semi").select("month").distinct())
+        stage_months(spark, income_path, work_path, months, lambda current: R.apply_renames(current, renames))
+        mark(spark, staged)
+    if not is_marked(spark, placed):
+        put_staged_months(spark, income_path, work_path)
+        mark(spark, placed)
+
+
 def rename_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
-                      income: DataFrame, out: str) -> DataFrame:
-    """Decide renames; rewrite income rows, the edit log and then the register."""
+                      income_path: str, out: str) -> DataFrame:
+    """Decide renames; rewrite the income rows at ``income_path``, the edit log and then the register."""
     _write(R.decide_renames(requests, stores), f"{out}/rename_outcomes")
     decided = spark.read.parquet(f"{out}/rename_outcomes")
     applied = decided.where(F.col("outcome") == R.APPLIED)
-    write_income_table(R.apply_renames(income, applied), f"{out}/income")
+    _rename_income(spark, income_path, f"{out}/work", applied)
     _write_log(R.store_edit_log(decided), f"{out}/store_edit_log", _batch_key(requests))
     _write(decided.where(~F.col("outcome").isin(R.APPLIED, R.NOOP)), f"{out}/rejected_requests")
     _write(R.apply_renames(stores.select(*R.STORE_COLUMNS), applied), f"{out}/register")
@@ -74,9 +94,9 @@ def rename_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFram
 
 
 def run_rename_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = tables_of(spark, tables_dir)
-    return rename_stores_job(spark, t.requests(), t.stores(), t.income(),
-                             run_dir(spark, "rename_stores"))
+    t, out = tables_of(spark, tables_dir), run_dir(spark, "rename_stores")
+    write_income_table(t.income(), f"{out}/income")
+    return rename_stores_job(spark, t.requests(), t.stores(), f"{out}/income", out)
 
 
 def delete_stores_job(spark: SparkSession, requests: DataFrame, stores: DataFrame,
@@ -116,15 +136,18 @@ def replayed_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     return R.replay_requests(tables.requests(), tables.stores()).checkpoint()
 
 
-def apply_store_requests_job(spark: SparkSession, tables: Tables, out: str) -> DataFrame:
-    """Apply add, rename and delete requests in submission order and write every output."""
+def apply_store_requests_job(spark: SparkSession, tables: Tables, income_path: str, out: str) -> DataFrame:
+    """Apply add, rename and delete requests in submission order and write every output.
+
+    Renames go into the stored income table at ``income_path``.
+    """
     requests, stores = tables.requests(), tables.stores()
     replayed = R.replay_requests(requests, stores)
     _write(replayed, f"{out}/replay")
     replayed = spark.read.parquet(f"{out}/replay")
     outcomes = R.request_outcomes(replayed)
     batch = _batch_key(requests)
-    write_income_table(R.income_after(replayed, tables.income()), f"{out}/income")
+    _rename_income(spark, income_path, f"{out}/work", R.moved_ids(replayed))
     applied = replayed.where((F.col("kind") == "outcome") & (F.col("outcome") == R.APPLIED))
     edits = (applied.where(F.col("action") == R.RENAME)
              .select(R.stable_id(F.lit(R.RENAME), "username", "request_seq").alias("uniqueid"),
@@ -145,8 +168,9 @@ def apply_store_requests_job(spark: SparkSession, tables: Tables, out: str) -> D
 
 def run_apply_store_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply add, rename and delete requests in submission order; outcome per request."""
-    out = run_dir(spark, "apply_store_requests")
-    apply_store_requests_job(spark, tables_of(spark, tables_dir), out)
+    t, out = tables_of(spark, tables_dir), run_dir(spark, "apply_store_requests")
+    write_income_table(t.income(), f"{out}/income")
+    apply_store_requests_job(spark, t, f"{out}/income", out)
     return R.request_outcomes(spark.read.parquet(f"{out}/replay"))
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from pasarlytics import schemas
 from pasarlytics.functions import coerce
+from pasarlytics.operators import income_merge
 from pasarlytics.operators.income_merge import winning_days
 from pasarlytics.operators.settlements import SettlementBatch
-from pasarlytics.plans.ingest import backfill_income, write_file_status
+from pasarlytics.plans.ingest import BACKFILL_INCOME_SQL, backfill_income, batch_of, write_file_status
 from pasarlytics.plans.reports import overview_report
 from pasarlytics.session import build_session
+from tests.support import assert_same_rows, duck
 
 HEADER = ["No. Pesanan", "Tanggal Dana Dilepaskan", "Total Penghasilan"]
 
@@ -51,9 +53,30 @@ def test_damaged_files_bring_no_income_and_are_kept_aside(spark, batch, tmp_path
 
 def test_a_rebuilt_table_holds_only_settled_months(spark, batch, tmp_path):
     path = str(tmp_path / "income")
-    assert backfill_income(spark, batch, path).count() == 2
-    with pytest.raises(Exception, match="(?i)exists"):
-        backfill_income(spark, batch, path)
+    assert backfill_income(spark, batch, path, str(tmp_path / "work")).count() == 2
+    with pytest.raises(ValueError, match="exists"):
+        backfill_income(spark, batch, path, str(tmp_path / "other"))
+
+
+def test_a_stopped_rebuild_keeps_its_finished_months(spark, tables_odd, tmp_path, monkeypatch):
+    """The second run neither decodes again nor writes the months that the first one finished."""
+    batch, income, work = batch_of(spark, tables_odd), str(tmp_path / "income"), str(tmp_path / "work")
+    rebuild, calls = income_merge.rebuild_income, []
+
+    def stop_at_fourth(staged):
+        calls.append(staged)
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        return rebuild(staged)
+
+    monkeypatch.setattr(income_merge, "rebuild_income", stop_at_fourth)
+    with pytest.raises(RuntimeError):
+        backfill_income(spark, batch, income, work)
+    finished = {path: path.stat().st_mtime_ns for path in (tmp_path / "income").rglob("*.parquet")}
+    assert len({path.parent for path in finished}) == 3
+    monkeypatch.setattr(batch, "settlements", None)
+    assert_same_rows(backfill_income(spark, batch, income, work), duck(BACKFILL_INCOME_SQL, tables_odd))
+    assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
 
 
 def test_a_line_break_is_part_of_the_text(spark):

@@ -4,12 +4,15 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from pasarlytics import schemas
 from pasarlytics.operators import register as R
 from pasarlytics.plans import ingest, quality, register, reports
+from pasarlytics.plans.ingest import read_income_table, write_income_table
 from pasarlytics.sources.tables import Tables
 from tests.support import assert_same_rows, duck
 
@@ -38,7 +41,8 @@ def test_load_check_quarantines_null_keys(spark, tables_odd):
 def test_ordered_requests_write_register_income_and_logs(spark, tables_01):
     out = tempfile.mkdtemp(prefix="requests-")
     t = Tables(spark, tables_01)
-    outcomes = register.apply_store_requests_job(spark, t, out).toPandas()
+    write_income_table(t.income(), f"{out}/income")
+    outcomes = register.apply_store_requests_job(spark, t, f"{out}/income", out).toPandas()
     written = register.read_register_outputs(spark, out)
     applied = outcomes[outcomes.outcome == "applied"]
     assert written["store_edit_log"].count() == (applied.action == "rename").sum()
@@ -56,7 +60,8 @@ def test_ordered_requests_write_register_income_and_logs(spark, tables_01):
 def test_batch_renames_keep_income_totals(spark, tables_odd):
     out = tempfile.mkdtemp(prefix="renames-")
     t = Tables(spark, tables_odd)
-    decided = register.rename_stores_job(spark, t.requests(), t.stores(), t.income(), out)
+    write_income_table(t.income(), f"{out}/income")
+    decided = register.rename_stores_job(spark, t.requests(), t.stores(), f"{out}/income", out)
     applied = decided.where(F.col("outcome") == R.APPLIED).count()
     assert register.read_log(spark, f"{out}/store_edit_log").count() == applied
     income = spark.read.parquet(f"{out}/income")
@@ -68,9 +73,10 @@ def test_batch_renames_keep_income_totals(spark, tables_odd):
 def test_rerunning_the_request_job_duplicates_no_log_rows(spark, tables_01):
     out = tempfile.mkdtemp(prefix="rerun-")
     t = Tables(spark, tables_01)
-    register.apply_store_requests_job(spark, t, out)
+    write_income_table(t.income(), f"{out}/income")
+    register.apply_store_requests_job(spark, t, f"{out}/income", out)
     first = {k: v.count() for k, v in register.read_register_outputs(spark, out).items()}
-    register.apply_store_requests_job(spark, t, out)
+    register.apply_store_requests_job(spark, t, f"{out}/income", out)
     again = {k: v.count() for k, v in register.read_register_outputs(spark, out).items()}
     assert first == again
 
@@ -126,3 +132,25 @@ def test_load_stopped_while_it_replaces_months_loses_nothing(spark, tables_01, m
         with pytest.raises(RuntimeError):
             load()
     assert_same_rows(load(), duck(ingest.LOAD_SETTLEMENT_BATCH_SQL, tables_01))
+
+
+def test_renames_replace_only_months_that_hold_the_store(spark, tmp_path):
+    """Two stores swap their ids; a run after a stop does not swap them back."""
+    day, when = dt.date(2024, 1, 1), dt.datetime(2024, 5, 1)
+    stores = spark.createDataFrame([("1", "u", "s", "a", day, "s_a"), ("2", "u", "s", "b", day, "s_b")], schemas.STORES)
+    rows = [("x", "u", dt.date(2024, 1, 5), "s_a", "s", "a", Decimal(1)), ("y", "u", dt.date(2024, 2, 5), "s_b", "s", "b", Decimal(2)),
+            ("z", "u", dt.date(2024, 3, 5), "s_c", "s", "c", Decimal(3)), ("w", "v", dt.date(2024, 4, 5), "s_a", "s", "a", Decimal(4))]
+    income = str(tmp_path / "income")
+    write_income_table(spark.createDataFrame(rows, schemas.INCOME), income)
+    before = {path: path.stat().st_mtime_ns for path in (tmp_path / "income").rglob("*.parquet")}
+    requests = spark.createDataFrame(
+        [(i, when, "u", "rename", None, None, None, old, "s", new) for i, (old, new) in
+         enumerate([("s_a", "t"), ("s_b", "a"), ("s_t", "b")])], schemas.REQUESTS)
+    tables = Tables(spark, str(tmp_path))
+    tables.requests, tables.stores = lambda: requests, lambda: stores
+    for _ in range(2):
+        register.apply_store_requests_job(spark, tables, income, str(tmp_path / "out"))
+        found = {(row["uniqueid"], row["store_account_id"], row["account_name"]) for row in read_income_table(spark, income).collect()}
+        assert found == {("x", "s_b", "b"), ("y", "s_a", "a"), ("z", "s_c", "c"), ("w", "s_a", "a")}
+    kept = [path for path in before if path.exists() and path.stat().st_mtime_ns == before[path]]
+    assert sorted(path.parent.name for path in kept) == ["month=2024-03-01", "month=2024-04-01"]

@@ -191,3 +191,39 @@ def test_random_requests_match_plain_replay(spark):
     got_moves = {(u, o): c for u, o, c in zip(moved.username, moved.old_store_account_id,
                                              moved.store_account_id)}
     assert got_moves == moves
+
+
+def test_long_chains_of_renames_need_few_rounds(spark, monkeypatch):
+    """Made-up requests: 1,000 renames, each of the id that the one before gave, and requests without an id."""
+    import datetime as dt
+    import random
+
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from pasarlytics import schemas
+
+    ids = random.Random(4).sample(range(10_000), 1001)
+    when = dt.datetime(2024, 1, 1)
+    rows = [(i, when, "u", "rename", None, None, None, f"s_{a}", "s", str(b)) for i, (a, b) in enumerate(zip(ids, ids[1:]))]
+    rows += [(2000 + i, when, "u", "delete", None, None, None, None, None, None) for i in range(20)]
+    requests = spark.createDataFrame(rows, schemas.REQUESTS)
+    checkpoint, rounds = DataFrame.checkpoint, []
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *args: rounds.append(1) or checkpoint(df, *args))
+    components = R.request_components(requests).collect()
+    assert len(components) == 1001 and {row["component"] for row in components} == {min(f"s_{i}" for i in ids)}
+    assert len(rounds) <= 14
+
+
+def test_income_of_a_deleted_store_keeps_its_names(spark):
+    """Made-up requests: a becomes b, b is deleted, and another store takes the id b."""
+    import datetime as dt
+
+    from pasarlytics import schemas
+
+    day, when = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1)
+    stores = spark.createDataFrame([("1", "u", "s", "a", day, "s_a"), ("2", "u", "s", "c", day, "s_c")], schemas.STORES)
+    requests = spark.createDataFrame([
+        (1, when, "u", "rename", None, None, None, "s_a", "s", "x_b"), (2, when, "u", "delete", None, None, None, "s_x_b", None, None),
+        (3, when, "u", "rename", None, None, None, "s_c", "s_x", "b")], schemas.REQUESTS)
+    moved = R.moved_ids(R.replay_requests(requests, stores)).collect()
+    assert {tuple(row)[1:] for row in moved} == {("s_a", "s_x_b", "s", "x_b"), ("s_c", "s_x_b", "s_x", "b")}
