@@ -63,6 +63,13 @@ class ItemAutomaton:
             if len(codes) < window:
                 self.whole[state].append((len(codes), item))
                 self.shortest = min(self.shortest, len(codes))
+        # Where to go from each state, so that no word climbs a long chain of links: the state of its last
+        # ``window`` words, and the nearest one at which a short item ends.
+        self.last_window, self.short_item = [0] * len(self.steps), [0] * len(self.steps)
+        for state in sorted(range(1, len(self.steps)), key=self.lengths.__getitem__):
+            link = self.links[state]
+            self.last_window[state] = self.last_window[link] if self.lengths[link] >= window else state
+            self.short_item[state] = state if self.whole[state] else self.short_item[link]
 
     def _add(self, length: int, steps: dict[int, int], link: int) -> int:
         self.steps.append(steps)
@@ -122,16 +129,14 @@ class ItemAutomaton:
             length = length + 1 if state else 0
             if length < self.shortest:
                 continue
-            above = state
             if length >= self.window:
-                while self.lengths[self.links[above]] >= self.window:  # all items with these last words
-                    above = self.links[above]
-                yield at + 1 - self.window, at + 1, sorted(self.items[above])
+                yield at + 1 - self.window, at + 1, sorted(self.items[self.last_window[state]])
+            above = self.short_item[state]
             while above > 0:
                 for size, item in self.whole[above]:
                     if size <= length:
                         yield at + 1 - size, at + 1, [item]
-                above = self.links[above]
+                above = self.short_item[self.links[above]]
 
 
 def build_automata(items: DataFrame, window: int, limit: int = AUTOMATON_WORDS) -> Iterator[ItemAutomaton]:

@@ -14,6 +14,7 @@ the elements in it are judged by themselves.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -44,6 +45,13 @@ NAMES_LEFT_OUT = frozenset(
     "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted promotion related reply replies respond share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget widgets".split())
+#: Words that only say how something is laid out. Within an article, a name of these and the words above marks what is left out.
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box button buttons container count group holder icon icons inner item items label left link "
+    "links list module panel posts right row section slot stories top unit wrap wrapper".split())
+#: Words for the article itself: a header of it holds the title.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGIONS = ("article", "main")
 #: Words that turn a name into a remark about the layout ("has-sidebar").
 REMARKS = frozenset("has no with without".split())
@@ -84,11 +92,11 @@ class Line:
         return " ".join("".join(self.pieces).split())
 
 
-def _is_never_text(tag: str, attributes: dict[str, str | None]) -> bool:
-    return tag in LEFT_OUT or "hidden" in attributes or (attributes.get("role") or "").lower() in ROLES_LEFT_OUT
+def _is_never_text(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+    return tag in LEFT_OUT and not (in_article and tag == "header") or "hidden" in attributes or (attributes.get("role") or "").lower() in ROLES_LEFT_OUT
 
 
-def _is_doubtful(tag: str, attributes: dict[str, str | None]) -> bool:
+def _is_doubtful(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
     """Whether it is a form or has a name of what is not the article."""
     if tag == "form" or (attributes.get("role") or "").lower() == "form":
         return True
@@ -96,7 +104,9 @@ def _is_doubtful(tag: str, attributes: dict[str, str | None]) -> bool:
         return False
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         parts = {part.lower() for part in NAME_PARTS.findall(name)}
-        if parts & NAMES_LEFT_OUT and not parts & REMARKS:
+        marks = parts & NAMES_LEFT_OUT - ({"header"} if parts & ARTICLE_WORDS or tag in HEADINGS else set())
+        whole = parts <= NAMES_LEFT_OUT | LAYOUT_WORDS or not (in_article or tag in HEADINGS)
+        if marks and whole and not parts & REMARKS:
             return True
     return False
 
@@ -109,13 +119,18 @@ class PageLines(HTMLParser):
         self.elements = [Element("", 0, 0)]
         self.open = [0]
         self.lines = [Line(0, 0)]
+        self.n_open: Counter[str] = Counter()
 
     def _break(self) -> None:
         top = self.open[-1]
         self.lines.append(Line(top, self.elements[top].left_out_by))
 
-    def _close(self, depth: int) -> None:
+    def _drop(self, depth: int) -> None:
+        self.n_open.subtract(self.elements[number].tag for number in self.open[depth:])
         del self.open[depth:]
+
+    def _close(self, depth: int) -> None:
+        self._drop(depth)
         self._break()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -129,20 +144,22 @@ class PageLines(HTMLParser):
             return
         parent = self.open[-1]
         left_out_by = self.elements[parent].left_out_by
+        in_article = self.elements[parent].regions > 0
         if left_out_by != ALWAYS:
-            if _is_never_text(tag, dict(attrs)):
+            if _is_never_text(tag, dict(attrs), in_article):
                 left_out_by = ALWAYS
-            elif _is_doubtful(tag, dict(attrs)):
+            elif _is_doubtful(tag, dict(attrs), in_article):
                 left_out_by = len(self.elements)
         self.elements.append(Element(tag, parent, left_out_by, self.elements[parent].regions + (tag in REGIONS),
                                      tag == "a" or self.elements[parent].in_link))
         self.open.append(len(self.elements) - 1)
+        self.n_open[tag] += 1
         if tag in BLOCKS or left_out_by != self.lines[-1].left_out_by:
             self._break()
 
     def _end_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and a new item the one before it in its list."""
-        ends = CLOSED_BY.get(tag, set())
+        ends = {name for name in CLOSED_BY.get(tag, ()) if self.n_open[name]}
         for depth in range(len(self.open) - 1, 0, -1):
             held = self.elements[self.open[depth]].tag
             if held == "p" or held in ends:
@@ -152,13 +169,15 @@ class PageLines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
+        if not self.n_open[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             element = self.elements[self.open[depth]]
             if element.tag == tag:
                 if tag in BLOCKS or element.left_out_by != self.elements[element.parent].left_out_by:
                     self._close(depth)
                 else:
-                    del self.open[depth:]
+                    self._drop(depth)
                 return
             if tag not in BLOCKS and element.tag in BLOCKS:
                 return  # the inline element ended with its block

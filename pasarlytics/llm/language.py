@@ -46,13 +46,19 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer(f" {text or ''} ".lower().encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def language_tag(declared: Column) -> Column:
+    """The language of a tag such as ``pt-BR``, in small letters; empty if there is none."""
+    return F.lower(F.regexp_extract(F.coalesce(declared, F.lit("")), "^ *([A-Za-z]+)", 1))
+
+
 def fit_text_model(samples: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and log-likelihoods (``BUCKETS`` rows) from rows of ``lang`` and ``text``.
 
     Each language has a sample of its own, of about ``SAMPLE_LETTERS``, so rare
     ones are learned as well. Only those with under ``LEAST_LETTERS`` are left out.
+    Spellings of a tag (``en``, ``EN``, ``en-GB``) are one language.
     """
-    known = samples.where("lang is not null and text is not null").select(
+    known = samples.select(language_tag(F.col("lang")).alias("lang"), "text").where("lang != '' and text is not null").select(
         "lang", F.substring("text", 1, TEXT_LETTERS).alias("text"))
     letters = {row["lang"]: row["letters"] for row in known.groupBy("lang").agg(
         F.sum(F.length("text")).alias("letters")).where(F.col("letters") >= LEAST_LETTERS).collect()}
@@ -93,19 +99,21 @@ def identify_languages(texts: DataFrame, model: tuple[list[str], np.ndarray]) ->
     ``texts`` has ``text``, ``declared`` (a language tag) and ``host``; its other
     columns are passed on. Adds ``language`` and ``confidence``, the posterior
     probability. Text without letters says nothing: its ``language`` is ``und``
-    and its confidence 0, whatever is declared. A null or unknown declaration and
-    a null host say nothing either. Repeated rows get the same answer; an empty
+    and its confidence 0, whatever is declared. The same goes for text declared in a
+    language that had too little text to be learned. No declaration and a null host
+    say nothing. Repeated rows get the same answer; an empty
     table gives no rows.
     """
     langs, likelihoods = model
     kept = [name for name in texts.columns if name not in ("text", "declared", "host")]
     if not langs:
         return texts.select(*kept, F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"))
-    declared = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), "^[A-Za-z]+", 0))
+    declared = language_tag(F.col("declared"))
     host = F.lower(F.coalesce("host", F.lit("")))
     rows = saved(with_text_scores(texts.select(
-        F.struct(*kept).alias("kept"), F.when(declared.isin(langs), declared).otherwise("").alias("declared"),
-        host.alias("host"), F.regexp_extract(host, r"\.([^.:]+)(:\d*)?$", 1).alias("suffix"), "text"), likelihoods),
+        F.struct(*kept).alias("kept"), declared.alias("declared"), host.alias("host"),
+        F.regexp_extract(host, r"\.([^.:]+)(:\d*)?$", 1).alias("suffix"),
+        F.when(declared.isin("", *langs), F.col("text")).alias("text")), likelihoods),
         "language-scores").withColumn("hint", F.array_position("scores", F.array_max("scores")))
     n = len(langs)
 
@@ -113,7 +121,7 @@ def identify_languages(texts: DataFrame, model: tuple[list[str], np.ndarray]) ->
         return rows.where("hint is not null").groupBy(*keys).agg(
             *[F.count_if(F.col("hint") == i + 1).alias(f"n{i}") for i in range(n)])
 
-    table = {row["declared"]: [row[f"n{i}"] for i in range(n)] for row in counts("declared").collect()}
+    table = {row["declared"]: [row[f"n{i}"] for i in range(n)] for row in counts("declared").where(F.col("declared").isin("", *langs)).collect()}
     totals = np.array([*table.values(), [0] * n]).sum(axis=0)
     overall = (totals + 1) / (totals + 1).sum()
     worth = {tag: [(table.get(tag, [0] * n)[i] + 1) / (totals[i] + n + 1) for i in range(n)] for tag in langs}

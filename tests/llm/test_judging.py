@@ -1,6 +1,7 @@
 """Url rules, quality, language and page text: brute force, held-out accuracy and odd rows."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -96,6 +97,22 @@ def test_host_and_declaration_decide_short_texts(spark):
     assert {row["language"] for row in nothing.collect()} == {"und"}
 
 
+def test_spellings_of_a_tag_are_one_language(spark):
+    english, german = "the house and the garden of this town ", "das Haus und der Garten dieser Stadt "
+    rows = [(i, (german if i % 2 else english) * 3, tag, "a") for i, tag in
+            enumerate(["en", "DE", "EN", "de-AT", "en-GB", "de", "En_us", "De"] * 20)]
+    rows += [(500, english * 3, "", "a"), (501, german * 3, None, "a"), (502, "talo ja puutarha", "fi", "a"), (503, None, "en", "a")]
+    docs = spark.createDataFrame([(*row, 1, "x") for row in rows + rows[:1]],
+                                 "doc_id long, text string, lang string, source string, n_chars long, language string")
+    assert language.fit_text_model(docs)[0] == ["de", "en"]
+    found = {row["doc_id"]: row["language"] for row in language.document_languages(docs).collect()}
+    assert found == {i: "de" if i % 2 else "en" for i in [*range(160), 500, 501]} | {502: "und", 503: "und"}
+    kept = language.keep_known_languages(docs)
+    assert kept.columns == docs.columns[:5]
+    assert sorted(row["doc_id"] for row in kept.collect()) == sorted([0, *range(160), 500, 501])
+    assert language.keep_known_languages(docs.limit(0)).count() == 0
+
+
 def test_rare_languages_and_those_of_long_texts_are_learned(spark):
     english, german = "the house and the garden of this town ", "das Haus und der Garten dieser Stadt "
     finnish = "talo ja puutarha ovat kaupungin laidalla "
@@ -134,6 +151,10 @@ PAGES = [
     (f"<body><div class=content><h1>T</h1><div><p>{LONG * 3}</p></div><div><p>Short with <a>a link</a></p></div></div>"
      "<div><a>Home</a> <a>About</a></div>", ["T", (LONG * 3).strip(), "Short with a link"]),
     (f"<div><div><p>{LONG * 5}</p></div><div><p>{LONG} <a>l</a></p></div></div>", [(LONG * 5).strip(), f"{LONG}l"]),
+    (f"<article><header><h1>T</h1><nav>n</nav></header><div class='entry-header'><h2>U</h2></div><h3 class='article-header'>V</h3>"
+     f"<p class='market-share'>{LONG}</p><h2 id='related-work'>W</h2><p>Short.</p><ul class='share-buttons'><li>s</ul></article>",
+     ["T", "U", "V", LONG.strip(), "W", "Short."]),
+    (f"<div class='page-header'>p</div><div><div class='entry-header'><h1 class='header'>T</h1></div><p>{LONG}</p></div>", ["T", LONG.strip()]),
     ("plain &amp; simple", ["plain & simple"]), ("<nav>menu</nav>", []), ("", []), (None, []), ("<p", []),
     ("<div>" * 3000 + "deep", ["deep"]),
 ]
@@ -144,6 +165,12 @@ def test_main_text_of_made_up_pages(html, blocks):
     assert extraction.main_text(html) == "\n\n".join(blocks)
 
 
+def test_stray_end_tags_take_little_time():
+    started = time.perf_counter()
+    assert extraction.main_text("<div>" * 16_000 + "</p></li>" * 16_000 + "<li>deep") == "deep"
+    assert time.perf_counter() - started < 5
+
+
 def test_extraction_keeps_every_row(spark):
     rows = [(1, None, html, "x") for html, _ in PAGES] * 2
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -135,3 +136,13 @@ def test_passages_are_removed(spark):
     kept = {row["doc_id"]: row["text"] for row in decontamination.remove_contamination(docs, items).collect()}
     assert kept == {2: f"{clean} () end", 3: clean, 4: None, 5: ""}
     assert decontamination.remove_contamination(docs, items.limit(0)).count() == 5
+
+
+def test_repeated_words_take_as_long_for_long_items_as_for_short_ones():
+    seconds = []
+    for size in (100, 4000):
+        automaton = decontamination.ItemAutomaton([(1, [b"a"] * size), (2, [b"a", b"a"])])
+        started = time.perf_counter()
+        assert len(automaton.find([b"a"] * 20_000)) == 20_000 - 12 + 20_000 - 1
+        seconds.append(time.perf_counter() - started)
+    assert seconds[1] < 10 * seconds[0]
