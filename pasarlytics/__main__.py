@@ -18,9 +18,10 @@ import inspect
 import sys
 
 PLAN_MODULES = ("comparisons", "series", "display", "ingest", "register", "quality", "reports",
-                "stream", "loads", "report_text")
+                "stream", "loads", "report_text",
+                "uploads")
 OPERATOR_MODULES = ("compare", "series", "browse", "ranking", "totals", "settlements",
-                    "income_merge", "register", "quality", "loads")
+                    "income_merge", "register", "quality", "loads", "file_checks")
 
 
 def describe(name: str, fn) -> str:

@@ -12,7 +12,7 @@ replaces the touched month partitions of the table (see ``plans.ingest``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pasarlytics.functions.ids import stable_id
@@ -97,3 +97,28 @@ def rebuild_income(staged: DataFrame) -> DataFrame:
             .select(stable_id("username", "store_account_id", "date").alias("uniqueid"),
                     "username", "store_account_id", "date", "store_name", "account_name",
                     F.col("net_income").cast(MONEY).alias("net_income")))
+
+
+def income_history(staged: DataFrame) -> DataFrame:
+    """Every amount that files gave for a store's day, in upload order, as numbered versions.
+
+    ``staged`` also has ``uploaded_at``. Files that repeat the amount before them
+    start no version. A version names its first file and the file that replaced it.
+    """
+    order = Window.partitionBy(*DAY_KEY).orderBy("file_seq", "path")
+    before = F.lag(F.struct("net_income")).over(order)
+    versions = staged.withColumn("_before", before).where(
+        F.col("_before").isNull() | (F.col("_before.net_income") != F.col("net_income")))
+    return versions.select(*DAY_KEY, F.row_number().over(order).alias("version"), F.col("net_income").cast(MONEY_SUM).alias("net_income"),
+                           "path", "file_seq", F.col("uploaded_at").alias("recorded_at"),
+                           F.lead("file_seq").over(order).alias("replaced_by"))
+
+
+def income_sums(income: DataFrame) -> DataFrame:
+    """Income per tenant and day, per tenant, account and day, and per tenant and month, as ``grain`` and ``start`` say."""
+    nobody, month = F.lit(None).cast("string"), F.trunc("date", "month")
+    kinds = F.array(*[F.struct(F.lit(grain).alias("grain"), account.alias("store_account_id"), start.alias("start"))
+                      for grain, account, start in (("day", nobody, F.col("date")), ("day", F.col("store_account_id"), F.col("date")),
+                                                    ("month", nobody, month))])
+    return (income.select("username", "net_income", F.inline(kinds))
+            .groupBy("grain", "username", "store_account_id", "start").agg(F.sum("net_income").cast(MONEY_SUM).alias("net_income")))
