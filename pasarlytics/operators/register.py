@@ -487,6 +487,22 @@ def request_outcomes(replayed: DataFrame) -> DataFrame:
             .select("request_seq", "username", "action", "outcome", "store_account_id"))
 
 
+def _applied(replayed: DataFrame, action: str) -> DataFrame:
+    return replayed.where((F.col("kind") == "outcome") & (F.col("outcome") == APPLIED) & (F.col("action") == action)).select(
+        stable_id(F.lit(action), "username", "request_seq").alias("uniqueid"), "username", "old_store_account_id", "store_account_id")
+
+
+def applied_edits(replayed: DataFrame) -> DataFrame:
+    """Audit rows of the renames that took effect."""
+    return _applied(replayed, RENAME).select("uniqueid", "username", F.col("old_store_account_id").alias("prev_store_account_id"),
+                                             F.col("store_account_id").alias("new_store_account_id"))
+
+
+def applied_deletes(replayed: DataFrame) -> DataFrame:
+    """Audit rows of the deletions that took effect."""
+    return _applied(replayed, DELETE).select("uniqueid", "username", F.col("store_account_id").alias("deleted_store_account_id"))
+
+
 def register_after(replayed: DataFrame, requests: DataFrame, stores: DataFrame) -> DataFrame:
     """The whole register after the ordered requests.
 

@@ -148,16 +148,8 @@ def apply_store_requests_job(spark: SparkSession, tables: Tables, income_path: s
     outcomes = R.request_outcomes(replayed)
     batch = _batch_key(requests)
     _rename_income(spark, income_path, f"{out}/work", R.moved_ids(replayed))
-    applied = replayed.where((F.col("kind") == "outcome") & (F.col("outcome") == R.APPLIED))
-    edits = (applied.where(F.col("action") == R.RENAME)
-             .select(R.stable_id(F.lit(R.RENAME), "username", "request_seq").alias("uniqueid"),
-                     "username", F.col("old_store_account_id").alias("prev_store_account_id"),
-                     F.col("store_account_id").alias("new_store_account_id")))
-    _write_log(edits, f"{out}/store_edit_log", batch)
-    deletes = (applied.where(F.col("action") == R.DELETE)
-               .select(R.stable_id(F.lit(R.DELETE), "username", "request_seq").alias("uniqueid"),
-                       "username", F.col("store_account_id").alias("deleted_store_account_id")))
-    _write_log(deletes, f"{out}/store_delete_log", batch)
+    _write_log(R.applied_edits(replayed), f"{out}/store_edit_log", batch)
+    _write_log(R.applied_deletes(replayed), f"{out}/store_delete_log", batch)
     rejected = (requests.join(outcomes.where(F.col("outcome").startswith("rejected"))
                               .select("request_seq", F.col("outcome").alias("reason")),
                               "request_seq"))

@@ -1,4 +1,4 @@
-"""The continuous settlement loads as jobs over a folder of landed tables."""
+"""The continuous settlement loads and register maintenance as jobs over a folder of landed tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pasarlytics.session import run_dir
 from pasarlytics.sources.tables import Tables, tables_of
 from pasarlytics.streaming.reloaded_settlements import ReloadedSettlementStream
 from pasarlytics.streaming.settlement_stream import SettlementStream, read_landing
+from pasarlytics.streaming.store_requests import StoreRequestStream
 
 
 def _run_until_caught_up(stream: SettlementStream, landed: Tables, names: tuple[str, ...]) -> None:
@@ -40,3 +41,11 @@ def run_stream_reloaded_settlements(spark: SparkSession, tables_dir: str | Table
     """Stored income after all loads, workbooks that landed again included."""
     t = tables_of(spark, tables_dir)
     return stream_reloaded_settlements(t, t.stores(), t.income(), run_dir(spark, "stream_reloaded_settlements")).income()
+
+
+def run_stream_store_requests(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """The store register after all requests that have arrived, in whatever order."""
+    t = tables_of(spark, tables_dir)
+    stream = StoreRequestStream(spark, t.stores(), run_dir(spark, "stream_store_requests"))
+    stream.start(t.scoped(read_landing(spark, t.tables_dir, "store_requests", schemas.REQUESTS))).awaitTermination()
+    return stream.register()
