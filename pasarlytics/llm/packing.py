@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pasarlytics.llm.common import read, saved, slices
-from pasarlytics.llm.tokens import ID_BYTES, broadcast_definition, encoder, tokenizer_file
+from pasarlytics.llm.tokens import ID_BYTES, KNOWN_WORDS, broadcast_definition, encoder, tokenizer_file
 
 SEQUENCE_LENGTH = 1024
 ENCODED = "doc_id long, part int, start_in_part long, ids binary"
@@ -26,7 +26,7 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
           "ids binary")
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Ids of every text with ``end_id`` behind it, and its place among its task's ids.
 
     Written once to the work folder, for places depend on which task read a row.
@@ -35,7 +35,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, part, at = encoder(definition.value).encode, TaskContext.get().partitionId(), 0
+        encode_texts, part, at = encoder(definition.value, known_words).encode, TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids = [x + end for x in encode_texts(batch.column(1).to_pylist())]
             starts = []
@@ -51,16 +51,17 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0,
-                   length: int = SEQUENCE_LENGTH) -> DataFrame:
+                   length: int = SEQUENCE_LENGTH, known_words: int = KNOWN_WORDS) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
 
     Uses ``doc_id`` and ``text`` of ``docs``. ``start`` counts the document's ids
     before the piece and ``offset`` the sequence's; ``ids`` holds the piece's ids
     as little-endian unsigned 32-bit integers. A null or empty text has only its
     ``end_id``. Repeated rows and null ids are packed like any other; an empty
-    table gives no rows.
+    table gives no rows. Workers keep the ids of ``known_words`` words: more save
+    time and take memory.
     """
-    encoded = encode_documents(docs, tokenizer, end_id)
+    encoded = encode_documents(docs, tokenizer, end_id, known_words)
     totals = encoded.groupBy("part").agg(
         F.sum(F.octet_length("ids") / ID_BYTES).cast("long").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

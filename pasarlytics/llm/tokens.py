@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 ID_BYTES = 4
-CACHED_WORDS = 300_000
+#: Words that a worker process keeps ids of, at some 200 bytes each.
+KNOWN_WORDS = 1_000_000
 COMMON_TOKENS = 2
 WORDS_A_CALL = 500  # the tokenizer slows down on longer texts
 HOLE = b"?"  # no ids have this length
@@ -39,21 +40,22 @@ def broadcast_definition(spark: SparkSession, path: str) -> Broadcast:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, known_words: int = KNOWN_WORDS) -> TextEncoder:
     """One encoder per worker process and definition, so stored words outlive a task."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, known_words)
 
 
 class TextEncoder:
     """Texts to ids, as little-endian unsigned 32-bit integers in bytes."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known_words: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has one task for each core
         from tokenizers import Tokenizer, decoders
 
         self.tokenizer = Tokenizer.from_str(definition)
         #: A text with such a name is encoded whole, for the name is one token wherever it stands.
         self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known_words = known_words
         self.words: dict[str, bytes] = {"": b""}
         self.kind = _kind(json.loads(definition))
         vocabulary = self.tokenizer.get_vocab()
@@ -73,7 +75,7 @@ class TextEncoder:
         texts = [text or "" for text in texts]
         if self.kind == "whole":
             return [self._whole(text) for text in texts]
-        if len(self.words) > CACHED_WORDS:
+        if len(self.words) > self.known_words:
             self._forget()
         out: list[bytes | list[bytes]] = []
         holes = []
@@ -102,7 +104,7 @@ class TextEncoder:
     def _forget(self) -> None:
         """Keep words of few tokens, for those are the common ones."""
         self.words = {word: ids for word, ids in self.words.items() if len(ids) <= COMMON_TOKENS * ID_BYTES}
-        if len(self.words) > CACHED_WORDS // 2:
+        if len(self.words) > self.known_words // 2:
             self.words = {"": b""}
 
     def _whole(self, text: str) -> bytes:
