@@ -16,6 +16,9 @@ from pasarlytics.llm.quality import keep_good_documents
 from pasarlytics.llm.simhash import drop_near_duplicates
 from pasarlytics.llm.tokens import tokenizer_file
 
+#: Fewer than by default, for workers still hold what the steps before packing loaded.
+PACKING_WORDS = 300_000
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text scores as good."""
@@ -39,7 +42,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in sequences of one length, with their ids."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), known_words=PACKING_WORDS)
 
 
 STAGES = [
