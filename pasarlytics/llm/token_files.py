@@ -32,6 +32,8 @@ BATCH_SEQUENCES = 512
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 FILES = "part int, path string, n_tokens long, n_documents long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+#: Fewer than where texts aren't sorted, for sorting takes memory too.
+KNOWN_WORDS = 750_000
 
 
 class TokenFileWriter:
@@ -112,7 +114,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, part, documents, writer = encoder(definition.value), TaskContext.get().partitionId(), 0, None
+        texts, part, documents, writer = encoder(definition.value, KNOWN_WORDS), TaskContext.get().partitionId(), 0, None
         path = f"{folder}/{part:06d}-{uuid.uuid4().hex[:8]}"
         id_type = pa.uint16() if max(texts.vocabulary_size, end_id + 1) <= 1 << 16 else pa.uint32()
         for batch in slices(batches):
