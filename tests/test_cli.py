@@ -32,3 +32,15 @@ def test_run_scoped_to_a_tenant(spark, tables_01):
                  "--format", "csv"]) == 0
     written = spark.read.option("header", "true").csv(out)
     assert {r.username for r in written.select("username").distinct().collect()} == {tenant}
+
+
+def test_loads_of_a_tenant_are_those_of_its_paths(spark, tables_01):
+    from pasarlytics.sources.tables import Tables
+
+    tenant = Tables(spark, tables_01).manifest().groupBy("username").count().orderBy("count").first()[0]
+    scoped = Tables(spark, tables_01, tenants=[tenant])
+    paths = {row["path"] for row in scoped.manifest().collect()}
+    history = jobs()["ingest_status_history"](spark, scoped).collect()
+    assert history and {row["path"] for row in history} <= paths
+    income = jobs()["stream_reloaded_settlements"](spark, scoped)
+    assert {row["username"] for row in income.select("username").distinct().collect()} == {tenant}
