@@ -8,21 +8,25 @@ the scores are highest, unlabelled texts are as frequent as good ones times that
 share.
 
 The model is additive over statistics of the whole text, each cut into ranges.
-It is fitted on bounded samples and then scores every text in its own task.
+Two of them tell what the text says: how much more often its words, and its
+sequences of four bytes, occur in good texts than in others. Both are hashed into
+tables of a fixed size. The model is fitted on bounded samples and then scores
+every text in its own task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pasarlytics.llm.common import DOCUMENT_COLUMNS, read, slices
+from pasarlytics.llm.common import DOCUMENT_COLUMNS, read, saved, slices
 
 SAMPLE_TEXTS = 6000
 FOLDS = 5
@@ -30,6 +34,10 @@ THRESHOLD = 0.3
 RANGES = 12
 STEPS = 400
 PULL = 0.3
+HASH_BITS = 16
+N_STATISTICS = 13
+#: So many texts' worth of doubt hold the weight of a word or sequence close to zero.
+DOUBT = 10
 LETTER, UPPER, DIGIT, SPACE, LINE, POINT, SIGN = range(7)
 KINDS = np.full(256, LETTER, np.uint8)
 for _first, _last, _kind in ((0, 32, SPACE), (33, 47, SIGN), (48, 57, DIGIT), (58, 64, SIGN), (65, 90, UPPER),
@@ -39,25 +47,72 @@ KINDS[10] = LINE
 KINDS[list(b".,;:?'\"-")] = POINT
 
 
-def statistics(text: str | None) -> list[float]:
-    """Statistics of a whole text; all zero for null, empty or blank ones."""
+def hashed_words(words: Iterable[str]) -> np.ndarray:
+    """Places of the different words in a table of ``2 ** HASH_BITS``."""
+    found = (crc32(word.encode("utf-8", "surrogatepass")) for word in set(words))
+    return np.fromiter(found, np.uint32) >> np.uint32(32 - HASH_BITS)
+
+
+def hashed_sequences(raw: bytes) -> Iterator[np.ndarray]:
+    """Places of all sequences of four bytes, repeats included, in four parts."""
+    for start in range(min(4, max(0, len(raw) - 3))):
+        keys = np.frombuffer(raw, "<u4", (len(raw) - start) // 4, start)
+        yield (keys * np.uint32(2654435761)) >> np.uint32(32 - HASH_BITS)
+
+
+def statistics(text: str | None, tables: np.ndarray) -> list[float]:
+    """Statistics of a whole text; all zero for null, empty or blank ones.
+
+    ``tables`` holds the weights of hashed words and of hashed sequences.
+    """
     words = (text or "").split()
     if not words:
-        return [0.0] * 11
-    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    kinds = np.bincount(KINDS[raw], minlength=7) / len(raw)
+        return [0.0] * N_STATISTICS
+    raw = text.encode("utf-8", "surrogatepass")
+    kinds = np.bincount(KINDS[np.frombuffer(raw, np.uint8)], minlength=7) / len(raw)
     n, different = len(words), len(set(words))
     return [np.log1p(n), *kinds[1:], sum(map(eq, words, words[1:])) / n, different / n,
-            np.log1p(different) / np.log1p(n), len(raw) / n]
+            np.log1p(different) / np.log1p(n), len(raw) / n, tables[0][hashed_words(words)].mean(),
+            sum(tables[1][places].sum() for places in hashed_sequences(raw)) / len(raw)]
+
+
+def count_contents(rows: Iterable[tuple[str | None, int, bool, bool]]) -> np.ndarray:
+    """In how many texts each hashed word and sequence occurs.
+
+    Each row has a text, its half of the sample (0 or 1), and whether it counts as
+    good and as unlabelled. Axes of the result: half, good or unlabelled, words or
+    sequences, place.
+    """
+    counts = np.zeros((2, 2, 2, 1 << HASH_BITS), np.int64)
+    for text, half, *marks in rows:
+        present = np.zeros((2, 1 << HASH_BITS), bool)
+        present[0, hashed_words((text or "").split())] = True
+        for places in hashed_sequences((text or "").encode("utf-8", "surrogatepass")):
+            present[1, places] = True
+        for mark in np.flatnonzero(marks):
+            counts[half, mark] += present
+    return counts
+
+
+def content_weights(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each half, how much likelier each word and sequence is in a good text than in any (logarithm).
+
+    ``sizes`` holds the number of good and of unlabelled texts of each half.
+    """
+    sizes = sizes[:, :, None, None]
+    usual = (counts.sum(1, keepdims=True) + 0.5) / (sizes.sum(1, keepdims=True) + 1)
+    rates = np.log((counts + DOUBT * usual) / (sizes + DOUBT))
+    return (rates[:, 0] - rates[:, 1]).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights for each range of each statistic."""
+    """Weights for each range of each statistic, and for hashed words and sequences."""
 
     edges: np.ndarray
     weights: np.ndarray
     prior: float
+    tables: np.ndarray
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(_ranges(rows, self.edges) @ self.weights)))
@@ -97,8 +152,8 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(min((unlabelled >= cut).mean() / (good >= cut).mean() for cut in cuts), 0.01, 0.99))
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Fit on statistics of trusted and of unlabelled texts."""
+def fit(good: np.ndarray, unlabelled: np.ndarray, tables: np.ndarray) -> QualityModel:
+    """Fit on statistics of trusted and of unlabelled texts; ``tables`` are those for texts to come."""
     everything = np.concatenate([good, unlabelled])
     edges = np.quantile(everything, np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T
     tails = np.quantile(everything, [0.005, 0.02, 0.05, 0.95, 0.98, 0.995], axis=0).T
@@ -109,7 +164,7 @@ def fit(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     prior = float(np.mean([estimate_prior(good[i::2] @ weights, unlabelled[i::2] @ weights) for weights, i in halves]))
     weights = _minimise(good, unlabelled, prior)
     weights[-1] += np.log(THRESHOLD / (1 - THRESHOLD)) - _best_cut(good @ weights, unlabelled @ weights, prior)
-    return QualityModel(edges, weights, prior)
+    return QualityModel(edges, weights, prior, tables)
 
 
 def _best_cut(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
@@ -140,27 +195,41 @@ def fit_on_documents(docs: DataFrame, labels: DataFrame) -> QualityModel:
     marked = labels.where((F.col("quality") == 1) & ~is_held_out()).select("doc_id").distinct()
     marked = marked.sample(min(1.0, SAMPLE_TEXTS / max(1, marked.count())), seed=1).withColumn("good", F.lit(True))
     share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+    half = F.crc32(F.coalesce("text", F.lit("")).cast("binary")) % 2
     drawn = docs.select("doc_id", "text").where(~is_held_out()).withColumn("any", F.rand(1) < share) \
-        .join(F.broadcast(marked), "doc_id", "left").where("good or any")
+        .join(F.broadcast(marked), "doc_id", "left").where("good or any") \
+        .select("text", half.cast("int").alias("half"), F.coalesce("good", F.lit(False)).alias("good"), "any")
+    drawn = saved(drawn, "quality-sample")
+    sizes, counts = np.zeros((2, 2)), np.zeros((2, 2, 2, 1 << HASH_BITS))
+    for half, *found in drawn.groupBy("half").agg(F.count_if("good"), F.count_if("any")).collect():
+        sizes[half] = found
+    if not sizes.sum(0).all():
+        return QualityModel(np.zeros((N_STATISTICS, 1)), np.zeros(2 * N_STATISTICS + 1), 0.5, counts[0, 0])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = count_contents(row for batch in slices(batches) for row in zip(*map(pa.Array.to_pylist, batch.columns))).ravel()
+        places = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(found[places])], names=["place", "n"])
+
+    found = drawn.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts.ravel()[found["place"].to_numpy()] = found["n"].to_numpy()
+    tables = content_weights(counts, sizes)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [statistics(text) for text in batch.column("text").to_pylist()]
+            # The other half's weights, for known texts look too good by their own.
+            rows = [statistics(text, tables[1 - half]) for text, half in
+                    zip(batch.column("text").to_pylist(), batch.column("half").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("good"), batch.column("any"),
                                               pa.array(rows, pa.list_(pa.float64()))], names=["good", "any", "row"])
 
-    found = drawn.select("text", "good", "any") \
-        .mapInArrow(measure, "good boolean, any boolean, row array<double>").toArrow()
-    rows = np.array(found["row"].to_pylist()).reshape(-1, len(statistics(None)))
-    good, unlabelled = (rows[found[name].fill_null(False).to_numpy()] for name in ("good", "any"))
-    if not len(good) or not len(unlabelled):
-        n = len(statistics(None))
-        return QualityModel(np.zeros((n, 1)), np.zeros(2 * n + 1), 0.5)
-    return fit(good, unlabelled)
+    found = drawn.mapInArrow(measure, "good boolean, any boolean, row array<double>").toArrow()
+    rows = np.array(found["row"].to_pylist())
+    return fit(*(rows[found[name].to_numpy()] for name in ("good", "any")), tables.mean(0))
 
 
 def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
-    return model.scores(np.array([statistics(text) for text in texts.to_pylist()]))
+    return model.scores(np.array([statistics(text, model.tables) for text in texts.to_pylist()]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -177,3 +177,14 @@ def test_extraction_keeps_every_row(spark):
     found = extraction.extract_main_text(frame)
     assert sorted(row["text"] for row in found.collect()) == sorted(["\n\n".join(blocks) for _, blocks in PAGES] * 2)
     assert extraction.extract_main_text(frame.limit(0)).count() == 0
+
+
+def test_contents_tell_good_texts_from_others_of_the_same_form(spark):
+    names = ["ab", "cd", "ef", "gh", "ij", "kl", "mn", "op"]
+    def text(i, ending):
+        return " ".join(names[(i * step + step) % 8] + ending for step in range(1, 30))
+    rows = [(i, text(i, "q" if i % 2 else "z")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, 1) for i in range(1, 200, 2)], "doc_id long, quality int")
+    scores = {row["doc_id"]: row["score"] for row in quality.score_quality(docs, quality.fit_on_documents(docs, marks)).collect()}
+    assert min(scores[i] for i in range(201, 400, 2)) > max(scores[i] for i in range(200, 400, 2))
