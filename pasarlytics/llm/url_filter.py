@@ -1,7 +1,7 @@
 """Judge urls by host and path rules kept as a sorted array of 64-bit digests.
 
-The index is one file: the sorted XXH64 keys of all rules, then the rules
-themselves. Tasks map it into memory, so all workers of a machine share its
+An index file holds the sorted XXH64 keys of its rules, then the rules
+themselves; very many rules take several files. Tasks map them into memory, so all workers of a machine share their
 pages and none holds the rules as objects. Each url yields the few keys that
 could fit it (its host and the domains above it, with each length of path that
 some rule has); one vectorised binary search finds them, and the stored string
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ DOMAIN_RULES = (
     (BLOCK, "net", "/es/"),
     (BLOCK, "net", "/fr/"),
 )
-MAX_INDEX_BYTES = 4 << 30
+PART_BYTES = 1 << 30
 JUDGED = "page_id long, url string, host string, path string, rule string, verdict string"
 
 
@@ -120,12 +120,27 @@ class RuleIndex:
         return out
 
 
+def rule_parts(rules: Sequence[tuple[str, str, str]], part_bytes: int) -> Iterator[list[tuple[str, str, str]]]:
+    """The rules in order, in parts whose index files have about ``part_bytes`` at most; one part at least."""
+    part, size = [], 0
+    for rule in rules:
+        weight = 17 + len((rule[1] + rule[2]).encode())
+        if part and size + weight > part_bytes:
+            yield part
+            part, size = [], 0
+        part.append(rule)
+        size += weight
+    yield part
+
+
+def longest_rule(found: Iterable[tuple[str | None, str]]) -> tuple[str | None, str]:
+    """The longest of the rules that several indexes found; ties to the longer host, then to the first."""
+    return max(found, key=lambda one: (len((one[0] or "").encode()), len((one[0] or "").partition("/")[0].encode())))
+
+
 def ship_index(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> str:
     """Put the index of ``rules`` in the shared work folder and hand it to every executor."""
     content = index_bytes(rules)
-    if len(content) > MAX_INDEX_BYTES:
-        raise ValueError(f"an index of {len(content)} bytes is too large to give to every executor; "
-                         "apply the rules in several parts")
     folder, name = run_dir(spark, "url-rules"), f"url-rules-{uuid.uuid4().hex[:12]}.idx"
     files, local = fs.FileSystem.from_uri(folder)
     files.create_dir(local, recursive=True)
@@ -135,7 +150,8 @@ def ship_index(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> st
     return name
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = DOMAIN_RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = DOMAIN_RULES,
+               part_bytes: int = PART_BYTES) -> DataFrame:
     """``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``verdict`` of each row.
 
     The host lies behind the first ``://``, up to the next ``/``, ``?`` or ``#``,
@@ -144,7 +160,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = DOMAIN_
     without one, ``rule`` is null and the url is allowed. Repeated rows are each
     judged; an empty table gives no rows.
     """
-    name = ship_index(pages.sparkSession, rules)
+    names = [ship_index(pages.sparkSession, part) for part in rule_parts(rules, part_bytes)]
     rest = F.regexp_extract("url", r"(?s)^.*?://(.*)\z", 1)
     places = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url"),
@@ -153,9 +169,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = DOMAIN_
         F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1).alias("path")).na.fill("", ["host", "path"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = RuleIndex(os.path.join(SparkFiles.getRootDirectory(), name))
+        indexes = [RuleIndex(os.path.join(SparkFiles.getRootDirectory(), name)) for name in names]
         for batch in batches:
-            found = index.judge(list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())))
+            places = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
+            found = [longest_rule(each) for each in zip(*(index.judge(places) for index in indexes))]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([rule for rule, _ in found], pa.string()),
                  pa.array([verdict for _, verdict in found], pa.string())], names=[*batch.schema.names, "rule", "verdict"])

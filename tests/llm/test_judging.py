@@ -35,10 +35,11 @@ def test_urls_are_judged_by_the_longest_rule(spark, tables_odd):
     for rules in (url_filter.DOMAIN_RULES, more, []):
         first = {(host, path): verdict for verdict, host, path in reversed(rules)}
         unique = [(verdict, *place) for place, verdict in first.items()]
-        found = url_filter.judge_urls(frame, rules).collect()
-        assert sorted(map(str, found)) == sorted(
-            str(type(found[0])(page_id=i, url=url, **dict(zip(("host", "path", "rule", "verdict"), plain_verdict(url, unique)))))
-            for i, url in rows)
+        for part_bytes in (url_filter.PART_BYTES, 60):
+            found = url_filter.judge_urls(frame, rules, part_bytes).collect()
+            assert sorted(map(str, found)) == sorted(
+                str(type(found[0])(page_id=i, url=url, **dict(zip(("host", "path", "rule", "verdict"), plain_verdict(url, unique)))))
+                for i, url in rows)
 
 
 def test_colliding_digests_are_told_apart_by_their_strings(tmp_path, monkeypatch):
