@@ -29,6 +29,14 @@ def run_stream_settlement_ingest(spark: SparkSession, tables_dir: str | Tables)
     return stream_settlement_ingest(t, t.stores(), t.income(), run_dir(spark, "stream_settlement_ingest")).income()
 
 
+def run_compact_settlement_stream(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Merge the small files of the settlement stream's state; files and rows of each table before and after."""
+    t = tables_of(spark, tables_dir)
+    stream = stream_settlement_ingest(t, t.stores(), t.income(), run_dir(spark, "stream_settlement_ingest"))
+    before = stream.stored_files().withColumnsRenamed({"files": "files_before", "rows": "rows_before"})
+    return before.join(stream.compacted(run_dir(spark, "compact_settlement_stream")).stored_files(), "table")
+
+
 def stream_reloaded_settlements(landed: Tables, stores: DataFrame, base_income: DataFrame,
                                 state_dir: str) -> ReloadedSettlementStream:
     """Run the stream of loads until every landed file is consumed; return its state."""

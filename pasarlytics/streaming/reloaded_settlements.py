@@ -31,6 +31,7 @@ class ReloadedSettlementStream(SettlementStream):
 
     KINDS = {"load": schemas.FILE_LOADS, "row": schemas.SHEET_ROWS, "later_row": schemas.RELOAD_ROWS,
              "file": schemas.MANIFEST}
+    LISTS = {"keys": T.StructType([KEYS["path"], KEYS["load_seq"]])}
 
     def history(self) -> DataFrame:
         """``load_seq, path, load_no, outcome, days`` of every announced load, by all that has arrived."""

@@ -20,6 +20,9 @@ comes last: readers see a month's new version only when it is complete.
 A micro-batch reads its own rows, the earlier micro-batches that hold rows of the
 same files, the touched months, and the list of files (one narrow row per file and
 decode).
+
+Each micro-batch adds a folder to every table. :meth:`SettlementStream.compacted`
+merges them into a new state folder, from which the stream then goes on.
 """
 
 from __future__ import annotations
@@ -69,13 +72,15 @@ class SettlementStream:
 
     #: What lands, and the columns of each kind.
     KINDS = {"row": schemas.SHEET_ROWS, "file": schemas.MANIFEST}
+    #: Further tables that micro-batches keep, without the number of the micro-batch.
+    LISTS: dict[str, T.StructType] = {}
 
     def __init__(self, spark: SparkSession, stores: DataFrame, base_income: DataFrame,
-                 state_dir: str):
+                 state_dir: str, checkpoint: str | None = None):
         self.spark = spark
         self.stores = stores
         self.state = state_dir.rstrip("/")
-        self.checkpoint = f"{self.state}/checkpoint"
+        self.checkpoint = checkpoint or f"{self.state}/checkpoint"
         self._base_income = base_income
 
     # -- tables ------------------------------------------------------------
@@ -94,11 +99,14 @@ class SettlementStream:
         return (self._read("versions", _with(T.StructType([MONTH]), BATCH))
                 .groupBy("month").agg(F.max("batch_id").alias("batch_id")))
 
+    def _merged_income(self, versions: DataFrame) -> DataFrame:
+        return self._read("income", _with(schemas.INCOME, BATCH, MONTH)).join(
+            versions, ["batch_id", "month"], "left_semi")
+
     def income(self) -> DataFrame:
         """The stored income table: merged months, and all others as they were at the start."""
         versions = F.broadcast(self._versions())
-        merged = self._read("income", _with(schemas.INCOME, BATCH, MONTH)).join(
-            versions, ["batch_id", "month"], "left_semi")
+        merged = self._merged_income(versions)
         untouched = self._read("base_income", _with(schemas.INCOME, MONTH)).join(
             versions, "month", "left_anti")
         return merged.select(*income_merge.INCOME_COLUMNS).unionByName(
@@ -175,17 +183,69 @@ class SettlementStream:
         """Store a new version of every month in which a file of this micro-batch has or had days."""
         touched = self._read(f"days/batch_id={batch_id}", _with(DAYS, MONTH)).select("month").distinct()
         months = F.broadcast(touched)  # bounded by the calendar
-        # A file's days of one month, over its decodes: a small group whatever the tables hold.
-        decodes = Window.partitionBy("path", "month")
-        current = (self._read("days", _with(DAYS, BATCH, MONTH)).where(F.col("batch_id") <= batch_id)
-                   .join(months, "month", "left_semi")
-                   .withColumn("_last", F.max("batch_id").over(decodes))
-                   .where((F.col("batch_id") == F.col("_last")) & F.col("date").isNotNull()))
+        current = self._current(self._read("days", _with(DAYS, BATCH, MONTH)).where(F.col("batch_id") <= batch_id)
+                                .join(months, "month", "left_semi"))
         base = self._read("base_income", _with(schemas.INCOME, MONTH)).join(months, "month", "left_semi")
         merged = income_merge.upsert_income(base.select(*income_merge.INCOME_COLUMNS), current)
         self._write(merged.withColumn("month", F.trunc("date", "month")), "income", batch_id, by_month=True)
         self._write(touched.coalesce(1), "versions", batch_id)
 
+    @staticmethod
+    def _current(days: DataFrame) -> DataFrame:
+        """The days of each file's last decode that touched their month."""
+        # A file's days of one month, over its decodes: a small group whatever the tables hold.
+        decodes = Window.partitionBy("path", "month")
+        return (days.withColumn("_last", F.max("batch_id").over(decodes))
+                .where((F.col("batch_id") == F.col("_last")) & F.col("date").isNotNull()))
+
+    # -- upkeep --------------------------------------------------------------
+
+    def compacted(self, state_dir: str) -> SettlementStream:
+        """The same state in the new folder ``state_dir``, with one folder a table and few large files.
+
+        Stop the stream first, and start the returned one in its place: it goes on
+        from the same checkpoint. Readers keep the old folder, in which nothing
+        changes. Once none is left it may go, all but its ``checkpoint``. A call that
+        was stopped can be repeated. Of decodes only the last is kept, so that days
+        which later ones replaced take no more room.
+
+        The merged folders have the number -1, which no micro-batch has. So one that
+        was stopped, or not yet noted as done, runs again beside them and counts as later.
+        """
+        new = type(self)(self.spark, self.stores, self._base_income, state_dir, self.checkpoint)
+        if is_marked(self.spark, f"{new.state}/seeded"):
+            return new
+        files = self._read("files", _with(FILES, BATCH))
+        last = F.max_by(F.struct(*FILES.fieldNames()), "batch_id").alias("last")
+        finished = F.broadcast(files.select("batch_id").distinct())
+        days = self._read("days", _with(DAYS, BATCH, MONTH)).join(finished, "batch_id", "left_semi")
+        versions = self._versions()
+        for name, df in {
+            "files": files.groupBy("path").agg(last).select("last.*"),
+            "versions": versions.select("month"),
+            **{f"landed/{kind}": self._read(f"landed/{kind}", schema).select(*schema.fieldNames())
+               for kind, schema in self.KINDS.items()},
+            **{name: self._read(name, schema).select(*schema.fieldNames()).distinct() for name, schema in self.LISTS.items()},
+        }.items():
+            new._write(df.hint("rebalance"), name, -1)
+        for name, schema, df in (("days", DAYS, self._current(days)),
+                                 ("income", schemas.INCOME, self._merged_income(F.broadcast(versions)))):
+            new._write(df.select(*schema.fieldNames(), "month").hint("rebalance", "month"), name, -1, by_month=True)
+        base = self._read("base_income", _with(schemas.INCOME, MONTH))
+        base.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{new.state}/base_income")
+        mark(self.spark, f"{new.state}/seeded")
+        return new
+
+    def stored_files(self) -> DataFrame:
+        """``table``, ``files`` and ``rows``: how many files and rows each stored table has."""
+        out = None
+        for name in ("files", "versions", "days", "income", "base_income", *self.LISTS, *(f"landed/{kind}" for kind in self.KINDS)):
+            rows = self._read(name, T.StructType([])).select(F.input_file_name().alias("file"))
+            counted = rows.groupBy("file").count().agg(F.count("*").alias("files"), F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
+            counted = counted.select(F.lit(name).alias("table"), "files", "rows")
+            out = counted if out is None else out.unionByName(counted)
+        return out
+
     # -- running -------------------------------------------------------------
 
     def events(self, streams: dict[str, DataFrame]) -> DataFrame:
