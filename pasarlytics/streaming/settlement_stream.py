@@ -127,7 +127,9 @@ class SettlementStream:
          .write.mode("overwrite").partitionBy("month").parquet(f"{self.state}/base_income"))
         for name, schema, by_month in (("files", FILES, False), ("versions", T.StructType([MONTH]), False),
                                        ("days", _with(DAYS, MONTH), True),
-                                       ("income", _with(schemas.INCOME, MONTH), True)):
+                                       ("income", _with(schemas.INCOME, MONTH), True),
+                                       *((name, schema, False) for name, schema in self.LISTS.items()),
+                                       *((f"landed/{kind}", schema, False) for kind, schema in self.KINDS.items())):
             self._write(self.spark.createDataFrame([], schema), name, -1, by_month)
         mark(self.spark, seeded)
 
@@ -275,8 +277,8 @@ class SettlementStream:
 
 def read_landing(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of one landing table in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream over one landing table in ``folder``: Parquet files, or folders of them, under its name."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pasarlytics import schemas
-from pasarlytics.plans.stream import run_compact_settlement_stream, stream_reloaded_settlements
+from pasarlytics.plans.stream import (
+    run_compact_settlement_stream, run_stream_settlement_ingest, stream_reloaded_settlements)
 from pasarlytics.sources.tables import Tables
 from pasarlytics.streaming.reloaded_settlements import KEYS
 from pasarlytics.streaming.settlement_stream import SettlementStream, read_landing
@@ -77,6 +78,25 @@ def test_merging_keeps_all_rows(spark, tables_01):
     assert all(row.files <= max(row.files_before, spark.sparkContext.defaultParallelism) for row in rows.values())
 
 
+@pytest.mark.parametrize("landed", [True, False])
+def test_tables_in_folders_of_parts(spark, landed):
+    """Rows made up for the test: each table is a folder of Parquet files; in the second case nothing has landed."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    tables = {
+        "seller_stores": [("r", "u", "TikTok", "a", dt.date(2024, 1, 1), "TikTok_a")],
+        "income_days": [("old", "u", dt.date(2023, 3, 1), "TikTok_a", "TikTok", "a", Decimal(5))],
+    }
+    if landed:
+        tables["upload_files"] = [("p", 1, "u", "TikTok_a", dt.datetime(2024, 4, 1))]
+        tables["sheet_rows"] = [("p", "u", "Order details", n, cells, None) for n, cells in (HEADER, (2, ["2024-03-01", "100"]))]
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.TABLES[name]).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    income = {(row.date.isoformat(), float(row.net_income)) for row in run_stream_settlement_ingest(spark, folder).collect()}
+    assert income == {("2023-03-01", 5.0)} | ({("2024-03-01", 100.0)} if landed else set())
+    stored = {row.table: (row.rows_before, row.rows) for row in run_compact_settlement_stream(spark, folder).collect()}
+    assert stored["landed/row"] == ((2, 2) if landed else (0, 0)) and stored["base_income"] == (1, 1)
+
+
 def test_stream_of_loads_keeps_its_history(spark, tables_01):
     t = Tables(spark, tables_01)
     old = stream_reloaded_settlements(t, t.stores(), t.income(), tempfile.mkdtemp(prefix="state-"))
