@@ -97,7 +97,10 @@ def link_fingerprints(fingerprints: DataFrame, crowd: int = len(NEIGHBOURS)) ->
     one = signed.where("not set").select(key, F.col("fingerprint").alias("a"), "bit")
     other = signed.where(f"set or bit = {HALF}").select(key, F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
-    pairs = one.join(other, (one["key"] == other["key"]) & near & ((F.col("bit") < HALF) | (F.col("a") < F.col("b"))))
+    # Each fingerprint has dozens of signatures, which Spark's size estimate leaves out: without the hint it would
+    # send all of them to the driver and every executor.
+    pairs = one.join(other.hint("merge"),
+                     (one["key"] == other["key"]) & near & ((F.col("bit") < HALF) | (F.col("a") < F.col("b"))))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     if dense is None:
         return pairs

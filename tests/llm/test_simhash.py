@@ -58,6 +58,13 @@ def test_links_are_all_pairs_at_most_two_bits_apart(spark):
         assert {frozenset((a % (1 << 64), b % (1 << 64))) for a, b in links} == expected, crowd
 
 
+def test_signatures_are_not_broadcast(spark, capsys):
+    """They outgrow a small table of fingerprints many times, and the driver would have to hold them."""
+    simhash.link_fingerprints(spark.range(100).withColumnRenamed("id", "fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     random.seed(3)
     links = [(i, i + 1) for i in range(0, 60)] + [(1000, 1000 + i) for i in range(1, 50)]
