@@ -9,6 +9,7 @@ from pasarlytics.functions.coerce import is_blank_cell, plain_decimal
 from pasarlytics.operators.settlements import (
     LAYOUTS, MARKETPLACES, OK, TOKOPEDIA, TOKOPEDIA_KIND_A, TOKOPEDIA_KIND_B, SettlementBatch)
 from pasarlytics.schemas import MONEY_SUM
+from pasarlytics.session import run_dir
 
 OTHER_COMMISSION, NO_DATE, NO_AMOUNT, BAD_AMOUNT = "other_commission", "no_date", "no_amount", "bad_amount"
 
@@ -56,9 +57,19 @@ def suggest_file_stores(batch: SettlementBatch, stores: DataFrame) -> DataFrame:
 
     Only stores of tenants who uploaded the file count. Which store it is matters
     only by its marketplace, so each failed file is decoded once for each of them.
+    What later steps read more than once is written to the work folder first.
     """
-    failed = batch.status().where(F.col("outcome") != OK).select("path", "outcome", F.col("store_account_id").alias("given_id"))
-    rows = batch.sheet_rows.join(failed.select("path"), "path", "left_semi")
+    spark = stores.sparkSession
+    work_path = run_dir(spark, "suggest_file_stores")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work_path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work_path}/{name}")
+
+    batch.materialize(spark, f"{work_path}/decoded")
+    failed = kept(batch.status().where(F.col("outcome") != OK)
+                  .select("path", "outcome", F.col("store_account_id").alias("given_id")), "failed")
+    rows = kept(batch.sheet_rows.join(failed.select("path"), "path", "left_semi"), "failed_rows")
     tries = F.array(*map(F.lit, MARKETPLACES))
 
     def tried(marketplace: Column) -> Column:
@@ -68,10 +79,12 @@ def suggest_file_stores(batch: SettlementBatch, stores: DataFrame) -> DataFrame:
     manifest = failed.select(F.col("path").alias("file"), "path", F.explode(tries).alias("store_account_id")).select(
         "file", tried(F.col("store_account_id")).alias("path"), F.lit(0).cast("long").alias("file_seq"),
         F.lit("").alias("username"), "store_account_id", F.lit(None).cast("timestamp_ntz").alias("uploaded_at"))
-    register = stores.sparkSession.createDataFrame(
+    register = spark.createDataFrame(
         [("", name, name, name) for name in MARKETPLACES],
         "username string, store_account_id string, store_name string, account_name string")
-    fits = (SettlementBatch(trial, manifest, register, batch.date_formats).daily_income().groupBy("path")
+    trials = SettlementBatch(trial, manifest, register, batch.date_formats)
+    trials.materialize(spark, f"{work_path}/tried")
+    fits = (trials.daily_income().groupBy("path")
             .agg(F.count(F.lit(1)).cast("int").alias("days"), F.sum("net_income").cast(MONEY_SUM).alias("net_income"))
             .join(manifest.select("path", F.col("file").alias("_file"), F.col("store_account_id").alias("marketplace")), "path")
             .select(F.col("_file").alias("path"), "marketplace", "days", "net_income"))

@@ -59,6 +59,13 @@ def test_failed_files_name_the_stores_they_fit(spark):
                      ("lost", "u", "Tokopedia_a", "unmapped", None, 1, Decimal(5), True)}
 
 
+def test_failed_files_are_decoded_once(spark, capsys):
+    files = {"t": ("Order details", [TIKTOK, ["2024-03-01", "5"]])}
+    landed, stores = batch(spark, files, {"t": "Tokopedia_a"})
+    file_checks.suggest_file_stores(landed, stores).explain()
+    assert "cells" not in capsys.readouterr().out  # all that reads cells is done and stored
+
+
 def test_versions_follow_changes_of_the_amount(spark):
     day, when = dt.date(2024, 3, 1), dt.datetime(2024, 4, 1)
     amounts = [(1, "b", 5), (2, "a", 5), (3, "d", 7), (3, "c", 5), (4, "e", 7), (6, "f", 5)]
