@@ -1,5 +1,6 @@
 """The xlsx decoder on small workbooks built in the test."""
 
+import io
 import os
 import tempfile
 import zipfile
@@ -65,6 +66,18 @@ def test_bad_archive_and_size_cap_give_error_rows():
     assert none == [{"path": "other.xlsx", "sheet": None, "row_no": None, "cells": None, "error": None}]
 
 
+def test_rows_before_a_damaged_place_are_kept():
+    # A workbook damaged for the test: its second sheet breaks off within the last row.
+    whole, cut = zipfile.ZipFile(io.BytesIO(build())), io.BytesIO()
+    with zipfile.ZipFile(cut, "w") as z:
+        for name in whole.namelist():
+            content = whole.read(name)
+            z.writestr(name, content[:content.index(b"1500.5")] if name.endswith("b.xml") else content)
+    first, last = decode_workbook("f.xlsx", cut.getvalue(), ("Income",))
+    assert (first["row_no"], first["error"]) == (2, None)
+    assert last["row_no"] is None and last["error"].startswith("ParseError")
+
+
 def test_scan_folder_in_parallel(spark):
     folder = tempfile.mkdtemp(prefix="books-")
     os.makedirs(os.path.join(folder, "a"))
