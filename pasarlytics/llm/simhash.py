@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pasarlytics.llm.common import DOCUMENT_COLUMNS, read, saved, slices
+from pasarlytics.llm.common import DOCUMENT_COLUMNS, merged, read, saved, slices
 from pasarlytics.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -122,11 +122,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     nodes = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     found = connected_components(link_fingerprints(nodes.select("fingerprint"))) \
         .select(F.col("node").alias("fingerprint"), "component")
-    grouped = nodes.join(found, "fingerprint", "left").withColumn(
+    grouped = nodes.join(found.hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = grouped.join(firsts, "component").select("fingerprint", "component_id", "component")
-    return rows.join(members, "fingerprint")
+    members = merged(grouped, firsts, "component").select("fingerprint", "component_id", "component")
+    return merged(rows, members, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from itertools import combinations
 
 from xxhash import xxh64_intdigest
 
-from pasarlytics.llm import simhash
+from pasarlytics.llm import components, simhash
+from pasarlytics.llm.common import saved
 from pasarlytics.llm.components import connected_components
 
 
@@ -65,6 +66,19 @@ def test_signatures_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_are_not_broadcast(spark, capsys, monkeypatch):
+    """Links and groups grow with the documents, and the driver would have to hold them."""
+    def explained(df, job):
+        df.explain()
+        return saved(df, job)
+
+    monkeypatch.setattr(components, "saved", explained)
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g")], "doc_id long, text string")
+    simhash.group_near_duplicates(docs).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") > 2 and "Broadcast" not in plans
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     random.seed(3)
     links = [(i, i + 1) for i in range(0, 60)] + [(1000, 1000 + i) for i in range(1, 50)]
