@@ -11,7 +11,7 @@ several; documents pass through them one after the other, and each adds its find
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -157,6 +157,19 @@ def build_automata(items: DataFrame, window: int, limit: int = AUTOMATON_WORDS)
 MATCHES = "array<struct<start: int, end: int, items: array<bigint>>>"
 
 
+def matcher(items: DataFrame, window: int = WINDOW_WORDS,
+            automaton_words: int = AUTOMATON_WORDS) -> Callable[[str | None], tuple[int, list[dict]]]:
+    """For use in tasks: the number of words of a text and the ranges of them that it shares with ``items``."""
+    context = items.sparkSession.sparkContext
+    automata = [context.broadcast(x) for x in build_automata(items, window, automaton_words)]
+
+    def match(text: str | None) -> tuple[int, list[dict]]:
+        words = words_of(text)
+        return len(words), [found for automaton in automata for found in _joined(automaton.value.find(words))]
+
+    return match
+
+
 def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, keep_text: bool = True,
                  automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
     """``docs`` with ``word_count`` and ``matches``: the word ranges it shares with ``items``.
@@ -166,31 +179,20 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     their items. Null texts and items have no words; items without an id match
     but are not named. With ``keep_text`` off, the text is left out of the result.
     """
-    spark, text_at = docs.sparkSession, docs.columns.index("text")
+    match = matcher(items, window, automaton_words)
     out = docs.select("*", F.lit(0).alias("word_count"), F.array().cast(MATCHES).alias("matches"))
-    automata = [spark.sparkContext.broadcast(x) for x in build_automata(items, window, automaton_words)]
-    for automaton in automata:
-        schema = out.schema
-        with_text = keep_text or automaton is not automata[-1]
-        if not with_text:
-            schema = out.drop("text").schema
-
-        def scan(batches: Iterator[pa.RecordBatch], automaton=automaton, with_text=with_text) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                counts, matches = [], []
-                for text, earlier in zip(batch.column(text_at).to_pylist(), batch.column(-1 + batch.num_columns).to_pylist()):
-                    words = words_of(text)
-                    counts.append(len(words))
-                    matches.append(earlier + _joined(automaton.value.find(words)))
-                columns = dict(zip(batch.schema.names, batch.columns))
-                if not with_text:
-                    del columns["text"]
-                kind = batch.schema.field("matches").type
-                columns |= {"word_count": pa.array(counts, pa.int32()), "matches": pa.array(matches, kind)}
-                yield pa.RecordBatch.from_pydict(columns)
-
-        out = out.mapInArrow(scan, schema)
-    return out
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            counts, matches = zip(*map(match, batch.column("text").to_pylist()))
+            columns = dict(zip(batch.schema.names, batch.columns))
+            if not keep_text:
+                del columns["text"]
+            kind = batch.schema.field("matches").type
+            columns |= {"word_count": pa.array(counts, pa.int32()), "matches": pa.array(matches, kind)}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return out.mapInArrow(scan, out.schema if keep_text else out.drop("text").schema)
 
 
 def _joined(matches: list[tuple[int, int, list[int]]]) -> list[dict]:
@@ -236,26 +238,25 @@ def remove_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     A contaminated document (see :func:`judge_overlap`) goes. From any other,
     each range of words that it shares with an item is cut out.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    found = find_matches(docs, items)
+    docs, match = docs.select(*DOCUMENT_COLUMNS), matcher(items)
 
+    # Matching and cutting are one step: each further one takes another Python worker for every running task.
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matches, counts = batch.column("matches").to_pylist(), batch.column("word_count").to_pylist()
-            hits = [len({at for m in found for at in range(m["start"], m["end"])}) for found in matches]
-            clean = np.array([not hit or hit * COVERAGE_PARTS < count for hit, count in zip(hits, counts)], bool)
-            if not any(hits):
-                yield batch.select(list(DOCUMENT_COLUMNS))
+        for batch in slices(batches):
+            counts, matches = zip(*map(match, batch.column("text").to_pylist()))
+            if not any(matches):
+                yield batch
                 continue
-            rows = batch.to_pylist()
-            for row in rows:
-                if row["matches"]:
-                    row["text"] = without_ranges(row["text"], row["matches"])
+            hits = [len({at for m in found for at in range(m["start"], m["end"])}) for found in matches]
+            rows = [row for row, hit, count in zip(zip(batch.to_pylist(), matches), hits, counts)
+                    if not hit or hit * COVERAGE_PARTS < count]
+            for row, found in rows:
+                if found:
+                    row["text"] = without_ranges(row["text"], found)
                     row["n_chars"] = len(row["text"])
-            schema = batch.select(list(DOCUMENT_COLUMNS)).schema
-            yield pa.RecordBatch.from_pylist([row for row, keep in zip(rows, clean) if keep], schema=schema)
+            yield pa.RecordBatch.from_pylist([row for row, _ in rows], schema=batch.schema)
 
-    return found.mapInArrow(cut, docs.schema)
+    return docs.mapInArrow(cut, docs.schema)
 
 
 def run_judge_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,6 +138,14 @@ def test_passages_are_removed(spark):
     assert decontamination.remove_contamination(docs, items.limit(0)).count() == 5
 
 
+def test_a_task_needs_one_python_worker(spark, capsys):
+    docs, items = made_up_overlaps(spark)
+    for found in (decontamination.remove_contamination(docs, items),
+                  decontamination.find_matches(docs, items, 4, automaton_words=5)):
+        found.explain()
+        assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_repeated_words_take_as_long_for_long_items_as_for_short_ones():
     seconds = []
     for size in (100, 4000):
